@@ -11,6 +11,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from rosterkit.operators import features as ops
+from rosterkit.operators.stats import pair_correlations, target_correlations
+from rosterkit.plans import audits, reports
 from rosterkit.plans import facility as fac
 from rosterkit.plans import features as feat
 from rosterkit.sources.lookups import benchmark_table, measure_signs_table
@@ -160,3 +163,308 @@ def feature_manifest(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
 def model_matrix(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, months: int = MONTHS) -> DataFrame:
     """Model-ready matrix from the feature table."""
     return feat.model_matrix(feat.feature_table(read_tables(spark, data_dir), as_of, months))
+
+
+# ---------------------------------------------------------------- roster analyses
+
+
+NUMERICS = list(fac.ROSTER_NUMERICS)
+
+
+def _roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fac.clean_roster(_t(spark, data_dir, "provider_info"))
+
+
+def _core(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fac.roster_core(_t(spark, data_dir, "provider_info"))
+
+
+def county_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster facilities per cleaned county value."""
+    return reports.county_frequencies(_roster(spark, data_dir).select("ccn", "county"))
+
+
+def state_bed_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state: exact quartiles of beds and residents."""
+    return reports.state_bed_quartiles(_core(spark, data_dir))
+
+
+def rare_level_buckets(spark: SparkSession, data_dir: str, min_count: int = feat.RARE_LEVEL_MIN_COUNT) -> DataFrame:
+    """County and zip with levels under ``min_count`` facilities replaced by Other."""
+    r = _roster(spark, data_dir).select("ccn", "county", "zip")
+    return ops.bucket_rare(r, ["county", "zip"], min_count)
+
+
+def frequency_encoding(spark: SparkSession, data_dir: str, min_count: int = feat.RARE_LEVEL_MIN_COUNT) -> DataFrame:
+    """Bucketed, Unknown-filled county and zip encoded by how many facilities share them."""
+    r = _roster(spark, data_dir).select("ccn", "county", "zip")
+    return ops.bucket_and_encode(r, ["county", "zip"], min_count).select("ccn", "county_freq", "zip_freq")
+
+
+def roster_numeric_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster numerics flagged and filled by state median, then overall median."""
+    out = feat.impute_numerics(_core(spark, data_dir), NUMERICS)
+    return out.select("ccn", "state", *NUMERICS, *[f"{c}_was_missing" for c in NUMERICS])
+
+
+MODE_COLUMNS = ["ownership_type", "chain_owner", "in_hospital", "sprinkler_status", "resident_and_family_councils"]
+
+
+def roster_mode_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster categoricals with nulls filled by each column's most frequent value."""
+    return ops.impute_mode(_roster(spark, data_dir).select("ccn", *MODE_COLUMNS), MODE_COLUMNS)
+
+
+def low_card_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """0/1 indicators of the canonical low-cardinality levels, first sorted level dropped."""
+    cats = feature_categoricals(spark, data_dir).select("ccn", *feat.LOW_CARDINALITY)
+    return ops.one_hot(cats, list(feat.LOW_CARDINALITY), drop_first=True)
+
+
+def standard_scaled_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster numerics centered and divided by their population deviation."""
+    return ops.standard_scale(_core(spark, data_dir).select("ccn", *NUMERICS), NUMERICS)
+
+
+def state_centered_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster numerics minus their state median."""
+    core = _core(spark, data_dir).select("ccn", "state", *NUMERICS)
+    # Valid state codes bound the group count, so the medians are broadcast.
+    return ops.center_by_group(core, NUMERICS, "state", bounded_groups=True)
+
+
+def roster_iqr_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster facilities inside the interquartile bounds of beds, then of residents."""
+    cols = ["number_of_certified_beds", "average_number_of_residents_per_day"]
+    return ops.iqr_filter(_core(spark, data_dir).select("ccn", *cols), cols)
+
+
+def ownership_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical ownership categories and their facility counts."""
+    return reports.ownership_levels(_roster(spark, data_dir).select("ccn", "ownership_type"))
+
+
+def roster_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of roster numerics."""
+    return pair_correlations(_core(spark, data_dir), NUMERICS)
+
+
+def rating_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each roster numeric's correlation with the overall rating, ranked."""
+    return target_correlations(_core(spark, data_dir), NUMERICS, "overall_rating")
+
+
+def rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares model of the overall rating from the other ratings and beds."""
+    return reports.rating_regression(_core(spark, data_dir))
+
+
+def state_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Cross-validation folds that never split a state."""
+    return ops.group_folds(_core(spark, data_dir).select("ccn", "state"), "state", k)
+
+
+def rating_model_state_cv(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """State-grouped cross-validation of the rating model."""
+    return reports.rating_model_state_cv(_core(spark, data_dir), k)
+
+
+def approx_state_bed_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state: exact facility count and approximate median beds."""
+    return reports.approx_state_bed_medians(_core(spark, data_dir))
+
+
+# ---------------------------------------------------------------- fact reports
+
+def approx_cited_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and year: exact citations and approximate distinct cited facilities."""
+    return reports.approx_cited_facilities(_t(spark, data_dir, "health_citations"), _core(spark, data_dir))
+
+
+def approx_measure_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per measure: exact value count and approximate deciles."""
+    return reports.approx_measure_deciles(quality_measures_long(spark, data_dir))
+
+
+def severity_mix_by_state(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, months: int = MONTHS) -> DataFrame:
+    """Look-back citations per state and severity letter."""
+    return reports.severity_mix_by_state(_t(spark, data_dir, "health_citations"), _core(spark, data_dir), as_of, months)
+
+
+def monthly_citation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Citations and facilities per survey month and severity weight."""
+    return reports.monthly_citation_counts(_t(spark, data_dir, "health_citations"))
+
+
+def top_severity_by_state(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` facilities with the highest severity rate in each state."""
+    return reports.top_severity_by_state(citation_severity_rate(spark, data_dir), _core(spark, data_dir), k)
+
+
+def deficiency_tag_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deficiency tags with counts, facilities, mean weight and distinct descriptions."""
+    return reports.deficiency_tag_catalog(_t(spark, data_dir, "health_citations"))
+
+
+def chain_penalty_summary(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, months: int = MONTHS) -> DataFrame:
+    """Per owning chain: facilities, beds, look-back penalties and fines."""
+    return reports.chain_penalty_summary(_t(spark, data_dir, "provider_info"), _t(spark, data_dir, "penalties"),
+                                         as_of, months)
+
+
+def state_penalty_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and year: penalties, fines, fine totals and denials."""
+    return reports.state_penalty_trend(_t(spark, data_dir, "penalties"), _core(spark, data_dir))
+
+
+def lookback_sensitivity(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per facility: penalty counts and fines over 12, 24 and 36 month look-backs."""
+    return reports.lookback_sensitivity(_t(spark, data_dir, "penalties"), as_of)
+
+
+def repeat_penalty_facilities(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Facilities penalized in each of the last three twelve-month periods."""
+    return reports.repeat_penalty_facilities(_t(spark, data_dir, "penalties"), as_of)
+
+
+def clip_measure_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every measure row with its score clipped to 0-100."""
+    return reports.clip_measure_scores(quality_measures_long(spark, data_dir))
+
+
+def cross_source_measure_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility-measure-period triples both sources report, and whether they disagree."""
+    return reports.cross_source_measure_conflicts(quality_measures_long(spark, data_dir))
+
+
+def measure_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and measure: rows, facilities, latest period, facilities with values, mean."""
+    return reports.measure_coverage(quality_measures_long(spark, data_dir))
+
+
+def benchmark_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-derived state means of each measure against the published state means."""
+    per_state, _ = fac.peer_group_stats(_latest(spark, data_dir), _states(spark, data_dir))
+    return reports.benchmark_gap(per_state, _t(spark, data_dir, "state_averages"))
+
+
+def state_quality_summary(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, months: int = MONTHS) -> DataFrame:
+    """State overview: facilities, beds, penalties, fines, severity rate, mean z-score."""
+    core = _core(spark, data_dir)
+    long = fac.measures_long(_t(spark, data_dir, "qm_claims"), _t(spark, data_dir, "qm_mds"))
+    z = fac.peer_zscores(fac.latest_measures(long), core.select("ccn", "state"), _signs(spark, data_dir, long))
+    return reports.state_quality_summary(
+        core, fac.penalty_rollup(_t(spark, data_dir, "penalties"), as_of, months),
+        fac.citation_severity_totals(_t(spark, data_dir, "health_citations"), as_of, months), z, months)
+
+
+# ---------------------------------------------------------------- audits
+
+RAW_FACTS = ("provider_info", "penalties", "survey_dates", "survey_summary", "health_citations",
+             "vbp_performance", "qm_claims", "qm_mds")
+ALL_RAW = (*RAW_FACTS, "state_averages", "measure_direction")
+DATE_COLUMNS = {
+    "penalties": ["penalty_date"],
+    "survey_dates": ["health_survey_date", "prior_health_survey_date", "fire_safety_survey_date"],
+    "survey_summary": ["health_survey_date"],
+    "health_citations": ["survey_date", "correction_date"],
+    "qm_claims": ["period_start_date", "period_end_date"],
+    "qm_mds": ["period_start_date", "period_end_date"],
+}
+NUMERIC_COLUMNS = {
+    "provider_info": NUMERICS,
+    "penalties": ["fine_amount"],
+    "survey_summary": ["deficiency_count", "complaint_count", "revisit_count", "fire_deficiency_count"],
+    "vbp_performance": ["performance_score", "incentive_payment_multiplier"],
+    "qm_claims": ["score"],
+    "qm_mds": ["score"],
+    "state_averages": ["state_mean", "state_std", "us_mean", "us_std"],
+}
+TEXT_COLUMNS = ["provider_name", "legal_business_name", "parent_organization_name", "address", "city", "county",
+                "zip", "ownership_type", "chain_owner", "in_hospital", "sprinkler_status",
+                "resident_and_family_councils"]
+
+
+def null_marker_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per text column of the raw extracts: rows, nulls and reader null markers."""
+    return audits.null_marker_counts(read_tables(spark, data_dir, RAW_FACTS), RAW_FACTS)
+
+
+def header_snake_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snake-case headers of every raw extract, rejecting collisions."""
+    return audits.header_snake_case(spark, read_tables(spark, data_dir, ALL_RAW), ALL_RAW)
+
+
+def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which column plays each role in each extract."""
+    return audits.column_roles(spark, read_tables(spark, data_dir, RAW_FACTS))
+
+
+def text_cleaning_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per roster text column: values changed or nulled by cleaning, and non-ASCII values."""
+    return audits.text_cleaning_changes(_t(spark, data_dir, "provider_info"), TEXT_COLUMNS)
+
+
+def state_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw state spellings that fail validation, with counts."""
+    return audits.state_code_audit(_t(spark, data_dir, "provider_info"))
+
+
+def denial_flag_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw payment-denial spellings with counts and the flag each yields."""
+    return audits.denial_flag_values(_t(spark, data_dir, "penalties"))
+
+
+def severity_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw severity spellings with counts, letter and weight."""
+    return audits.severity_code_audit(_t(spark, data_dir, "health_citations"))
+
+
+def ccn_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility keys reached from several distinct raw identifiers."""
+    return audits.ccn_key_collisions(read_tables(spark, data_dir, RAW_FACTS), RAW_FACTS)
+
+
+def date_parse_audit(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per raw date column: present, failed and future values."""
+    return audits.date_parse_audit(read_tables(spark, data_dir, list(DATE_COLUMNS)), DATE_COLUMNS, as_of)
+
+
+def numeric_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw numeric column: present values and parse failures."""
+    return audits.numeric_parse_audit(read_tables(spark, data_dir, list(NUMERIC_COLUMNS)), NUMERIC_COLUMNS)
+
+
+def repeated_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fact extract: exact repeated rows and the largest copy count."""
+    names = ("penalties", "survey_dates", "survey_summary", "health_citations")
+    return audits.repeated_row_counts(read_tables(spark, data_dir, names), names)
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract and arrival year: rows arriving over a year after their event."""
+    dates = {"penalties": "penalty_date", "health_citations": "survey_date",
+             "qm_claims": "period_end_date", "qm_mds": "period_end_date"}
+    return audits.late_arrival_report(read_tables(spark, data_dir, list(dates)), dates)
+
+
+def unrostered_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fact extract: rows and facilities naming a facility missing from the roster."""
+    return audits.unrostered_activity(read_tables(spark, data_dir, RAW_FACTS), audits.FACT_TABLES)
+
+
+def roster_duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facilities delivered more than once and whether the copies disagree."""
+    return audits.roster_duplicate_conflicts(_t(spark, data_dir, "provider_info"))
+
+
+def roster_quality_checks(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Violation counts of the data-quality rules."""
+    return audits.roster_quality_checks(read_tables(spark, data_dir), as_of)
+
+
+def run_report(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, months: int = MONTHS) -> DataFrame:
+    """One-row build summary: roster rows, keyless rows, facilities and feature rows."""
+    tables = read_tables(spark, data_dir)
+    gold = feat.feature_table(tables, as_of, months)
+    return audits.run_report(tables["provider_info"], gold)
