@@ -142,11 +142,11 @@ def one_hot(df: DataFrame, cols: Sequence[str], drop_first: bool = True, max_lev
     """
     cols = list(cols)
     lv = level_counts(df, cols).select("column_name", "value")
-    total = lv.count()
-    if total > max_levels:
-        raise ValueError(f"{total} levels exceed max_levels={max_levels}; not a low-cardinality column set")
+    found = lv.limit(max_levels + 1).collect()
+    if len(found) > max_levels:
+        raise ValueError(f"more than max_levels={max_levels} levels; not a low-cardinality column set")
     levels: dict[str, list[str]] = {c: [] for c in cols}
-    for r in lv.collect():
+    for r in found:
         levels[r["column_name"]].append(r["value"])
     indicators = []
     for c in cols:

@@ -158,13 +158,15 @@ def model_matrix(features: DataFrame, iqr_columns=("number_of_certified_beds", "
     stay 0/1, and free text, dates and the raw high-cardinality levels are left out (their
     frequency codes stay).
     """
+    # IQR bounds and one-hot levels each run a job over the table: materialize it once.
+    features = cut_lineage(features)
     numeric = [f.name for f in features.schema.fields
                if f.dataType.simpleString() in ("double", "bigint", "int") and f.name != "ccn"]
     flags = [c for c in numeric if c.endswith("_was_missing") or c == "had_any_payment_denial"]
     continuous = [c for c in numeric if c not in flags]
     cats = [c for c in low_cardinality if c in features.columns]
     df = features.select("ccn", *cats, *numeric)
-    df = impute_global_median(df, numeric)
+    df = impute_global_median(df, [c for c in numeric if not c.endswith("_was_missing")])
     df = impute_mode(df, cats)
     df = iqr_filter(df, [c for c in iqr_columns if c in df.columns])
     df = one_hot(df, cats, drop_first=True, max_levels=max_levels)

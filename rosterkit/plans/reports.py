@@ -172,18 +172,24 @@ def top_severity_by_state(rates: DataFrame, roster: DataFrame, k: int = 10) -> D
 def deficiency_tag_catalog(citations: DataFrame) -> DataFrame:
     """Per deficiency tag: citations, facilities, mean weight and sorted distinct descriptions.
 
-    Descriptions are cleaned only once per distinct raw (tag, description) pair, which keeps
-    the Unicode step proportional to the catalog rather than to the citation count.
+    One pre-aggregate per (tag, facility, raw description) feeds both the counts and the
+    description list, so the citations are scanned and shuffled once, and descriptions are
+    cleaned once per distinct raw value rather than once per citation.
     """
     tag = F.concat(strip("deficiency_prefix"), strip("deficiency_tag_number"))
     ev = citations.select(tag.alias("tag"), fac.keyed(citations, "health_citations").alias("ccn"),
                           severity_weight("scope_severity_code").alias("weight"), F.col("deficiency_description"))
-    stats = ev.groupBy("tag").agg(
-        F.count(F.lit(1)).alias("citations"), F.count_distinct("ccn").alias("facilities"),
-        F.avg("weight").alias("mean_weight"))
-    pairs = ev.select("tag", "deficiency_description").where(F.col("deficiency_description").isNotNull()).distinct()
-    cleaned = pairs.select("tag", clean_text("deficiency_description", null_tokens=()).alias("d"))
-    descs = cleaned.where(F.col("d").isNotNull()).groupBy("tag").agg(F.sort_array(F.collect_set("d")).alias("descriptions"))
+    base = ev.groupBy("tag", "ccn", "deficiency_description").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w"))
+    per_facility = base.groupBy("tag", "ccn").agg(F.sum("n").alias("n"), F.sum("w").alias("w"))
+    stats = per_facility.groupBy("tag").agg(
+        F.sum("n").cast("long").alias("citations"), F.count("ccn").alias("facilities"),
+        (F.sum("w") / F.sum("n")).alias("mean_weight"))
+    raw = base.select("tag", "deficiency_description").where(F.col("deficiency_description").isNotNull()).distinct()
+    cleaned = raw.select("tag", clean_text("deficiency_description", null_tokens=()).alias("d"))
+    # collect_set skips nulls; a null filter here would be pushed below the distinct and
+    # run the Unicode step over every citation instead of every distinct description.
+    descs = cleaned.groupBy("tag").agg(F.sort_array(F.collect_set("d")).alias("descriptions"))
     return (stats.join(descs, "tag", "left")
             .withColumn("descriptions", F.coalesce(F.col("descriptions"), F.array().cast("array<string>"))))
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,12 +33,16 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder so later stages start from it.
+    """Materialize ``df`` as Parquet in the shared checkpoint folder and continue from it.
 
-    A reliable checkpoint survives the loss of the executors that computed it, and keeps
-    plans short when a table is aggregated and joined back several times. Without a
+    The written table survives the loss of the executors that computed it and keeps plans
+    short when a table is aggregated and joined back several times. It is computed once
+    (``DataFrame.checkpoint`` would compute it twice without a cache). Without a
     configured checkpoint folder the DataFrame is returned as it is.
     """
-    if checkpoint_root(df.sparkSession) is None:
+    root = checkpoint_root(df.sparkSession)
+    if root is None:
         return df
-    return df.checkpoint(eager=True)
+    path = os.path.join(root, "tables", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

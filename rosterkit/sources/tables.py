@@ -16,9 +16,20 @@ RAW_TABLES = (
 )
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; columns and filters are pruned at the scan."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``; columns and filters are pruned at the scan.
+
+    A file with fewer splits than the cluster has cores (a single large row group, say)
+    would leave all parsing to a few tasks; with ``spread`` such a scan is followed by a
+    round-robin repartition over the default parallelism. Tables stored in many splits,
+    as large tables are, are read as they are.
+    """
+    df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_tables(spark: SparkSession, data_dir: str, names=RAW_TABLES,
