@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from rosterkit.functions._cols import col
 from rosterkit.functions.numbers import clip
 from rosterkit.operators.stats import level_counts
 

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rosterkit.functions import (
     clean_text, derive_key, nfkd, numeric_parses, parse_date, parse_flag, raw_identifier,
-    reader_nulls, severity_letter, severity_weight, utc_date, valid_state,
+    reader_nulls, severity_letter, severity_weight, utc_date,
 )
 from rosterkit.functions.codes import US_STATE_CODES
 from rosterkit.functions.text import CSV_NA_MARKERS, READER_NULL_MARKERS, WHITESPACE_RUN, ZERO_WIDTH_MARKS
 from rosterkit.operators.headers import snake_case_map
+from rosterkit.operators.quality import check_codes, check_column_order, check_dates, check_keys, check_ranges, rule_counts
 from rosterkit.operators.roles import TABLE_ROLES, table_roles
-from rosterkit.plans.facility import ROSTER_NUMERICS, keyed, roster_core
+from rosterkit.plans.facility import keyed, roster_core
 
 FACT_TABLES = ("penalties", "survey_dates", "survey_summary", "health_citations", "vbp_performance",
                "qm_claims", "qm_mds")
@@ -236,58 +237,38 @@ def roster_duplicate_conflicts(provider_info: DataFrame) -> DataFrame:
     return out.withColumn("conflict", (F.col("bed_values") > 1) | (F.col("name_values") > 1))
 
 
+ROSTER_RANGES = {
+    "number_of_certified_beds": (0, None),
+    "average_number_of_residents_per_day": (0, None),
+    "overall_rating": (1, 5), "staffing_rating": (1, 5), "rn_staffing_rating": (1, 5), "qm_rating": (1, 5),
+}
+ROSTER_RANGE_NAMES = {"number_of_certified_beds": "beds_nonnegative",
+                      "average_number_of_residents_per_day": "residents_nonnegative"}
+DATE_RULES = (("health_survey_date_not_future", "survey_dates", "health_survey_date"),
+              ("penalty_date_not_future", "penalties", "penalty_date"),
+              ("citation_date_not_future", "health_citations", "survey_date"))
+
+
 def roster_quality_checks(tables: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
     """Violations of the data-quality rules: keys, ranges, bed consistency, state codes, dates.
 
-    Counts only; nothing is changed. Nulls are skipped except for the key rules.
+    Counts only; nothing is changed. Key rules run over raw roster rows, value rules over
+    the cleaned roster (first row per facility), date rules over every row of their table.
     """
     pi = tables["provider_info"]
     src = table_roles("provider_info", pi.columns)["key"]
-    ccn = derive_key(src)
-    key_stats = pi.agg(
-        F.count(F.lit(1)).alias("all_rows"),
-        F.count_if(ccn.isNull()).alias("null_keys"),
-        F.count(F.col(src)).alias("raw_keys"),
-        F.count_if(F.col(src).isNotNull() & ~F.col(src).rlike("^[0-9]{6}$")).alias("bad_raw"),
-        F.count(ccn).alias("keyed"),
-        F.count_distinct(ccn).alias("distinct_keys"),
-    )
-    roster = roster_core(pi).join(
-        pi.withColumn("ccn", ccn).where(F.col("ccn").isNotNull())
-          .groupBy("ccn").agg(F.min_by(F.col("state"), F.col("line_no")).alias("raw_state")), "ccn", "left")
-    beds, res = F.col("number_of_certified_beds"), F.col("average_number_of_residents_per_day")
-    cleaned_state = clean_text(reader_nulls("raw_state"))
-    checks = [
-        ("beds_nonnegative", beds.isNotNull(), beds < 0),
-        ("residents_nonnegative", res.isNotNull(), res < 0),
-        ("residents_within_beds", beds.isNotNull() & res.isNotNull(), res > beds),
-    ]
-    for c in ("overall_rating", "staffing_rating", "rn_staffing_rating", "qm_rating"):
-        checks.append((f"{c}_range", F.col(c).isNotNull(), ~F.col(c).between(1, 5)))
-    checks.append(("state_valid", cleaned_state.isNotNull(), ~F.upper(cleaned_state).isin(*US_STATE_CODES)))
-    aggs = []
-    for name, checked, bad in checks:
-        aggs += [F.count_if(checked).alias(f"checked__{name}"), F.count_if(checked & bad).alias(f"violations__{name}")]
-    roster_rules = _unpivot(roster.agg(*aggs), "provider_info", [c[0] for c in checks], ["checked", "violations"])
-    key_rules = key_stats.select(F.inline(F.array(
-        F.struct(F.lit("key_present").alias("rule"), F.col("all_rows").alias("checked"), F.col("null_keys").alias("violations")),
-        F.struct(F.lit("key_raw_format").alias("rule"), F.col("raw_keys").alias("checked"), F.col("bad_raw").alias("violations")),
-        F.struct(F.lit("key_unique").alias("rule"), F.col("keyed").alias("checked"),
-                 (F.col("keyed") - F.col("distinct_keys")).alias("violations")),
-    )))
-    date_rules = []
-    for rule, table, column in (("health_survey_date_not_future", "survey_dates", "health_survey_date"),
-                                ("penalty_date_not_future", "penalties", "penalty_date"),
-                                ("citation_date_not_future", "health_citations", "survey_date")):
+    parts = [rule_counts(pi, check_keys(src, derive_key(src)))]
+    roster = roster_core(pi, keep_raw_state=True)
+    state = clean_text(reader_nulls("raw_state"))
+    value_rules = [*check_ranges(ROSTER_RANGES, ROSTER_RANGE_NAMES),
+                   check_column_order("average_number_of_residents_per_day", "number_of_certified_beds",
+                                      "residents_within_beds"),
+                   check_codes(F.upper(state), US_STATE_CODES, "state_valid")]
+    parts.append(rule_counts(roster, value_rules))
+    for rule, table, column in DATE_RULES:
         if table in tables:
-            d = parse_date(column)
-            date_rules.append(tables[table].agg(
-                F.lit(rule).alias("rule"), F.count(d).alias("checked"),
-                F.count_if(d > F.lit(as_of)).alias("violations")))
-    out = key_rules.unionByName(roster_rules.select(F.col("column_name").alias("rule"), "checked", "violations"))
-    for d in date_rules:
-        out = out.unionByName(d)
-    return out
+            parts.append(rule_counts(tables[table], check_dates([parse_date(column)], as_of, [rule])))
+    return _union_all(parts)
 
 
 def run_report(provider_info: DataFrame, features: DataFrame) -> DataFrame:

@@ -81,14 +81,18 @@ def clean_roster(provider_info: DataFrame, order_by: str = "line_no", key: str |
     return raw.select(*exprs)
 
 
-def roster_core(provider_info: DataFrame, order_by: str = "line_no") -> DataFrame:
-    """Key, validated state and parsed numerics of the first row per facility (no free text)."""
+def roster_core(provider_info: DataFrame, order_by: str = "line_no", keep_raw_state: bool = False) -> DataFrame:
+    """Key, validated state and parsed numerics of the first row per facility (no free text).
+
+    With ``keep_raw_state`` the first row's raw state text is kept as ``raw_state``.
+    """
     k = keyed(provider_info, "provider_info")
     raw = provider_info.withColumn("ccn", k).where(F.col("ccn").isNotNull())
     cols = ["ccn", order_by, "state", *[c for c in ROSTER_NUMERICS if c in provider_info.columns]]
     raw = first_per_key(raw.select(*cols), ["ccn"], [order_by])
+    extra = [F.col("state").alias("raw_state")] if keep_raw_state else []
     return raw.select("ccn", valid_state(reader_nulls("state")).alias("state"),
-                      *[parse_number(c).alias(c) for c in ROSTER_NUMERICS if c in provider_info.columns])
+                      *[parse_number(c).alias(c) for c in ROSTER_NUMERICS if c in provider_info.columns], *extra)
 
 
 # ---------------------------------------------------------------- penalties
