@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, functions as F
 
 ColumnOrName = Column | str
@@ -12,6 +14,16 @@ def col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+@functools.lru_cache(maxsize=None)
+def literals(values: tuple) -> tuple[Column, ...]:
+    """Literal columns for a fixed value list, built once per process.
+
+    Each literal costs round trips to the JVM; value lists such as null markers and state
+    codes appear in many expressions of every job, so they are created only once.
+    """
+    return tuple(F.lit(v) for v in values)
+
+
 # Trim of every Unicode white-space character at either end (Spark's trim only removes spaces).
 OUTER_WHITESPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 

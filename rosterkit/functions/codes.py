@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-from rosterkit.functions._cols import ColumnOrName, col
+from rosterkit.functions._cols import ColumnOrName, col, literals
 from rosterkit.functions.text import clean_text, reader_nulls
 
 # Valid state codes: the 50 states, DC, and the territories PR, GU, VI, AS and MP.
@@ -31,7 +31,7 @@ SEVERITY_WEIGHTS = {
 def valid_state(c: ColumnOrName, normalize: bool = True) -> Column:
     """Cleaned, upper-cased state code, or null when it is not a valid code."""
     s = F.upper(clean_text(c, normalize=normalize))
-    return F.when(s.isin(*US_STATE_CODES), s)
+    return F.when(s.isin(*literals(US_STATE_CODES)), s)
 
 
 def parse_flag(c: ColumnOrName) -> Column:
@@ -39,7 +39,7 @@ def parse_flag(c: ColumnOrName) -> Column:
 
     Not trimmed: `` Y`` gives 0.
     """
-    return F.when(F.upper(col(c)).isin(*TRUE_FLAG_VALUES), F.lit(1)).otherwise(F.lit(0))
+    return F.when(F.upper(col(c)).isin(*literals(TRUE_FLAG_VALUES)), F.lit(1)).otherwise(F.lit(0))
 
 
 def severity_letter(c: ColumnOrName) -> Column:
@@ -56,6 +56,6 @@ def severity_weight(c: ColumnOrName) -> Column:
     out = None
     for weight in sorted(set(SEVERITY_WEIGHTS.values())):
         letters = [k for k, v in SEVERITY_WEIGHTS.items() if v == weight]
-        cond = letter.isin(*letters)
+        cond = letter.isin(*literals(tuple(letters)))
         out = F.when(cond, F.lit(weight)) if out is None else out.when(cond, F.lit(weight))
     return out.otherwise(F.lit(0))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 import pandas as pd
 from pyspark.sql import Column, functions as F
 
-from rosterkit.functions._cols import ColumnOrName, col
+from rosterkit.functions._cols import ColumnOrName, col, literals
 
 # Whole-field values that a text reader loads as missing (exact, case-sensitive).
 READER_NULL_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A")
@@ -57,7 +57,7 @@ def nfkd(c: ColumnOrName) -> Column:
 def reader_nulls(c: ColumnOrName, markers: tuple[str, ...] = READER_NULL_MARKERS) -> Column:
     """Null out whole values equal to a reader missing-value marker."""
     c = col(c)
-    return F.when(~c.isin(*markers), c)
+    return F.when(~c.isin(*literals(tuple(markers))), c)
 
 
 def clean_text(c: ColumnOrName, normalize: bool = True,
@@ -73,7 +73,7 @@ def clean_text(c: ColumnOrName, normalize: bool = True,
     c = F.regexp_replace(c, ZERO_WIDTH_MARKS, "")
     c = F.trim(F.regexp_replace(c, WHITESPACE_RUN, " "))
     c = F.translate(c, CURLY_QUOTES, STRAIGHT_QUOTES)
-    return F.when(~c.isin(*null_tokens), c)
+    return F.when(~c.isin(*literals(tuple(null_tokens))), c)
 
 
 def title_case(c: ColumnOrName) -> Column:

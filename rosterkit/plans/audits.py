@@ -15,6 +15,7 @@ from rosterkit.functions import (
     clean_text, derive_key, nfkd, numeric_parses, parse_date, parse_flag, raw_identifier,
     reader_nulls, severity_letter, severity_weight, utc_date,
 )
+from rosterkit.functions._cols import literals
 from rosterkit.functions.codes import US_STATE_CODES
 from rosterkit.functions.text import CSV_NA_MARKERS, READER_NULL_MARKERS, WHITESPACE_RUN, ZERO_WIDTH_MARKS
 from rosterkit.operators.headers import snake_case_map
@@ -48,7 +49,7 @@ def null_marker_counts(tables: dict[str, DataFrame], names: Sequence[str]) -> Da
         cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
         aggs = [F.count(F.lit(1)).alias(f"rows__{c}") for c in cols]
         aggs += [F.count_if(F.col(c).isNull()).alias(f"nulls__{c}") for c in cols]
-        aggs += [F.count_if(F.col(c).isin(*CSV_NA_MARKERS)).alias(f"markers__{c}") for c in cols]
+        aggs += [F.count_if(F.col(c).isin(*literals(CSV_NA_MARKERS))).alias(f"markers__{c}") for c in cols]
         parts.append(_unpivot(df.agg(*aggs), t, cols, ["rows", "nulls", "markers"]))
     return _union_all(parts)
 
@@ -92,7 +93,7 @@ def state_code_audit(provider_info: DataFrame) -> DataFrame:
     """Raw state spellings that validation turns into null, with their row counts."""
     rows = provider_info.where(F.col("state").isNotNull())
     cleaned = F.upper(clean_text("state"))
-    bad = rows.where(cleaned.isNull() | ~cleaned.isin(*US_STATE_CODES))
+    bad = rows.where(cleaned.isNull() | ~cleaned.isin(*literals(US_STATE_CODES)))
     return bad.groupBy(F.col("state").alias("raw_state")).agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -125,7 +126,7 @@ def ccn_key_collisions(tables: dict[str, DataFrame], names: Sequence[str]) -> Da
 
 
 def _present(c: str):
-    return F.col(c).isNotNull() & ~F.col(c).isin(*READER_NULL_MARKERS)
+    return F.col(c).isNotNull() & ~F.col(c).isin(*literals(READER_NULL_MARKERS))
 
 
 def date_parse_audit(tables: dict[str, DataFrame], columns: dict[str, Sequence[str]], as_of: dt.date) -> DataFrame:

@@ -54,19 +54,23 @@ def keyed(df: DataFrame, table: str, key: str | None = None) -> Column:
 # ---------------------------------------------------------------- roster
 
 def clean_roster(provider_info: DataFrame, order_by: str = "line_no", key: str | None = None,
-                 normalize: bool = True) -> DataFrame:
+                 normalize: bool = True, columns=None) -> DataFrame:
     """One cleaned row per facility: the first raw row by ``order_by`` wins.
 
     Rows without a key are dropped. Text is cleaned with case kept, the state is validated,
     the six roster numerics are parsed. Duplicates are removed before cleaning so the
-    Unicode step only sees surviving rows.
+    Unicode step only sees surviving rows. ``columns`` limits the output (and the
+    expressions built) to those roster columns, in roster order; ``ccn`` is always kept.
     """
     k = keyed(provider_info, "provider_info", key)
     raw = provider_info.withColumn("ccn", k).where(F.col("ccn").isNotNull())
     raw = first_per_key(raw, ["ccn"], [order_by])
     present = set(provider_info.columns)
+    wanted = set(ROSTER_COLUMNS if columns is None else ["ccn", *columns])
     exprs = []
     for c in ROSTER_COLUMNS:
+        if c not in wanted:
+            continue
         if c == "ccn" or c == order_by or c == "processing_date":
             if c in present or c == "ccn":
                 exprs.append(F.col(c))

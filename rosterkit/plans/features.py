@@ -127,9 +127,9 @@ def feature_table(tables: dict[str, DataFrame], as_of: dt.date, months: int = LO
     The joined profile is materialized once (in the cluster's checkpoint folder) because
     the imputation and encoding steps each aggregate it and join back.
     """
-    roster = roster if roster is not None else clean_roster(tables["provider_info"])
-    base_cols = [c for c in ["ccn", "state", *ROSTER_NUMERICS, "ownership_type", *TITLE_CASED, "city",
-                             *HIGH_CARDINALITY] if c in roster.columns]
+    wanted = ["ccn", "state", *ROSTER_NUMERICS, "ownership_type", *TITLE_CASED, "city", *HIGH_CARDINALITY]
+    roster = roster if roster is not None else clean_roster(tables["provider_info"], columns=wanted)
+    base_cols = [c for c in wanted if c in roster.columns]
     profile = facility_profile(tables, as_of, months, roster.select(*base_cols))
     if materialize:
         profile = cut_lineage(profile)

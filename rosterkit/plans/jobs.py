@@ -146,8 +146,8 @@ def feature_numeric_imputation(spark: SparkSession, data_dir: str, as_of: dt.dat
 
 def feature_categoricals(spark: SparkSession, data_dir: str, min_count: int = feat.RARE_LEVEL_MIN_COUNT) -> DataFrame:
     """Categorical half of the feature table: canonical levels, buckets, Unknown, frequencies."""
-    roster = fac.clean_roster(_t(spark, data_dir, "provider_info"))
     cols = ["ccn", "state", "ownership_type", *feat.TITLE_CASED, "city", *feat.HIGH_CARDINALITY]
+    roster = fac.clean_roster(_t(spark, data_dir, "provider_info"), columns=cols)
     out = feat.encode_categoricals(roster.select(*cols), min_count)
     return out.select(*cols, *[f"{c}_freq" for c in feat.HIGH_CARDINALITY])
 

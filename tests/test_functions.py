@@ -11,6 +11,7 @@ from rosterkit.functions import (
     clean_text, derive_key, parse_date, parse_flag, parse_number, raw_identifier, reader_nulls,
     recode, severity_letter, severity_weight, title_case, valid_state,
 )
+from rosterkit.functions.dates import DATE_FORMATS, layout_shape
 from rosterkit.operators.headers import normalize_headers, snake_case
 from rosterkit.plans.features import OWNERSHIP_RECODE
 
@@ -43,6 +44,19 @@ def test_parse_date(spark):
     assert one(spark, vals, parse_date) == [d, d, d, d, None, None, None, None, None]
 
 
+def test_parse_date_shape_guard_changes_nothing(spark):
+    """Skipping layouts whose shape a value lacks gives what trying every layout gives."""
+    vals = ["2024-01-05", "2024-1-5", " 2024-01-05", "+2024-01-05", "+12024-01-05", "12024-01-05",
+            "2024-02-29", "2023-02-29", "01/05/2024", "13/1/2024", "1/5/24", "1/5/+2024", "2024010",
+            "202401055", "+20240105", "2024-01-05 1:2:3", "2024-01-05T10:11:12", "", "2024/01/05",
+            "2024-01-05 24:00:00", "0000-01-01", "-2024-01-05", "10000-01-01", "1/5/2024 ", None]
+    df = spark.createDataFrame([(v,) for v in vals], "v string")
+    every = F.to_date(F.coalesce(*[F.try_to_timestamp(F.col("v"), F.lit(f)) for f in DATE_FORMATS]))
+    assert df.where(~every.eqNullSafe(parse_date("v"))).count() == 0
+    assert layout_shape("dd MMM yyyy") is None
+    assert layout_shape("yyyyMMdd") == "^[+-]?[0-9]+$"
+
+
 def test_parse_flag(spark):
     assert one(spark, ["yes", "1", "N", "1.0", " Y", None, "TRUE", "Y"], parse_flag) == [1, 1, 0, 0, 0, 0, 1, 1]
 
