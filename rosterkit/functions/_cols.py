@@ -24,6 +24,16 @@ def literals(values: tuple) -> tuple[Column, ...]:
     return tuple(F.lit(v) for v in values)
 
 
+def sql_string(s: str) -> str:
+    """``s`` as a SQL string literal."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quoted(name: str) -> str:
+    """A column name quoted for use inside a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 # Trim of every Unicode white-space character at either end (Spark's trim only removes spaces).
 OUTER_WHITESPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 

@@ -15,7 +15,7 @@ from rosterkit.functions import (
     clean_text, derive_key, nfkd, numeric_parses, parse_date, parse_flag, raw_identifier,
     reader_nulls, severity_letter, severity_weight, utc_date,
 )
-from rosterkit.functions._cols import literals
+from rosterkit.functions._cols import literals, quoted, sql_string
 from rosterkit.functions.codes import US_STATE_CODES
 from rosterkit.functions.text import CSV_NA_MARKERS, READER_NULL_MARKERS, WHITESPACE_RUN, ZERO_WIDTH_MARKS
 from rosterkit.operators.headers import snake_case_map
@@ -28,10 +28,14 @@ FACT_TABLES = ("penalties", "survey_dates", "survey_summary", "health_citations"
 
 
 def _unpivot(row_df: DataFrame, table: str, names: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    """Turn a one-row aggregate with ``<metric>__<column>`` fields into one row per column."""
-    rows = [F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                     *[F.col(f"`{m}__{c}`").alias(m) for m in metrics]) for c in names]
-    return row_df.select(F.inline(F.array(*rows)))
+    """Turn a one-row aggregate with ``<metric>__<column>`` fields into one row per column.
+
+    One ``stack`` expression does it, so a table with many columns costs one expression.
+    """
+    rows = ", ".join(", ".join([sql_string(c), *[quoted(f"{m}__{c}") for m in metrics]]) for c in names)
+    out_cols = ", ".join(quoted(m) for m in metrics)
+    stacked = row_df.selectExpr(f"stack({len(names)}, {rows}) AS (column_name, {out_cols})")
+    return stacked.select(F.lit(table).alias("table_name"), "column_name", *metrics)
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:
@@ -44,12 +48,13 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
 def null_marker_counts(tables: dict[str, DataFrame], names: Sequence[str]) -> DataFrame:
     """Per text column: rows, true nulls, and values equal to one of the CSV reader markers."""
     parts = []
+    markers = ", ".join(sql_string(m) for m in CSV_NA_MARKERS)
     for t in names:
         df = tables[t]
         cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-        aggs = [F.count(F.lit(1)).alias(f"rows__{c}") for c in cols]
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"nulls__{c}") for c in cols]
-        aggs += [F.count_if(F.col(c).isin(*literals(CSV_NA_MARKERS))).alias(f"markers__{c}") for c in cols]
+        aggs = [F.expr(f"count(1) AS {quoted('rows__' + c)}") for c in cols]
+        aggs += [F.expr(f"count_if({quoted(c)} IS NULL) AS {quoted('nulls__' + c)}") for c in cols]
+        aggs += [F.expr(f"count_if({quoted(c)} IN ({markers})) AS {quoted('markers__' + c)}") for c in cols]
         parts.append(_unpivot(df.agg(*aggs), t, cols, ["rows", "nulls", "markers"]))
     return _union_all(parts)
 

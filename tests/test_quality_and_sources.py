@@ -55,3 +55,22 @@ def test_optional_tables_are_skipped(spark, data_root, scratch):
     tables = read_tables(spark, scratch)
     assert list(tables) == ["penalties"]
     assert tables["penalties"].where(F.col("penalty_type").isNull()).count() == 0
+
+
+def test_null_marker_counts_match_pandas(spark, odd_dir):
+    """Rows, nulls and reader markers per text column, against a pandas count of the same files."""
+    import pandas as pd
+
+    from rosterkit.functions.text import CSV_NA_MARKERS
+    from rosterkit.plans import jobs
+
+    got = {(r["table_name"], r["column_name"]): (r["rows"], r["nulls"], r["markers"])
+           for r in jobs.null_marker_counts(spark, odd_dir).collect()}
+    want = {}
+    for t in jobs.RAW_FACTS:
+        pdf = pd.read_parquet(os.path.join(odd_dir, f"{t}.parquet"))
+        for c in pdf.columns:
+            if pdf[c].dtype == object:
+                v = pdf[c]
+                want[(t, c)] = (len(v), int(v.isna().sum()), int(v.isin(CSV_NA_MARKERS).sum()))
+    assert got == want
