@@ -19,19 +19,33 @@ def _median(c: str, exact: bool, accuracy: int):
     return F.median(c) if exact else F.percentile_approx(c, 0.5, accuracy)
 
 
+def _fill_with(df: DataFrame, values: dict, cast: bool = False) -> DataFrame:
+    """Replace nulls of each column by a fitted constant; a None constant leaves the column."""
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+
+    def filled(c: str):
+        v = values[c]
+        if v is None:
+            return F.col(c)
+        lit = F.lit(v).cast(types[c]) if cast else F.lit(v)
+        return F.coalesce(F.col(c), lit)
+
+    return df.select(*[filled(c).alias(c) if c in values else F.col(c) for c in df.columns])
+
+
 def impute_global_median(df: DataFrame, cols: Sequence[str], exact: bool = True,
                          accuracy: int = 10000) -> DataFrame:
     """Fill nulls with the column median; observed values stay and an all-null column stays null.
 
-    All medians come from one aggregate whose single row is broadcast back.
+    All medians come from one aggregate; its single row (one number per column) is
+    fetched and applied as constants, as a fitted imputer does. A filled column is double.
     """
     cols = list(cols)
     if not cols:
         return df
-    med = df.agg(*[_median(c, exact, accuracy).alias(f"__med_{c}") for c in cols])
-    joined = df.crossJoin(F.broadcast(med))
-    return joined.select(*[F.coalesce(F.col(c), F.col(f"__med_{c}")).alias(c) if c in cols else F.col(c)
-                           for c in df.columns])
+    row = df.agg(*[_median(c, exact, accuracy).alias(f"__med_{c}") for c in cols]).first()
+    filled = _fill_with(df, {c: row[f"__med_{c}"] for c in cols})
+    return filled.withColumns({c: F.col(c).cast("double") for c in cols})
 
 
 def impute_group_median(df: DataFrame, cols: Sequence[str], by: str, exact: bool = True,
@@ -66,17 +80,17 @@ def impute_mode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Fill nulls with each column's most frequent value; ties go to the smallest value.
 
     Levels are counted in one distributed aggregate over all columns; each column's mode is
-    then a ``min_by`` over its level counts, so no task ever holds all levels at once.
+    then a ``min_by`` over its level counts, so no task ever holds all levels at once. Only
+    one value per column reaches the driver, to be applied as a constant.
     """
     cols = list(cols)
+    if not cols:
+        return df
     counts = level_counts(df, cols)
     modes = (counts.groupBy("column_name")
              .agg(F.min_by("value", F.struct((-F.col("n")).alias("neg_n"), F.col("value"))).alias("mode")))
-    wide = modes.groupBy().pivot("column_name", cols).agg(F.first("mode"))
-    wide = wide.select(*[F.col(f"`{c}`").alias(f"__mode_{c}") for c in cols])
-    joined = df.crossJoin(F.broadcast(wide))
-    return joined.select(*[F.coalesce(F.col(c), F.col(f"__mode_{c}")).alias(c) if c in cols else F.col(c)
-                           for c in df.columns])
+    found = {r["column_name"]: r["mode"] for r in modes.collect()}
+    return _fill_with(df, {c: found.get(c) for c in cols}, cast=True)
 
 
 def bucket_and_encode(df: DataFrame, cols: Sequence[str], min_count: int = 50,
@@ -157,16 +171,25 @@ def one_hot(df: DataFrame, cols: Sequence[str], drop_first: bool = True, max_lev
 
 
 def standard_scale(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Center and divide by the population deviation; a constant column becomes 0, nulls stay."""
+    """Center and divide by the population deviation; a constant column becomes 0, nulls stay.
+
+    Means and deviations come from one aggregate; its single row (two numbers per column)
+    is fetched and applied as constants, as a fitted scaler does.
+    """
     cols = list(cols)
-    stats = df.agg(*[F.avg(c).alias(f"__mu_{c}") for c in cols], *[F.stddev_pop(c).alias(f"__sd_{c}") for c in cols])
-    joined = df.crossJoin(F.broadcast(stats))
+    if not cols:
+        return df
+    row = df.agg(*[F.avg(c).alias(f"__mu_{c}") for c in cols], *[F.stddev_pop(c).alias(f"__sd_{c}") for c in cols]).first()
 
     def scaled(c: str):
-        v, mu, sd = F.col(c), F.col(f"__mu_{c}"), F.col(f"__sd_{c}")
-        return F.when(v.isNull(), F.lit(None).cast("double")).when(sd == 0, F.lit(0.0)).otherwise((v - mu) / sd)
-
-    return joined.select(*[scaled(c).alias(c) if c in cols else F.col(c) for c in df.columns])
+        v, mu, sd = F.col(c), row[f"__mu_{c}"], row[f"__sd_{c}"]
+        if mu is None or sd is None:
+            return F.lit(None).cast("double")
+        if sd == 0:
+            return F.when(v.isNull(), F.lit(None).cast("double")).otherwise(F.lit(0.0))
+        return ((v - F.lit(mu)) / F.lit(sd)).cast("double")
+
+    return df.select(*[scaled(c).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
 def iqr_bounds(df: DataFrame, c: str, k: float = 1.5) -> tuple[float | None, float | None]:

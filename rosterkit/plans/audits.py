@@ -280,7 +280,11 @@ def roster_quality_checks(tables: dict[str, DataFrame], as_of: dt.date) -> DataF
 def run_report(provider_info: DataFrame, features: DataFrame) -> DataFrame:
     """One-row build summary: raw roster rows, rows without a key, facilities, feature rows."""
     ccn = keyed(provider_info, "provider_info")
-    raw = provider_info.agg(F.count(F.lit(1)).alias("provider_rows"),
-                            F.count_if(ccn.isNull()).alias("null_key_rows"),
-                            F.count_distinct(ccn).alias("roster_facilities"))
-    return raw.crossJoin(features.agg(F.count(F.lit(1)).alias("feature_rows")))
+    raw = provider_info.select(F.lit(1).alias("provider_row"), ccn.alias("ccn"), F.lit(0).alias("feature_row"))
+    feat = features.select(F.lit(0).alias("provider_row"), F.lit(None).cast("string").alias("ccn"),
+                           F.lit(1).alias("feature_row"))
+    both = raw.unionByName(feat)
+    return both.agg(F.count_if(F.col("provider_row") == 1).alias("provider_rows"),
+                    F.count_if((F.col("provider_row") == 1) & F.col("ccn").isNull()).alias("null_key_rows"),
+                    F.count_distinct("ccn").alias("roster_facilities"),
+                    F.count_if(F.col("feature_row") == 1).alias("feature_rows"))
