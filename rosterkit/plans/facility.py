@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from rosterkit.functions import (
     clean_text, derive_key, parse_date, parse_flag, parse_number, rate_per, reader_nulls,
     severity_letter, severity_weight, valid_state, zscore,
 )
 from rosterkit.operators.events import event_rollup, in_lookback, sum_by_key
-from rosterkit.operators.records import first_per_key, latest_per_key, union_sources
+from rosterkit.operators.records import first_per_key, last_per_key, latest_per_key, union_sources
 from rosterkit.operators.roles import table_roles
 from rosterkit.operators.stats import group_stats, mean_of_present
 from rosterkit.sources.lookups import benchmark_table, measure_signs_table
@@ -238,6 +238,42 @@ def latest_measures(long: DataFrame) -> DataFrame:
                           [F.col("source") == F.lit("mds"), F.col("line_no")])
 
 
+def measure_trend(long: DataFrame, signs: DataFrame) -> DataFrame:
+    """Per facility and measure: the latest dated value, the value of the period before, and the change.
+
+    Rows without a period end cannot be placed in time and are left out. Rows sharing a
+    period are first reduced to one with the tie-breaks of the latest value (assessment
+    rows over claims rows, then the larger line number), in an aggregate that partially
+    combines before the shuffle. The two latest periods per (ccn, measure_id) are then
+    kept by a ranking limited to 2, which Spark applies inside each partition before
+    shuffling. ``change`` is latest minus previous, null without an earlier period or when
+    either value is null; ``adjusted_change`` is ``sign * change``, positive when the
+    measure moved the good way (down for lower-is-better measures).
+    """
+    rows = (long.where(F.col("ccn").isNotNull() & F.col("measure_id").isNotNull() & F.col("period_end").isNotNull())
+            .select("ccn", "measure_id", "period_end", "value", "source", "line_no"))
+    per_period = last_per_key(rows, ["ccn", "measure_id", "period_end"],
+                              [F.col("source") == F.lit("mds"), F.col("line_no")])
+    newest_first = Window.partitionBy("ccn", "measure_id").orderBy(F.col("period_end").desc())
+    two = per_period.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") <= 2)
+    pair = two.groupBy("ccn", "measure_id").agg(
+        F.max("period_end").alias("latest_period_end"),
+        F.max_by("value", "_rank").alias("_older_value"),
+        F.min_by("value", "_rank").alias("latest_value"),
+        F.count(F.lit(1)).alias("_periods"),
+        F.min("period_end").alias("_older_period"))
+    has_previous = F.col("_periods") == 2
+    out = pair.select(
+        "ccn", "measure_id", "latest_period_end", "latest_value",
+        F.when(has_previous, F.col("_older_period")).alias("previous_period_end"),
+        F.when(has_previous, F.col("_older_value")).alias("previous_value"))
+    out = out.withColumn("change", F.col("latest_value") - F.col("previous_value"))
+    return (out.join(signs, "measure_id", "left")
+            .select("ccn", "measure_id", "latest_period_end", "latest_value", "previous_period_end",
+                    "previous_value", "change",
+                    (F.coalesce(F.col("sign"), F.lit(1)) * F.col("change")).alias("adjusted_change")))
+
+
 def _scored_rows(latest: DataFrame, states: DataFrame, signs: DataFrame) -> DataFrame:
     return (latest.join(states, "ccn", "left")
             .join(signs, "measure_id", "left")

@@ -80,6 +80,12 @@ def latest_measure_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return _latest(spark, data_dir)
 
 
+def measure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per facility and measure: change between the two latest reporting periods, direction-adjusted."""
+    long = fac.measures_long(_t(spark, data_dir, "qm_claims"), _t(spark, data_dir, "qm_mds"))
+    return fac.measure_trend(long, _signs(spark, data_dir, long))
+
+
 def _states(spark: SparkSession, data_dir: str) -> DataFrame:
     return fac.roster_core(_t(spark, data_dir, "provider_info")).select("ccn", "state")
 

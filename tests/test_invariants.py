@@ -41,6 +41,7 @@ KEYS = {
     "late_arrival_report": ["table_name", "arrival_year"], "unrostered_activity": ["table_name"],
     "roster_duplicate_conflicts": ["ccn"], "roster_quality_checks": ["rule"], "model_matrix": ["ccn"],
     "column_roles": ["table_name", "role", "column_name"], "feature_manifest": ["position"], "run_report": [],
+    "measure_trend": ["ccn", "measure_id"],
 }
 
 
@@ -64,7 +65,7 @@ def _rows(df):
 
 
 @pytest.mark.parametrize("name", ["feature_numeric_imputation", "latest_measure_values", "deficiency_tag_catalog",
-                                  "top_severity_by_state", "frequency_encoding"])
+                                  "top_severity_by_state", "frequency_encoding", "measure_trend"])
 def test_results_do_not_depend_on_partitioning(spark, odd_dir, name):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
@@ -96,3 +97,9 @@ def test_python_only_for_unicode_normalization(spark, odd_dir, name, python):
 @pytest.mark.parametrize("name", ["roster_clean", "latest_measure_values", "vbp_multiplier", "facility_profile"])
 def test_per_key_selection_uses_no_window(spark, odd_dir, name):
     assert "Window" not in plan(getattr(jobs, name)(spark, odd_dir))
+
+
+def test_trend_ranking_is_limited_before_the_shuffle(spark, odd_dir):
+    """The two-latest-periods ranking keeps at most two rows per key in each map partition."""
+    p = plan(jobs.measure_trend(spark, odd_dir))
+    assert p.count("WindowGroupLimit") >= 2

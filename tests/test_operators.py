@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -139,3 +141,51 @@ def test_roles_take_one_column_each():
     assert r == {"key": "ccn", "date": "penalty_date", "amount": "fine_amount", "flag": "payment_denial"}
     r = table_roles("qm_claims", ["ccn", "measure_id", "score", "period_start_date", "period_end_date"])
     assert (r["period_start"], r["period_end"], r["value"]) == ("period_start_date", "period_end_date", "score")
+
+
+def test_measure_trend_against_brute_force(spark):
+    """Latest and previous period per (ccn, measure), checked against a plain Python pass."""
+    from rosterkit.plans.facility import measure_trend
+
+    d = dt.date
+    # (source, line_no, ccn, measure_id, value, period_end)
+    rows = [
+        ("claims", 1, "000001", "m1", 10.0, d(2024, 3, 31)),
+        ("mds", 2, "000001", "m1", 12.0, d(2024, 3, 31)),     # same period: assessment row wins
+        ("claims", 3, "000001", "m1", 8.0, d(2024, 6, 30)),
+        ("claims", 4, "000001", "m1", 5.0, d(2023, 12, 31)),
+        ("claims", 5, "000001", "m2", 3.0, d(2024, 6, 30)),   # one period only
+        ("claims", 6, "000001", "m3", None, d(2024, 6, 30)),  # latest value missing
+        ("claims", 7, "000001", "m3", 4.0, d(2024, 3, 31)),
+        ("claims", 8, "000002", "m1", 1.0, None),             # undated rows are left out
+        ("claims", 9, "000002", "m1", 2.0, d(2024, 6, 30)),
+        ("claims", 10, "000002", "m1", 7.0, d(2024, 6, 30)),  # same source: larger line wins
+        ("claims", 11, "000002", "m1", 6.0, d(2024, 3, 31)),
+        ("claims", 12, None, "m1", 9.0, d(2024, 6, 30)),      # no key
+        ("mds", 13, "000003", None, 9.0, d(2024, 6, 30)),     # no measure
+        ("claims", 14, "000003", "m2", 2.5, d(2024, 3, 31)),
+        ("mds", 15, "000003", "m2", 2.0, d(2024, 3, 31)),
+        ("mds", 16, "000003", "m2", 1.0, d(2024, 6, 30)),
+    ]
+    long = spark.createDataFrame(rows, "source string, line_no long, ccn string, measure_id string, "
+                                       "value double, period_end date")
+    signs = spark.createDataFrame([("m1", -1), ("m2", 1), ("m3", 1)], "measure_id string, sign int")
+    got = {(r["ccn"], r["measure_id"]): tuple(r)[2:] for r in measure_trend(long, signs).collect()}
+
+    sign = {"m1": -1, "m2": 1, "m3": 1}
+    best = {}
+    for src, line, ccn, m, v, pe in rows:
+        if ccn is None or m is None or pe is None:
+            continue
+        key, rank = (ccn, m, pe), (src == "mds", line)
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, v)
+    want = {}
+    for ccn, m in {(k[0], k[1]) for k in best}:
+        periods = sorted((k[2] for k in best if k[:2] == (ccn, m)), reverse=True)[:2]
+        lv = best[(ccn, m, periods[0])][1]
+        pe, pv = (periods[1], best[(ccn, m, periods[1])][1]) if len(periods) == 2 else (None, None)
+        change = lv - pv if lv is not None and pv is not None else None
+        want[(ccn, m)] = (periods[0], lv, pe, pv, change, None if change is None else sign[m] * change)
+    assert got == want
+    assert got[("000001", "m1")] == (d(2024, 6, 30), 8.0, d(2024, 3, 31), 12.0, -4.0, 4.0)
