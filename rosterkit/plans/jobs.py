@@ -318,6 +318,16 @@ def chain_penalty_summary(spark: SparkSession, data_dir: str, as_of: dt.date = A
                                          as_of, months)
 
 
+def chain_quality_summary(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
+                          months: int = MONTHS) -> DataFrame:
+    """Per owning chain: mean quality z-scores and pooled severity per 100 beds next to penalties."""
+    tables = read_tables(spark, data_dir)
+    scores = fac.measure_scores(tables.get("qm_claims"), tables.get("qm_mds"), fac.roster_core(tables["provider_info"]),
+                                tables.get("measure_direction"), tables.get("state_averages"))
+    return reports.chain_quality_summary(tables["provider_info"], tables["penalties"], tables["health_citations"],
+                                         scores, as_of, months)
+
+
 def state_penalty_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state and year: penalties, fines, fine totals and denials."""
     return reports.state_penalty_trend(_t(spark, data_dir, "penalties"), _core(spark, data_dir))

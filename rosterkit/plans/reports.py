@@ -203,14 +203,19 @@ def chain_name(c) -> "F.Column":
     return F.when(s != "", s)
 
 
-def chain_penalty_summary(provider_info: DataFrame, penalties: DataFrame, as_of: dt.date,
-                          months: int = fac.LOOKBACK_MONTHS) -> DataFrame:
-    """Per owning chain: facilities, beds, and look-back penalties and fines of its facilities."""
+def chain_members(provider_info: DataFrame) -> DataFrame:
+    """Facilities that belong to an owning chain: ``ccn``, ``chain``, ``beds`` (first roster row)."""
     pi = provider_info.withColumn("ccn", fac.keyed(provider_info, "provider_info")).where(F.col("ccn").isNotNull())
     first = first_per_key(pi.select("ccn", "line_no", "parent_organization_name", "number_of_certified_beds"),
                           ["ccn"], ["line_no"])
-    chains = first.select("ccn", chain_name("parent_organization_name").alias("chain"),
-                          parse_number("number_of_certified_beds").alias("beds")).where(F.col("chain").isNotNull())
+    return first.select("ccn", chain_name("parent_organization_name").alias("chain"),
+                        parse_number("number_of_certified_beds").alias("beds")).where(F.col("chain").isNotNull())
+
+
+def chain_penalty_summary(provider_info: DataFrame, penalties: DataFrame, as_of: dt.date,
+                          months: int = fac.LOOKBACK_MONTHS) -> DataFrame:
+    """Per owning chain: facilities, beds, and look-back penalties and fines of its facilities."""
+    chains = chain_members(provider_info)
     rollup = fac.penalty_rollup(penalties, as_of, months)
     j = chains.join(rollup, "ccn", "left")
     return j.groupBy("chain").agg(
@@ -220,6 +225,36 @@ def chain_penalty_summary(provider_info: DataFrame, penalties: DataFrame, as_of:
         F.coalesce(F.sum(f"total_fines_usd_{months}mo"), F.lit(0.0)).alias("total_fines"))
 
 
+def chain_quality_summary(provider_info: DataFrame, penalties: DataFrame, citations: DataFrame,
+                          scores: DataFrame, as_of: dt.date, months: int = fac.LOOKBACK_MONTHS) -> DataFrame:
+    """Per owning chain: quality z-scores and citation severity next to penalties.
+
+    ``scores`` holds per-facility ``qm_domain_z_state`` and ``qm_domain_z_us``. Every part
+    is one row per facility before it meets the chain list, so the joins are 1:1 and the
+    per-chain aggregate combines partial sums before the shuffle, whatever a chain's size.
+    ``severity_per_100_beds`` pools the chain: look-back severity weight of its facilities
+    with beds over their beds, times 100. Means skip facilities without a score.
+    """
+    chains = chain_members(provider_info)
+    weight = f"severity_weight_sum_{months}mo"
+    j = (chains.join(fac.penalty_rollup(penalties, as_of, months), "ccn", "left")
+         .join(fac.citation_severity_totals(citations, as_of, months), "ccn", "left")
+         .join(scores.select("ccn", "qm_domain_z_state", "qm_domain_z_us"), "ccn", "left"))
+    with_beds = F.col("beds") > 0
+    pooled_weight = F.sum(F.when(with_beds, F.coalesce(F.col(weight), F.lit(0.0))))
+    pooled_beds = F.sum(F.when(with_beds, F.col("beds")))
+    return j.groupBy("chain").agg(
+        F.count(F.lit(1)).alias("facilities"),
+        F.sum("beds").alias("beds"),
+        F.count("qm_domain_z_us").alias("scored_facilities"),
+        F.avg("qm_domain_z_state").alias("mean_qm_z_state"),
+        F.avg("qm_domain_z_us").alias("mean_qm_z_us"),
+        F.coalesce(F.sum(weight), F.lit(0.0)).alias("severity_weight"),
+        (F.lit(100.0) * pooled_weight / pooled_beds).alias("severity_per_100_beds"),
+        F.coalesce(F.sum(f"penalty_events_{months}mo"), F.lit(0)).cast("long").alias("penalty_events"),
+        F.coalesce(F.sum(f"total_fines_usd_{months}mo"), F.lit(0.0)).alias("total_fines"))
+
+
 def state_penalty_trend(penalties: DataFrame, roster: DataFrame) -> DataFrame:
     """Per (state, penalty year), whole history: penalties, fines, fine total, payment denials."""
     ev = fac.penalty_events(penalties).where(F.col("ccn").isNotNull() & F.col("penalty_date").isNotNull())

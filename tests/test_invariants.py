@@ -41,7 +41,7 @@ KEYS = {
     "late_arrival_report": ["table_name", "arrival_year"], "unrostered_activity": ["table_name"],
     "roster_duplicate_conflicts": ["ccn"], "roster_quality_checks": ["rule"], "model_matrix": ["ccn"],
     "column_roles": ["table_name", "role", "column_name"], "feature_manifest": ["position"], "run_report": [],
-    "measure_trend": ["ccn", "measure_id"],
+    "measure_trend": ["ccn", "measure_id"], "chain_quality_summary": ["chain"],
 }
 
 
