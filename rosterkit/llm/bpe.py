@@ -50,8 +50,8 @@ class BytePairEncoder:
             heads = (token[:n] for n in range(len(token) - 1, 0, -1))
             if head := next((head for head in heads if head in self.ranks), None):
                 self.shorter[rank] = self.ranks[head]
-        self.may_follow = lru_cache(1 << 19)(self._may_follow)
-        self.encode_piece = lru_cache(1 << 18)(self._encode_piece)
+        self.may_follow = lru_cache(1 << 18)(self._may_follow)
+        self.encode_piece = lru_cache(1 << 17)(self._encode_piece)
         by_rank = [self.tokens.get(i, b"") for i in range(max(self.tokens, default=-1) + 1)]
         self.vocabulary = pa.array(by_rank, pa.binary())
 
