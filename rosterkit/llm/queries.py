@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from rosterkit.llm import bpe
+from rosterkit.llm import bpe, quality_rules, simhash
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -36,3 +36,26 @@ def encoded_documents(docs: DataFrame) -> DataFrame:
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+
+
+def trusted_ids(labels: DataFrame, most: int = 20_000) -> list[int]:
+    """Ids of up to ``most`` documents labelled good and not toxic, picked by a hash of the id."""
+    good = labels.where("quality = 1 AND toxic = 0 AND doc_id IS NOT NULL").select("doc_id")
+    return [row.doc_id for row in good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).collect()]
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    ratios = quality_rules.log_ratios(docs, trusted_ids(_table(spark, data_dir, "labels")))
+    return quality_rules.with_statistics(docs, ratios).select(
+        "doc_id", "stats.n_words", "stats.word_chars", "stats.n_symbols", "stats.n_dup_lines",
+        "stats.n_repeat_words", quality_rules.fails_base_rules().alias("base_failed"),
+        quality_rules.passes().alias("kept"), "stats.llr")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    groups = simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+                         "component_id")
