@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from rosterkit.llm import bpe, quality_rules, simhash
+from rosterkit.llm import bpe, phrase_index, quality_rules, simhash
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -59,3 +59,14 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                          "component_id")
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in a ten-word phrase of a benchmark item."""
+    hits = phrase_index.contamination(_table(spark, data_dir, "documents"),
+                                      _table(spark, data_dir, "benchmark"))
+    names = F.array_sort(F.col("items").cast("array<string>"))
+    return hits.select("doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"),
+                       F.size("items").cast("long").alias("n_items"),
+                       F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+                       (F.size("hits") > 0).alias("contaminated"))
