@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from rosterkit.llm import bpe, phrase_index, quality_rules, simhash
+from rosterkit.llm import bpe, phrase_index, quality_rules, repeated_spans, simhash
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -70,3 +70,11 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.size("items").cast("long").alias("n_items"),
                        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
                        (F.size("hits") > 0).alias("contaminated"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once strings of 100 bytes that occur earlier are cut out."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = repeated_spans.without_repeats(docs)
+    return cut.select("row.doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"),
+                      "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
