@@ -25,8 +25,8 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded_documents(_table(spark, data_dir, "documents"))
 
 
-def encoded_documents(docs: DataFrame) -> DataFrame:
-    """Token count and digests of the ids and of the decoded bytes of each document."""
+def encoded_documents(docs: DataFrame, *more: str) -> DataFrame:
+    """Token count and digests of the ids and of the decoded bytes; ``more``: also "ids"."""
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     ranks = bpe.share_ranks(docs.sparkSession, rank_file)
     encode, decode = bpe.token_encoder(ranks), bpe.token_decoder(ranks)
@@ -35,7 +35,7 @@ def encoded_documents(docs: DataFrame) -> DataFrame:
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+        F.sha2(decode("ids"), 256).alias("decoded_sha256"), *more)
 
 
 def trusted_ids(labels: DataFrame, most: int = 20_000) -> list[int]:

@@ -27,6 +27,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import StringType
 
 from rosterkit.llm.columns import as_bytes, slices
 from rosterkit.sources import cut_lineage
@@ -168,6 +170,12 @@ def merged(spans: np.ndarray) -> np.ndarray:
     return out
 
 
+@arrow_udf(StringType())
+def whole_characters(texts: pa.Array) -> pa.Array:
+    """Bytes as text, without the parts of characters that a cut has split."""
+    return pa.array([text.decode("utf-8", "ignore") for text in as_bytes(texts)], pa.string())
+
+
 PACKED = "bucket long, runs binary, texts binary"
 
 
