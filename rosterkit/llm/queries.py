@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from rosterkit.llm import bpe, phrase_index, quality_rules, repeated_spans, simhash
+from rosterkit.llm import bpe, phrase_index, quality_rules, repeated_spans, simhash, url_templates
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -78,3 +78,13 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = repeated_spans.without_repeats(docs)
     return cut.select("row.doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"),
                       "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+# verdict, host, beginning of the path
+URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
+             ("allow", "org", "/fr/")]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the url of every page by ``URL_RULES`` and the template tree."""
+    return url_templates.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
