@@ -11,7 +11,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from rosterkit.llm import bpe, phrase_index, quality_rules, repeated_spans, simhash, url_templates
+from rosterkit.llm import (bpe, lm_scoring, neighbour_quality, phrase_index, quality_rules,
+                           repeated_spans, simhash, url_templates, warc)
+from rosterkit.sources import shared_folder
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -88,3 +90,27 @@ URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block",
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the url of every page by ``URL_RULES`` and the template tree."""
     return url_templates.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC packages in the shared folder and read the records back."""
+    folder = shared_folder(spark)
+    packages = warc.write_packages(_table(spark, data_dir, "pages"), folder)
+    return warc.read_packages(packages, folder, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more every document reads like the trusted ones than like the corpus."""
+    trusted = trusted_ids(_table(spark, data_dir, "labels"))
+    return lm_scoring.losses(_table(spark, data_dir, "documents"), trusted)
+
+
+def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by its nearest labelled ones; a fifth of the labels is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = _table(spark, data_dir, "labels").where(~held_out)
+    scored = neighbour_quality.scores(_table(spark, data_dir, "documents"),
+                                      labels.select("doc_id", F.col("quality").alias("label")))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
