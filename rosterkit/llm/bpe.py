@@ -33,13 +33,32 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
 
-class BytePairEncoder:
-    """Encodes and decodes with the ranks of a ``.tiktoken`` file, given as its lines."""
+class Vocabulary:
+    """The tokens of a ``.tiktoken`` file, given as its lines; all that decoding needs."""
 
-    def __init__(self, rank_lines: bytes, pattern: str = SPLIT_PATTERN):
+    def __init__(self, rank_lines: bytes):
         fields = (line.split() for line in rank_lines.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in fields}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        by_rank = [self.tokens.get(i, b"") for i in range(max(self.tokens, default=-1) + 1)]
+        self.by_rank = pa.array(by_rank, pa.binary())
+
+    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of token ids, joined."""
+        lists = lists.fill_null([])
+        joined = self.by_rank.take(lists.flatten())
+        lengths = np.asarray(lists.value_lengths())
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        at = np.frombuffer(joined.buffers()[1], np.int32)[joined.offset:joined.offset + len(joined) + 1]
+        offsets = pa.py_buffer(np.ascontiguousarray(at[ends], np.int32))
+        return pa.BinaryArray.from_buffers(pa.binary(), len(lists), [None, offsets, joined.buffers()[2]])
+
+
+class BytePairEncoder(Vocabulary):
+    """Encodes texts as well."""
+
+    def __init__(self, rank_lines: bytes, pattern: str = SPLIT_PATTERN):
+        super().__init__(rank_lines)
         self.pieces = regex.compile(pattern).findall
         self.automaton = ahocorasick.Automaton()
         for token, rank in self.ranks.items():  # Latin-1 maps each byte to one character
@@ -52,8 +71,6 @@ class BytePairEncoder:
                 self.shorter[rank] = self.ranks[head]
         self.may_follow = lru_cache(1 << 18)(self._may_follow)
         self.encode_piece = lru_cache(1 << 17)(self._encode_piece)
-        by_rank = [self.tokens.get(i, b"") for i in range(max(self.tokens, default=-1) + 1)]
-        self.vocabulary = pa.array(by_rank, pa.binary())
 
     def merge(self, piece: bytes) -> list[int]:
         """BPE by its definition; used on short byte strings only."""
@@ -104,22 +121,17 @@ class BytePairEncoder:
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.encode_piece, self.pieces(text))), np.int32)
 
-    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
-        """The bytes of each list of token ids, joined."""
-        lists = lists.fill_null([])
-        joined = self.vocabulary.take(lists.flatten())
-        lengths = np.asarray(lists.value_lengths())
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        at = np.frombuffer(joined.buffers()[1], np.int32)[joined.offset:joined.offset + len(joined) + 1]
-        offsets = pa.py_buffer(np.ascontiguousarray(at[ends], np.int32))
-        return pa.BinaryArray.from_buffers(pa.binary(), len(lists), [None, offsets, joined.buffers()[2]])
-
 
 @lru_cache(1)
 def _encoder(rank_lines: bytes, pattern: str) -> BytePairEncoder:
     return BytePairEncoder(rank_lines, pattern)
 
 
+@lru_cache(1)
+def _vocabulary(rank_lines: bytes) -> Vocabulary:
+    return Vocabulary(rank_lines)
+
+
 def share_ranks(spark: SparkSession, rank_file: str) -> Broadcast:
     """Send a vocabulary file, of about a megabyte, to every executor."""
     with open(rank_file, "rb") as lines:
@@ -141,13 +153,13 @@ def token_encoder(ranks: Broadcast, pattern: str = SPLIT_PATTERN):
     return encode
 
 
-def token_decoder(ranks: Broadcast, pattern: str = SPLIT_PATTERN):
+def token_decoder(ranks: Broadcast):
     """A function from a column of token ids to a column of the bytes they stand for."""
 
     @arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(ranks.value, pattern)
+        vocabulary = _vocabulary(ranks.value)
         for ids in batches:
-            yield encoder.decode(ids)
+            yield vocabulary.decode(ids)
 
     return decode
