@@ -140,7 +140,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """
     prints = cut_lineage(fingerprints(docs, shingle))
     nodes = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    linked = connected_components(similar_fingerprints(nodes)).withColumnRenamed("node", "fingerprint")
+    linked = connected_components(cut_lineage(similar_fingerprints(nodes))).withColumnRenamed("node", "fingerprint")
     linked = cut_lineage(linked.join(nodes, "fingerprint"))
     least = linked.groupBy("component").agg(F.min("first").alias("least"))
     groups = nodes.join(linked.join(least, "component").select("fingerprint", "least"),
