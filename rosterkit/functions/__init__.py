@@ -4,7 +4,7 @@ All of them are built from Spark's native functions, so they stay inside whole-s
 codegen; the only Python step is Unicode NFKD normalization in :mod:`.text`.
 """
 
-from rosterkit.functions.dates import parse_date, utc_date, days_between
+from rosterkit.functions.dates import parse_date, utc_date
 from rosterkit.functions.keys import derive_key, raw_identifier
 from rosterkit.functions.numbers import parse_number, numeric_parses, rate_per, zscore, clip
 from rosterkit.functions.text import (
@@ -26,7 +26,7 @@ from rosterkit.functions.codes import (
 )
 
 __all__ = [
-    "parse_date", "utc_date", "days_between",
+    "parse_date", "utc_date",
     "derive_key", "raw_identifier",
     "parse_number", "numeric_parses", "rate_per", "zscore", "clip",
     "clean_text", "reader_nulls", "title_case", "recode", "nfkd",

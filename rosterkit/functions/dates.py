@@ -61,10 +61,3 @@ def parse_date(c: ColumnOrName, formats: tuple[str, ...] = DATE_FORMATS) -> Colu
 def utc_date(ts: ColumnOrName) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
-
-
-def days_between(later: ColumnOrName | dt.date, earlier: ColumnOrName | dt.date) -> Column:
-    """Whole days from ``earlier`` to ``later``; negative when ``earlier`` is after."""
-    a = F.lit(later) if isinstance(later, dt.date) else col(later)
-    b = F.lit(earlier) if isinstance(earlier, dt.date) else col(earlier)
-    return F.datediff(a, b)

@@ -24,10 +24,11 @@ def parse_number(c: ColumnOrName) -> Column:
     """Parse money, counts and percentages as double; anything else becomes null.
 
     ``$1,234.50`` gives 1234.5, ``12%`` gives 12 (not 0.12), ``1e3`` gives 1000;
-    ``(5)``, ``12d``, ``nan`` and null markers give null.
+    ``(5)``, ``12d``, ``nan``, null markers and numbers beyond a double's range give null.
     """
     s = _numeric_text(c)
-    return F.when(s.rlike(PLAIN_DECIMAL), s.try_cast("double"))
+    value = s.try_cast("double")
+    return F.when(s.rlike(PLAIN_DECIMAL) & (F.abs(value) < float("inf")), value)
 
 
 def rate_per(num: ColumnOrName, den: ColumnOrName, per: float = 100.0) -> Column:

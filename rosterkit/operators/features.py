@@ -133,41 +133,33 @@ def bucket_rare(df: DataFrame, cols: Sequence[str], min_count: int = 50, other:
     return bucket_and_encode(df, cols, min_count, other, unknown=None, freq_suffix=None)
 
 
-def frequency_encode(df: DataFrame, cols: Sequence[str], suffix: str = "_freq") -> DataFrame:
-    """Add ``<c><suffix>``, the number of rows sharing the value; a null value gives 0."""
-    counts = level_counts(df, cols)
-    out = df
-    for c in cols:
-        m = counts.where(F.col("column_name") == c).select(
-            F.col("value").alias(f"__v_{c}"), F.col("n").alias(f"__n_{c}"))
-        out = out.join(m, out[c] == m[f"__v_{c}"], "left")
-    return out.select(*df.columns, *[F.coalesce(F.col(f"__n_{c}"), F.lit(0)).cast("long").alias(f"{c}{suffix}")
-                                     for c in cols])
-
-
-def one_hot(df: DataFrame, cols: Sequence[str], drop_first: bool = True, max_levels: int = 1000,
-            keep: Sequence[str] = ()) -> DataFrame:
+def one_hot(df: DataFrame, cols: Sequence[str], drop_first: bool = True) -> DataFrame:
     """Replace each column by 0/1 indicators ``<c>_<level>``, one per sorted level.
 
     With ``drop_first`` the first level in binary order gets no column; a null gives all
-    zeros. Levels are collected to name the columns, so the total is checked against
-    ``max_levels`` and an error is raised rather than silently dropping levels.
+    zeros. Spark doesn't tell names apart by case, so of levels that differ only in case
+    all but the first get a number at the end (``c_b``, ``c_B_2``).
     """
     cols = list(cols)
-    lv = level_counts(df, cols).select("column_name", "value")
-    found = lv.limit(max_levels + 1).collect()
-    if len(found) > max_levels:
-        raise ValueError(f"more than max_levels={max_levels} levels; not a low-cardinality column set")
     levels: dict[str, list[str]] = {c: [] for c in cols}
-    for r in found:
+    for r in level_counts(df, cols).select("column_name", "value").collect():
         levels[r["column_name"]].append(r["value"])
+    kept = [c for c in df.columns if c not in cols]
+    taken = {c.lower() for c in kept}
     indicators = []
     for c in cols:
-        ordered = sorted(levels[c], key=lambda s: s.encode("utf-8"))
-        if drop_first:
-            ordered = ordered[1:]
-        indicators += [F.when(F.col(c) == F.lit(v), F.lit(1)).otherwise(F.lit(0)).alias(f"{c}_{v}") for v in ordered]
-    return df.select(*[c for c in df.columns if c not in cols], *indicators)
+        for v in sorted(levels[c], key=lambda s: s.encode("utf-8"))[1 if drop_first else 0:]:
+            name, n = f"{c}_{v}", 1
+            while name.lower() in taken:
+                name, n = f"{c}_{v}_{n + 1}", n + 1
+            taken.add(name.lower())
+            indicators.append(F.when(F.col(quoted(c)) == F.lit(v), F.lit(1)).otherwise(F.lit(0)).alias(name))
+    return df.select(*[quoted(c) for c in kept], *indicators)
+
+
+def quoted(name: str) -> str:
+    """A column's name as an expression, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def standard_scale(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -179,17 +171,19 @@ def standard_scale(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     cols = list(cols)
     if not cols:
         return df
-    row = df.agg(*[F.avg(c).alias(f"__mu_{c}") for c in cols], *[F.stddev_pop(c).alias(f"__sd_{c}") for c in cols]).first()
+    fitted = df.agg(*[F.struct(F.avg(quoted(c)), F.when(F.min(quoted(c)) == F.max(quoted(c)), 0.0)
+                               .otherwise(F.stddev_pop(quoted(c)))) for c in cols]).first()
+    fitted = dict(zip(cols, fitted))
 
     def scaled(c: str):
-        v, mu, sd = F.col(c), row[f"__mu_{c}"], row[f"__sd_{c}"]
+        v, (mu, sd) = F.col(quoted(c)), fitted[c]
         if mu is None or sd is None:
             return F.lit(None).cast("double")
         if sd == 0:
             return F.when(v.isNull(), F.lit(None).cast("double")).otherwise(F.lit(0.0))
         return ((v - F.lit(mu)) / F.lit(sd)).cast("double")
 
-    return df.select(*[scaled(c).alias(c) if c in cols else F.col(c) for c in df.columns])
+    return df.select(*[scaled(c).alias(c) if c in cols else F.col(quoted(c)) for c in df.columns])
 
 
 def iqr_bounds(df: DataFrame, c: str, k: float = 1.5) -> tuple[float | None, float | None]:
@@ -242,11 +236,3 @@ def group_folds(df: DataFrame, by: str, k: int = 5, unknown: str = "Unknown",
     groups = keyed.select(by).distinct()
     ranked = groups.withColumn(fold_name, ((F.dense_rank().over(Window.orderBy(by)) - 1) % k).cast("int"))
     return keyed.join(ranked, by, "left").select(*df.columns, fold_name)
-
-
-def clip_columns(df: DataFrame, bounds: dict[str, tuple[float | None, float | None]],
-                 suffix: str = "") -> DataFrame:
-    """Clamp columns into ``[lo, hi]``; with a suffix the clipped copy is added instead."""
-    if suffix:
-        return df.withColumns({f"{c}{suffix}": clip(c, lo, hi) for c, (lo, hi) in bounds.items()})
-    return df.withColumns({c: clip(c, lo, hi) for c, (lo, hi) in bounds.items()})

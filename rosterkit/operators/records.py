@@ -50,16 +50,3 @@ def union_sources(tables: Sequence[DataFrame]) -> DataFrame:
     for t in tables[1:]:
         out = out.unionByName(t, allowMissingColumns=True)
     return out
-
-
-def lookup_attribute(facts: DataFrame, dim: DataFrame, key: str, attrs: Sequence[str],
-                     broadcast: bool = False) -> DataFrame:
-    """Left-join entity attributes onto fact rows; facts without an entity row stay.
-
-    ``dim`` must hold one row per key. Leave ``broadcast`` off unless ``dim`` has a known
-    size bound; adaptive execution broadcasts it anyway when it is small at run time.
-    """
-    side = dim.select(key, *attrs)
-    if broadcast:
-        side = F.broadcast(side)
-    return facts.join(side, key, "left")

@@ -12,12 +12,16 @@ from rosterkit.functions._cols import col
 
 def group_stats(df: DataFrame, keys: Sequence[str], value: str,
                 names: tuple[str, str, str] = ("n", "mean", "std")) -> DataFrame:
-    """Per group: count of non-null values, mean and sample deviation (null below 2 values)."""
+    """Per group: count of non-null values, mean and sample deviation (null below 2 values).
+
+    The deviation of equal values is exactly 0, whatever rounding makes of their variance.
+    """
     n, mean, std = names
     return df.groupBy(*keys).agg(
         F.count(value).alias(n),
         F.avg(value).alias(mean),
-        F.when(F.count(value) >= 2, F.stddev_samp(value)).alias(std),
+        F.when(F.count(value) >= 2, F.when(F.min(value) == F.max(value), 0.0)
+               .otherwise(F.stddev_samp(value))).alias(std),
     )
 
 
@@ -36,28 +40,17 @@ def level_counts(df: DataFrame, cols: Sequence[str], keep_null: bool = False) ->
     return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def group_quantiles(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
-                    probs: Sequence[float] = (0.25, 0.5, 0.75), exact: bool = True,
-                    accuracy: int = 10000) -> DataFrame:
-    """Per group, quantiles of each column, named ``<col>_p<100*prob>``.
-
-    ``exact`` uses linear interpolation between closest ranks (the median of 1, 2, 3, 10
-    is 2.5); otherwise ``percentile_approx`` with the given accuracy, which bounds memory
-    for very large groups.
-    """
-    aggs = []
-    for c in cols:
-        q = (F.percentile(c, list(probs)) if exact
-             else F.percentile_approx(c, list(probs), accuracy))
-        aggs.append(q.alias(f"_q_{c}"))
-    out = df.groupBy(*keys).agg(*aggs)
-    return out.select(*keys, *[
-        F.col(f"_q_{c}")[i].alias(f"{c}_p{round(p * 100)}") for c in cols for i, p in enumerate(probs)])
+def _moments(x: str, y: str, k: int) -> list[Column]:
+    """Co-moments of two columns over rows where both exist, and whether both vary there."""
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    vary = [F.min(F.when(both, F.col(c))) < F.max(F.when(both, F.col(c))) for c in (x, y)]
+    return [F.regr_sxy(y, x).alias(f"sxy{k}"), F.regr_sxx(y, x).alias(f"sxx{k}"),
+            F.regr_syy(y, x).alias(f"syy{k}"), (vary[0] & vary[1]).alias(f"vary{k}")]
 
 
-def _corr(n: Column, sxy: Column, sxx: Column, syy: Column) -> Column:
-    ok = (n >= 2) & (sxx > 0) & (syy > 0)
-    return F.when(ok, sxy / F.sqrt(sxx * syy))
+def _corr(k: int) -> Column:
+    """The correlation from moments ``k``; null unless both columns vary."""
+    return F.when(F.col(f"vary{k}"), F.col(f"sxy{k}") / F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}")))
 
 
 def pair_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -70,12 +63,11 @@ def pair_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     aggs = []
     for k, (a, b) in enumerate(pairs):
-        aggs += [F.regr_count(b, a).alias(f"n{k}"), F.regr_sxy(b, a).alias(f"sxy{k}"),
-                 F.regr_sxx(b, a).alias(f"sxx{k}"), F.regr_syy(b, a).alias(f"syy{k}")]
+        aggs += _moments(a, b, k)
     moments = df.agg(*aggs)
     rows = []
     for k, (a, b) in enumerate(pairs):
-        r = _corr(F.col(f"n{k}"), F.col(f"sxy{k}"), F.col(f"sxx{k}"), F.col(f"syy{k}"))
+        r = _corr(k)
         if a == b:
             r = F.when(r.isNotNull(), F.lit(1.0))
         rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.cast("double").alias("corr")))
@@ -92,12 +84,11 @@ def target_correlations(df: DataFrame, cols: Sequence[str], target: str) -> Data
     """
     aggs = []
     for k, c in enumerate(cols):
-        aggs += [F.regr_count(target, c).alias(f"n{k}"), F.regr_sxy(target, c).alias(f"sxy{k}"),
-                 F.regr_sxx(target, c).alias(f"sxx{k}"), F.regr_syy(target, c).alias(f"syy{k}")]
+        aggs += _moments(c, target, k)
     moments = df.agg(*aggs)
     rows = []
     for k, c in enumerate(cols):
-        r = _corr(F.col(f"n{k}"), F.col(f"sxy{k}"), F.col(f"sxx{k}"), F.col(f"syy{k}"))
+        r = _corr(k)
         if c == target:
             r = F.when(r.isNotNull(), F.lit(1.0))
         rows.append(F.struct(F.lit(c).alias("feature"), r.cast("double").alias("corr")))
@@ -155,16 +146,3 @@ def ols_fit(df: DataFrame, target: str, features: Sequence[str]) -> tuple[list[f
     if not row["n"]:
         return [None] * p, 0
     return [float(b) for b in solve_normal_equations(row, p)], int(row["n"])
-
-
-def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                     accuracy: int = 10000) -> DataFrame:
-    """Per group, exact count of non-null values and approximate quantiles.
-
-    ``percentile_approx`` keeps a bounded sketch per group and merges sketches across
-    partitions; with accuracy A the rank error is at most n / A.
-    """
-    return df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(value, list(probs), accuracy).alias("quantiles"),
-    )

@@ -19,7 +19,8 @@ from rosterkit.operators.events import event_rollup, in_lookback, sum_by_key
 from rosterkit.operators.records import first_per_key, last_per_key, latest_per_key, union_sources
 from rosterkit.operators.roles import table_roles
 from rosterkit.operators.stats import group_stats, mean_of_present
-from rosterkit.sources.lookups import benchmark_table, measure_signs_table
+from rosterkit.sources.lookups import benchmark_table, direction_signs, measure_signs_table
+from rosterkit.sources.sinks import cut_lineage
 
 # The end of the extract month the shipped tables describe.
 EXTRACT_AS_OF = dt.date(2025, 9, 30)
@@ -286,7 +287,10 @@ def peer_group_stats(latest: DataFrame, states: DataFrame) -> tuple[DataFrame, D
     State rows use facilities with a state; national rows use every latest row, stateless
     and off-roster facilities included. Columns: keys, ``n``, ``mean``, ``std``.
     """
-    rows = latest.join(states, "ccn", "left")
+    return _group_statistics(latest.join(states, "ccn", "left"))
+
+
+def _group_statistics(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     per_state = group_stats(rows.where(F.col("state").isNotNull()), ["state", "measure_id"], "value")
     national = group_stats(rows, ["measure_id"], "value")
     return per_state, national
@@ -305,8 +309,8 @@ def peer_zscores(latest: DataFrame, states: DataFrame, signs: DataFrame) -> Data
     per measure over all latest rows. z = sign * (value - mean) / std, null for a null
     value or a null or zero deviation.
     """
-    rows = _scored_rows(latest, states, signs)
-    per_state, national = peer_group_stats(latest, states)
+    rows = cut_lineage(_scored_rows(latest, states, signs))  # else each use parses the measures again
+    per_state, national = _group_statistics(rows)
     st = per_state.select("state", "measure_id", F.col("mean").alias("s_mean"), F.col("std").alias("s_std"))
     us = national.select("measure_id", F.col("mean").alias("u_mean"), F.col("std").alias("u_std"))
     z = (rows.join(st, ["state", "measure_id"], "left").join(us, "measure_id", "left")
@@ -336,7 +340,7 @@ def measure_scores(qm_claims: DataFrame | None, qm_mds: DataFrame | None, roster
     """Facility z-scores: against published averages when given, else against the data."""
     long = measures_long(qm_claims, qm_mds)
     latest = latest_measures(long)
-    signs = measure_signs_table(long, direction)
+    signs = measure_signs_table(long, None) if direction is None else direction_signs(direction)
     states = roster.select("ccn", "state")
     if state_averages is not None:
         return benchmark_zscores(latest, states, signs, benchmark_table(state_averages))

@@ -148,7 +148,7 @@ def feature_manifest(features: DataFrame) -> DataFrame:
 
 
 def model_matrix(features: DataFrame, iqr_columns=("number_of_certified_beds", "average_number_of_residents_per_day"),
-                 low_cardinality=LOW_CARDINALITY, max_levels: int = 1000) -> DataFrame:
+                 low_cardinality=LOW_CARDINALITY) -> DataFrame:
     """Model-ready matrix: impute, drop IQR outliers, one-hot encode, scale numerics.
 
     Numerics still null get the column median and categoricals the mode; rows outside the
@@ -166,9 +166,9 @@ def model_matrix(features: DataFrame, iqr_columns=("number_of_certified_beds", "
     continuous = [c for c in numeric if c not in flags]
     cats = [c for c in low_cardinality if c in features.columns]
     df = features.select("ccn", *cats, *numeric)
-    df = impute_global_median(df, [c for c in numeric if not c.endswith("_was_missing")])
-    df = impute_mode(df, cats)
+    df = impute_global_median(df, continuous)
+    df = impute_mode(df, [*cats, *flags])
     df = iqr_filter(df, [c for c in iqr_columns if c in df.columns])
-    df = one_hot(df, cats, drop_first=True, max_levels=max_levels)
+    df = one_hot(df, cats, drop_first=True)
     df = df.withColumns({c: F.col(c).cast("double") for c in continuous})
     return standard_scale(df, continuous)

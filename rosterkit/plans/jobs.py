@@ -16,7 +16,7 @@ from rosterkit.operators.stats import pair_correlations, target_correlations
 from rosterkit.plans import audits, reports
 from rosterkit.plans import facility as fac
 from rosterkit.plans import features as feat
-from rosterkit.sources.lookups import benchmark_table, measure_signs_table
+from rosterkit.sources.lookups import benchmark_table, direction_signs, measure_signs_table
 from rosterkit.sources.tables import read_table, read_tables
 
 AS_OF = fac.EXTRACT_AS_OF
@@ -83,7 +83,7 @@ def latest_measure_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per facility and measure: change between the two latest reporting periods, direction-adjusted."""
     long = fac.measures_long(_t(spark, data_dir, "qm_claims"), _t(spark, data_dir, "qm_mds"))
-    return fac.measure_trend(long, _signs(spark, data_dir, long))
+    return fac.measure_trend(long, _signs(spark, data_dir))
 
 
 def _states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,14 +97,14 @@ def measure_direction_signs(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_signs_table(long, _t(spark, data_dir, "measure_direction"))
 
 
-def _signs(spark: SparkSession, data_dir: str, long: DataFrame) -> DataFrame:
-    return measure_signs_table(long, _t(spark, data_dir, "measure_direction"))
+def _signs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return direction_signs(_t(spark, data_dir, "measure_direction"))
 
 
 def measure_peer_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per facility: mean measure z-scores against data-derived state and national statistics."""
     long = fac.measures_long(_t(spark, data_dir, "qm_claims"), _t(spark, data_dir, "qm_mds"))
-    return fac.peer_zscores(fac.latest_measures(long), _states(spark, data_dir), _signs(spark, data_dir, long))
+    return fac.peer_zscores(fac.latest_measures(long), _states(spark, data_dir), _signs(spark, data_dir))
 
 
 def state_benchmarks_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def measure_benchmark_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per facility: mean measure z-scores against the published averages."""
     long = fac.measures_long(_t(spark, data_dir, "qm_claims"), _t(spark, data_dir, "qm_mds"))
     return fac.benchmark_zscores(fac.latest_measures(long), _states(spark, data_dir),
-                                 _signs(spark, data_dir, long),
+                                 _signs(spark, data_dir),
                                  benchmark_table(_t(spark, data_dir, "state_averages")))
 
 
@@ -368,7 +368,7 @@ def state_quality_summary(spark: SparkSession, data_dir: str, as_of: dt.date = A
     """State overview: facilities, beds, penalties, fines, severity rate, mean z-score."""
     core = _core(spark, data_dir)
     long = fac.measures_long(_t(spark, data_dir, "qm_claims"), _t(spark, data_dir, "qm_mds"))
-    z = fac.peer_zscores(fac.latest_measures(long), core.select("ccn", "state"), _signs(spark, data_dir, long))
+    z = fac.peer_zscores(fac.latest_measures(long), core.select("ccn", "state"), _signs(spark, data_dir))
     return reports.state_quality_summary(
         core, fac.penalty_rollup(_t(spark, data_dir, "penalties"), as_of, months),
         fac.citation_severity_totals(_t(spark, data_dir, "health_citations"), as_of, months), z, months)

@@ -283,7 +283,8 @@ def twelve_month_periods(as_of: dt.date, n: int = 3) -> list[tuple[dt.date, dt.d
     out = []
     end = as_of
     for _ in range(n):
-        start = end.replace(year=end.year - 1) + dt.timedelta(days=1)
+        leap_day = (end.month, end.day) == (2, 29)
+        start = end.replace(year=end.year - 1, day=28 if leap_day else end.day) + dt.timedelta(days=1)
         out.append((start, end))
         end = start - dt.timedelta(days=1)
     return out

@@ -25,16 +25,23 @@ def benchmark_table(state_averages: DataFrame, check_unique: bool = True) -> Dat
     return out
 
 
+def direction_signs(direction: DataFrame) -> DataFrame:
+    """(measure_id, sign) of the listed measures; an unlisted one counts as higher is better."""
+    lower = F.max(F.col("direction") == "lower_is_better")
+    return (direction.where(F.col("measure_id").isNotNull()).groupBy("measure_id")
+            .agg(F.when(lower, F.lit(-1)).otherwise(F.lit(1)).alias("sign")))
+
+
 def measure_signs_table(measures: DataFrame, direction: DataFrame | None) -> DataFrame:
     """One row per distinct reported measure with ``sign`` -1 if lower is better, else 1.
 
     ``measures`` needs a ``measure_id`` column; measures only the direction table lists
-    are left out. The direction table is a fixed-size lookup, so it is broadcast.
+    are left out.
     """
     ids = measures.select("measure_id").where(F.col("measure_id").isNotNull()).distinct()
     if direction is None:
         return ids.withColumn("sign", F.lit(1))
     lower = (direction.where(F.col("direction") == "lower_is_better")
              .select("measure_id").distinct().withColumn("_lower", F.lit(True)))
-    return (ids.join(F.broadcast(lower), "measure_id", "left")
+    return (ids.join(lower, "measure_id", "left")
             .select("measure_id", F.when(F.col("_lower"), F.lit(-1)).otherwise(F.lit(1)).alias("sign")))

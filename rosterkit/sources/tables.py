@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
 
 from rosterkit.functions.text import CSV_NA_MARKERS, reader_nulls
 
@@ -16,20 +15,15 @@ RAW_TABLES = (
 )
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; columns and filters are pruned at the scan.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``; columns and filters are pruned at the scan."""
+    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
-    A file with fewer splits than the cluster has cores (a single large row group, say)
-    would leave all parsing to a few tasks; with ``spread`` such a scan is followed by a
-    round-robin repartition over the default parallelism. Tables stored in many splits,
-    as large tables are, are read as they are.
-    """
-    df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whichever file system the path names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
 def read_tables(spark: SparkSession, data_dir: str, names=RAW_TABLES,
@@ -38,13 +32,8 @@ def read_tables(spark: SparkSession, data_dir: str, names=RAW_TABLES,
 
     A domain whose input is absent is then skipped by the build instead of failing it.
     """
-    out = {}
-    for name in names:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if optional and not os.path.exists(path) and "://" not in data_dir:
-            continue
-        out[name] = read_table(spark, data_dir, name)
-    return out
+    return {name: read_table(spark, data_dir, name) for name in names
+            if not optional or exists(spark, os.path.join(data_dir, f"{name}.parquet"))}
 
 
 def read_csv_strings(spark: SparkSession, path: str, markers: tuple[str, ...] = CSV_NA_MARKERS,
@@ -58,8 +47,3 @@ def read_csv_strings(spark: SparkSession, path: str, markers: tuple[str, ...] =
           .option("multiLine", multiline).option("inferSchema", False)
           .csv(path))
     return df.select([reader_nulls(F.col(f"`{c}`"), markers).alias(c) for c in df.columns])
-
-
-def empty_like(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table with ``schema``, standing in for an absent optional input."""
-    return spark.createDataFrame([], schema)

@@ -14,7 +14,7 @@ from rosterkit.operators.features import (
 )
 from rosterkit.operators.records import first_per_key, latest_per_key
 from rosterkit.operators.roles import table_roles
-from rosterkit.operators.stats import ols_fit, pair_correlations, target_correlations
+from rosterkit.operators.stats import group_stats, ols_fit, pair_correlations, target_correlations
 
 
 def test_first_per_key_takes_smallest_order(spark):
@@ -93,8 +93,23 @@ def test_one_hot_drops_first_level(spark):
     out = one_hot(df, ["c"])
     assert out.columns == ["id", "c_b", "c_c"]
     assert {r["id"]: (r["c_b"], r["c_c"]) for r in out.collect()} == {1: (1, 0), 2: (0, 0), 3: (0, 0), 4: (0, 1)}
-    with pytest.raises(ValueError):
-        one_hot(df, ["c"], max_levels=2)
+
+
+def test_one_hot_and_scaling_take_any_level(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "B"), (4, "Care `x` Inc.")], "id int, c string")
+    out = one_hot(df, ["c"])
+    assert out.columns == ["id", "c_Care `x` Inc.", "c_a", "c_b"]
+    scaled = standard_scale(out, out.columns[1:])
+    assert abs(sum(r[1] for r in scaled.collect())) < 1e-9
+
+
+def test_constant_columns_do_not_vary(spark):
+    rows = [(i, 12.34, float(i % 7)) for i in range(59)]
+    df = spark.createDataFrame(rows, "id int, same double, x double").repartition(5)
+    assert {r.same for r in standard_scale(df, ["same"]).collect()} == {0.0}
+    assert [r.std for r in group_stats(df.withColumn("g", F.lit(1)), ["g"], "same").collect()] == [0.0]
+    pairs = {(r.col_a, r.col_b): r.corr for r in pair_correlations(df, ["same", "x"]).collect()}
+    assert pairs["same", "same"] is None and pairs["same", "x"] is None and pairs["x", "x"] == 1.0
 
 
 def test_group_folds_keep_groups_together(spark):
