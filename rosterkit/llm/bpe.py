@@ -138,13 +138,19 @@ def share_ranks(spark: SparkSession, rank_file: str) -> Broadcast:
         return spark.sparkContext.broadcast(lines.read())
 
 
+def parts(batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
+    """The same rows in smaller arrays, so that a task holds few texts and ids at once."""
+    for batch in batches:
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
 def token_encoder(ranks: Broadcast, pattern: str = SPLIT_PATTERN):
     """A function from a text column to a column of token ids, without special tokens."""
 
     @arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(ranks.value, pattern)
-        for texts in batches:
+        for texts in parts(batches):
             ids = [encoder.encode(text.as_py() or "") for text in texts]
             offsets = np.cumsum([0, *map(len, ids)])
             yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
@@ -159,7 +165,7 @@ def token_decoder(ranks: Broadcast):
     @arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _vocabulary(ranks.value)
-        for ids in batches:
+        for ids in parts(batches):
             yield vocabulary.decode(ids)
 
     return decode
