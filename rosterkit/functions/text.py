@@ -61,11 +61,11 @@ def reader_nulls(c: ColumnOrName, markers: tuple[str, ...] = READER_NULL_MARKERS
 
 
 def clean_text(c: ColumnOrName, normalize: bool = True,
-               null_tokens: tuple[str, ...] = CLEANED_NULL_TOKENS) -> Column:
+               null_tokens: tuple[str, ...] = CLEANED_NULL_TOKENS, ignore_case: bool = False) -> Column:
     """Canonical free text: NFKD, no zero-width marks, single spaces, trimmed, straight quotes.
 
-    Values that are then empty or a null token (``na``, ``n/a``, ``-`` ...) become null.
-    Case is kept.
+    Values that are then empty or a null token (``na``, ``n/a``, ``-`` ...) become null; with
+    ``ignore_case`` also ``NONE`` or ``Unknown``. Case is kept.
     """
     c = col(c)
     if normalize:
@@ -73,7 +73,7 @@ def clean_text(c: ColumnOrName, normalize: bool = True,
     c = F.regexp_replace(c, ZERO_WIDTH_MARKS, "")
     c = F.trim(F.regexp_replace(c, WHITESPACE_RUN, " "))
     c = F.translate(c, CURLY_QUOTES, STRAIGHT_QUOTES)
-    return F.when(~c.isin(*literals(tuple(null_tokens))), c)
+    return F.when(~(F.lower(c) if ignore_case else c).isin(*literals(tuple(null_tokens))), c)
 
 
 def title_case(c: ColumnOrName) -> Column:

@@ -55,13 +55,14 @@ def keyed(df: DataFrame, table: str, key: str | None = None) -> Column:
 # ---------------------------------------------------------------- roster
 
 def clean_roster(provider_info: DataFrame, order_by: str = "line_no", key: str | None = None,
-                 normalize: bool = True, columns=None) -> DataFrame:
+                 normalize: bool = True, columns=None, ignore_case: bool = False) -> DataFrame:
     """One cleaned row per facility: the first raw row by ``order_by`` wins.
 
     Rows without a key are dropped. Text is cleaned with case kept, the state is validated,
     the six roster numerics are parsed. Duplicates are removed before cleaning so the
     Unicode step only sees surviving rows. ``columns`` limits the output (and the
     expressions built) to those roster columns, in roster order; ``ccn`` is always kept.
+    With ``ignore_case``, null words in text count in any case.
     """
     k = keyed(provider_info, "provider_info", key)
     raw = provider_info.withColumn("ccn", k).where(F.col("ccn").isNotNull())
@@ -82,7 +83,7 @@ def clean_roster(provider_info: DataFrame, order_by: str = "line_no", key: str |
             if c in present:
                 exprs.append(parse_number(c).alias(c))
         elif c in present:
-            exprs.append(clean_text(reader_nulls(c), normalize).alias(c))
+            exprs.append(clean_text(reader_nulls(c), normalize, ignore_case=ignore_case).alias(c))
     return raw.select(*exprs)
 
 

@@ -31,6 +31,8 @@ LOW_CARDINALITY = ("state", "ownership_type", "chain_owner", "in_hospital", "spr
 HIGH_CARDINALITY = ("county", "zip")
 CATEGORICAL = ("ownership_type", *TITLE_CASED, "city", *HIGH_CARDINALITY)
 RARE_LEVEL_MIN_COUNT = 50
+# One column of each rollup in which a facility without a row had no events.
+EVENT_FEATURES = {"had_any_payment_denial", "severity_rate_per_100_beds"}
 
 
 def domain_features(months: int = LOOKBACK_MONTHS) -> tuple[str, ...]:
@@ -74,20 +76,32 @@ def facility_parts(tables: dict[str, DataFrame], roster: DataFrame, as_of: dt.da
 
 
 def facility_profile(tables: dict[str, DataFrame], as_of: dt.date, months: int = LOOKBACK_MONTHS,
-                     roster: DataFrame | None = None) -> DataFrame:
+                     roster: DataFrame | None = None, zero_events: bool = False) -> DataFrame:
     """One unimputed row per roster facility with every domain rollup left-joined on ``ccn``.
 
     All parts are aggregated to one row per facility first, so each join is 1:1; the parts
     come out of aggregates hash-partitioned on ``ccn``, so the joins need no further shuffle
-    of the roster side beyond its own.
+    of the roster side beyond its own. With ``zero_events``, a facility without penalties or
+    citations in the look-back gets zeros for them instead of nulls.
     """
     roster = roster if roster is not None else clean_roster(tables["provider_info"])
     out = roster
     for part in facility_parts(tables, roster, as_of, months):
-        out = out.join(part, "ccn", "left")
+        if zero_events and not EVENT_FEATURES.isdisjoint(part.columns):
+            out = join_or_zero(out, part)
+        else:
+            out = out.join(part, "ccn", "left")
     return out
 
 
+def join_or_zero(df: DataFrame, part: DataFrame) -> DataFrame:
+    """Left-join ``part`` on ``ccn``; rows without a match get zeros, matched nulls stay."""
+    joined = df.join(part.withColumn("_matched", F.lit(True)), "ccn", "left")
+    return joined.withColumns({
+        f.name: F.when(F.col("_matched").isNull(), F.lit(0).cast(f.dataType)).otherwise(F.col(f.name))
+        for f in part.schema.fields if f.name != "ccn"}).drop("_matched")
+
+
 def canonical_categoricals(df: DataFrame) -> DataFrame:
     """Title-case low-cardinality text and recode ownership spellings to canonical labels."""
     changes = {}
@@ -119,18 +133,27 @@ def impute_numerics(df: DataFrame, cols, by: str = "state") -> DataFrame:
     return impute_global_median(flagged, cols)
 
 
+def unfilled_features(tables: dict[str, DataFrame], as_of: dt.date, months: int = LOOKBACK_MONTHS,
+                      roster: DataFrame | None = None, zero_events: bool = False,
+                      ignore_case: bool = False) -> DataFrame:
+    """The feature table's columns before any filling or encoding."""
+    wanted = ["ccn", "state", *ROSTER_NUMERICS, "ownership_type", *TITLE_CASED, "city", *HIGH_CARDINALITY]
+    roster = roster if roster is not None else clean_roster(
+        tables["provider_info"], columns=wanted, ignore_case=ignore_case)
+    base_cols = [c for c in wanted if c in roster.columns]
+    return facility_profile(tables, as_of, months, roster.select(*base_cols), zero_events)
+
+
 def feature_table(tables: dict[str, DataFrame], as_of: dt.date, months: int = LOOKBACK_MONTHS,
                   min_count: int = RARE_LEVEL_MIN_COUNT, roster: DataFrame | None = None,
-                  materialize: bool = True) -> DataFrame:
+                  materialize: bool = True, zero_events: bool = False, ignore_case: bool = False) -> DataFrame:
     """The whole build: one cleaned, imputed, encoded feature row per roster facility.
 
     The joined profile is materialized once (in the cluster's checkpoint folder) because
-    the imputation and encoding steps each aggregate it and join back.
+    the imputation and encoding steps each aggregate it and join back. ``zero_events`` reads
+    no penalties or citations as zero, and ``ignore_case`` null words in any case as missing.
     """
-    wanted = ["ccn", "state", *ROSTER_NUMERICS, "ownership_type", *TITLE_CASED, "city", *HIGH_CARDINALITY]
-    roster = roster if roster is not None else clean_roster(tables["provider_info"], columns=wanted)
-    base_cols = [c for c in wanted if c in roster.columns]
-    profile = facility_profile(tables, as_of, months, roster.select(*base_cols))
+    profile = unfilled_features(tables, as_of, months, roster, zero_events, ignore_case)
     if materialize:
         profile = cut_lineage(profile)
     # Numerics are imputed while a missing state is still null, so stateless rows fall

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterkit.operators import features as ops
 from rosterkit.operators.stats import pair_correlations, target_correlations
-from rosterkit.plans import audits, reports
+from rosterkit.plans import audits, drift, reports
 from rosterkit.plans import facility as fac
 from rosterkit.plans import features as feat
 from rosterkit.sources.lookups import benchmark_table, direction_signs, measure_signs_table
+from rosterkit.sources.sinks import cut_lineage
 from rosterkit.sources.tables import read_table, read_tables
 
 AS_OF = fac.EXTRACT_AS_OF
@@ -139,6 +140,25 @@ def facility_feature_table(spark: SparkSession, data_dir: str, as_of: dt.date =
     return feat.feature_table(read_tables(spark, data_dir), as_of, months, min_count)
 
 
+def feature_table_known_zeros(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
+                              months: int = MONTHS) -> DataFrame:
+    """The feature table with no events read as zero and null words in any case as missing."""
+    return feat.feature_table(read_tables(spark, data_dir), as_of, months, zero_events=True, ignore_case=True)
+
+
+def feature_drift(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
+                  previous_as_of: dt.date = dt.date(2025, 8, 31), months: int = MONTHS) -> DataFrame:
+    """Per feature: change of its median and missing rate since last month's extracts.
+
+    Last month's tables have names that begin with ``prev_``; tables without such a copy serve both.
+    """
+    now = read_tables(spark, data_dir)
+    previous = read_tables(spark, data_dir, [f"prev_{name}" for name in now])
+    before = now | {name.removeprefix("prev_"): df for name, df in previous.items()}
+    return drift.feature_drift(feat.unfilled_features(before, previous_as_of, months),
+                               feat.unfilled_features(now, as_of, months), months)
+
+
 def feature_numeric_imputation(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
                                months: int = MONTHS) -> DataFrame:
     """Numeric half of the feature table: flags, then state and overall median filling."""
@@ -146,7 +166,8 @@ def feature_numeric_imputation(spark: SparkSession, data_dir: str, as_of: dt.dat
     roster = fac.roster_core(tables["provider_info"])
     profile = feat.facility_profile(tables, as_of, months, roster)
     cols = list(feat.imputed_features(months))
-    out = feat.impute_numerics(profile.select("ccn", "state", *cols), cols)
+    # Each filling step aggregates the profile, so it is computed once.
+    out = feat.impute_numerics(cut_lineage(profile.select("ccn", "state", *cols)), cols)
     return out.select("ccn", "state", *cols, *[f"{c}_was_missing" for c in cols])
 
 
