@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rosterkit.llm import (bpe, lm_scoring, neighbour_quality, phrase_index, quality_rules,
                            repeated_spans, simhash, url_templates, warc)
-from rosterkit.sources import shared_folder
+from rosterkit.sources import cut_lineage, shared_folder
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -28,11 +28,15 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoded_documents(docs: DataFrame, *more: str) -> DataFrame:
-    """Token count and digests of the ids and of the decoded bytes; ``more``: also "ids"."""
+    """Token count and digests of the ids and of the decoded bytes; ``more``: also "ids".
+
+    The ids are stored before they are decoded, so that no executor runs an encoder and a
+    decoder for each task at the same time.
+    """
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     ranks = bpe.share_ranks(docs.sparkSession, rank_file)
     encode, decode = bpe.token_encoder(ranks), bpe.token_decoder(ranks)
-    ids = docs.select("doc_id", encode("text").alias("ids"))
+    ids = cut_lineage(docs.select("doc_id", encode("text").alias("ids")))
     return ids.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
