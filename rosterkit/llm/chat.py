@@ -2,7 +2,8 @@
 
 Paths are found by self-joins that double their reach: a message knows its parent, then the
 message two above it, then four, so the number of joins grows with the logarithm of a tree's
-depth. Each leaf thereby learns the mean score of its path. The best leaves are kept, and
+depth, and messages that have reached the root of their tree take no part in later joins. Each
+leaf thereby learns the mean score of its path. The best leaves are kept, and
 the same tables, applied from the longest reach to the shortest, list all messages above them.
 
 A turn is written as ``<turn role>``, a line break, the text and ``</turn>`` with a line break.
@@ -10,7 +11,8 @@ Where a text itself holds ``<turn`` or ``</turn``, with any backslashes after th
 backslash goes there; nothing else changes, and taking one away gives the text back.
 
 Null texts and roles count as empty. A message whose parent is missing begins a tree of its
-own path; messages that only reply to each other in a ring have no path and are left out.
+own path; messages that only reply to each other in a ring have no path and are left out, as are
+messages without a tree or node.
 """
 
 from __future__ import annotations
@@ -42,16 +44,16 @@ def best_paths(messages: DataFrame, most: int = 1) -> DataFrame:
         "tree", "node", F.when(F.col("known"), F.col("parent")).alias("above"), "total",
         F.lit(1).alias("depth"))
     tables = [cut_lineage(reach)]
+    whole = tables[0].where("above IS NULL")  # messages whose path is known up to its root
     n = tables[0].count()
     while 1 << len(tables) - 1 <= n and tables[-1].where("above IS NOT NULL").limit(1).count():
-        low, high = tables[-1].alias("low"), tables[-1].alias("high")
-        joined = low.join(high, (F.col("low.tree") == F.col("high.tree"))
-                          & (F.col("low.above") == F.col("high.node")), "left")
+        rest = tables[-1].where("above IS NOT NULL")
+        low, high = rest.alias("low"), whole.unionByName(rest).alias("high")
+        joined = low.join(high, (F.col("low.tree") == F.col("high.tree")) & (F.col("low.above") == F.col("high.node")))
         tables.append(cut_lineage(joined.select(
-            "low.tree", "low.node", "high.above",
-            (F.col("low.total") + F.coalesce("high.total", F.lit(0.0))).alias("total"),
-            (F.col("low.depth") + F.coalesce("high.depth", F.lit(0))).alias("depth"))))
-    whole = tables[-1].where("above IS NULL")
+            "low.tree", "low.node", "high.above", (F.col("low.total") + F.col("high.total")).alias("total"),
+            (F.col("low.depth") + F.col("high.depth")).alias("depth"))))
+        whole = whole.unionByName(tables[-1].where("above IS NULL"))
     parents = tables[0].select("tree", F.col("above").alias("node")).where("node IS NOT NULL")
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("mean"), "node"))
     chosen = (whole.join(parents, ["tree", "node"], "left_anti")
