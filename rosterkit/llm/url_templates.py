@@ -19,6 +19,7 @@ VARIETY = 0.2  # different segments for each url
 PRIOR_URLS = 2.0  # examples, half of them blocked, that smooth each share
 REJECT = 0.9
 SIMILAR_Z = 1.96
+PARTS = 16  # tasks that the urls of one host are dealt out to
 
 
 def host_of(url: Column) -> Column:
@@ -43,12 +44,19 @@ def matching_rule(rules: list[tuple[str, str, str]]) -> tuple[Column, Column]:
     return name, verdict
 
 
+def join_dealt_out(urls: DataFrame, table: DataFrame, keys: list[str], by: str) -> DataFrame:
+    """Left-join a table with few rows for each host, so that a very common host isn't one task's work."""
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    dealt = urls.withColumn("part", F.pmod(F.xxhash64(by), F.lit(PARTS)).cast("int"))
+    return dealt.join(table.withColumn("part", parts), [*keys, "part"], "left").drop("part")
+
+
 def rejected_templates(urls: DataFrame) -> DataFrame:
     """(host, template) of the branches to reject; ``urls`` has host, segments and blocked (0, 1, null)."""
     paths = urls.groupBy("host", "segments").agg(
         F.count("*").alias("urls"), F.count("blocked").alias("n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
     variable = variable_positions(paths)
-    templates = (paths.join(variable, "host", "left").withColumn("template", template())
+    templates = (join_dealt_out(paths, variable, ["host"], "segments").withColumn("template", template())
                  .groupBy("host", "template").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")))
     prefixes = F.transform(F.sequence(F.lit(1), F.size("template")), lambda i: F.slice("template", 1, i))
     branches = (templates.where(F.size("template") > 0)
@@ -90,8 +98,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame
     examples = urls.select("host", "segments", blocked.alias("blocked"))
     rejected = rejected_templates(examples).withColumn("rejected", F.lit(True))
     variable = variable_positions(examples.groupBy("host", "segments").agg(F.count("*").alias("urls")))
-    open_urls = urls.where("rule IS NULL").join(variable, "host", "left").withColumn("template", template())
-    judged = open_urls.join(rejected, ["host", "template"], "left").withColumn(
+    open_urls = join_dealt_out(urls.where("rule IS NULL"), variable, ["host"], "page_id").withColumn("template", template())
+    judged = join_dealt_out(open_urls, rejected, ["host", "template"], "page_id").withColumn(
         "ruled", F.when(F.col("rejected"), "block").otherwise("allow"))
     columns = ["page_id", "host", "path", "rule", F.col("ruled").alias("verdict")]
     return urls.where("rule IS NOT NULL").select(columns).unionByName(judged.select(columns))
