@@ -162,16 +162,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def standard_scale(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def standard_scale(df: DataFrame, cols: Sequence[str], like: DataFrame | None = None) -> DataFrame:
     """Center and divide by the population deviation; a constant column becomes 0, nulls stay.
 
-    Means and deviations come from one aggregate; its single row (two numbers per column)
+    With ``like``, the means and deviations are those of that table's columns. Means and deviations come from one aggregate; its single row (two numbers per column)
     is fetched and applied as constants, as a fitted scaler does.
     """
     cols = list(cols)
     if not cols:
         return df
-    fitted = df.agg(*[F.struct(F.avg(quoted(c)), F.when(F.min(quoted(c)) == F.max(quoted(c)), 0.0)
+    fitted = (df if like is None else like).agg(*[F.struct(F.avg(quoted(c)), F.when(F.min(quoted(c)) == F.max(quoted(c)), 0.0)
                                .otherwise(F.stddev_pop(quoted(c)))) for c in cols]).first()
     fitted = dict(zip(cols, fitted))
 

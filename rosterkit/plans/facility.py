@@ -129,13 +129,15 @@ def penalty_rollup(penalties: DataFrame, as_of: dt.date, months: int = LOOKBACK_
 # ---------------------------------------------------------------- citations
 
 def citation_events(citations: DataFrame, roles: dict | None = None) -> DataFrame:
-    """Typed citation rows: ccn (null kept), survey date, severity letter and weight."""
+    """Typed citation rows: ccn (null kept), survey date, severity letter and weight, arrival time."""
     r = table_roles("health_citations", citations.columns, roles)
     sev = r["severity"]
     cols = [keyed(citations, "health_citations", r["key"]).alias("ccn"),
             (parse_date(r["date"]) if r["date"] else F.lit(None).cast("date")).alias("survey_date"),
             (severity_letter(sev) if sev else F.lit(None).cast("string")).alias("letter"),
             (severity_weight(sev) if sev else F.lit(0)).alias("weight")]
+    if "received_at" in citations.columns:
+        cols.append(F.col("received_at"))
     return citations.select(*cols)
 
 

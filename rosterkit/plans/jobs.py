@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterkit.operators import features as ops
 from rosterkit.operators.stats import pair_correlations, target_correlations
-from rosterkit.plans import audits, drift, reports
+from rosterkit.plans import audits, drift, history, reports, risk
 from rosterkit.plans import facility as fac
 from rosterkit.plans import features as feat
 from rosterkit.sources.lookups import benchmark_table, direction_signs, measure_signs_table
@@ -129,11 +129,56 @@ def measure_peer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facility_profile(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, months: int = MONTHS) -> DataFrame:
     """Unimputed one-row profile per roster facility with every domain rollup."""
-    tables = read_tables(spark, data_dir)
+    return _profile(read_tables(spark, data_dir), as_of, months)
+
+
+def _profile(tables: dict[str, DataFrame], as_of: dt.date, months: int) -> DataFrame:
     roster = fac.roster_core(tables["provider_info"]).select("ccn", "state", "number_of_certified_beds")
     return feat.facility_profile(tables, as_of, months, roster)
 
 
+def _previous_tables(spark: SparkSession, data_dir: str, now: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Last month's extracts, named ``prev_...``; tables without such a copy serve both months."""
+    previous = read_tables(spark, data_dir, [f"prev_{name}" for name in now])
+    return now | {name.removeprefix("prev_"): df for name, df in previous.items()}
+
+
+def monthly_profile_update(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
+                           previous_as_of: dt.date = dt.date(2025, 8, 31), months: int = MONTHS) -> DataFrame:
+    """Bring last month's stored profiles up to this month; list the facilities that changed."""
+    tables = read_tables(spark, data_dir)
+    stored = cut_lineage(_profile(_previous_tables(spark, data_dir, tables), previous_as_of, months))
+    new = cut_lineage(_profile(tables, as_of, months))
+    changes = cut_lineage(history.profile_changes(stored, new))
+    updated = cut_lineage(history.apply_changes(stored, new, changes))
+    if not history.profile_changes(updated, new).isEmpty():
+        raise RuntimeError("the updated profiles differ from a fresh build")
+    return changes
+
+
+def roster_history(spark: SparkSession, data_dir: str, month: dt.date = dt.date(2025, 9, 1),
+                   previous_month: dt.date = dt.date(2025, 8, 1)) -> DataFrame:
+    """Versions of each facility's name, owner and size over last month's and this month's roster."""
+    before, now = (fac.clean_roster(_t(spark, data_dir, name), columns=history.VERSION)
+                   for name in ("prev_provider_info", "provider_info"))
+    stored = cut_lineage(history.first_versions(before, previous_month))
+    return cut_lineage(history.merge_month(stored, cut_lineage(now), month))
+
+
+RISK_TABLES = ("provider_info", "penalties", "health_citations", "qm_claims", "qm_mds", "measure_direction")
+
+
+def penalty_risk_panel(spark: SparkSession, data_dir: str, months: int = MONTHS) -> DataFrame:
+    """What was known of each facility at four past dates, and whether a penalty followed."""
+    return risk.risk_panel(read_tables(spark, data_dir, RISK_TABLES, optional=False), months=months)
+
+
+def penalty_risk_scores(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, months: int = MONTHS) -> DataFrame:
+    """Each roster facility's risk of a penalty in the coming year, learned from past years."""
+    tables = read_tables(spark, data_dir, RISK_TABLES, optional=False)
+    return risk.risk_scores(risk.risk_panel(tables, months=months), risk.risk_panel(tables, [as_of], months), months)
+
+
 def facility_feature_table(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, months: int = MONTHS,
                            min_count: int = feat.RARE_LEVEL_MIN_COUNT) -> DataFrame:
     """The full feature table: one cleaned, imputed, encoded row per roster facility."""
@@ -148,13 +193,9 @@ def feature_table_known_zeros(spark: SparkSession, data_dir: str, as_of: dt.date
 
 def feature_drift(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
                   previous_as_of: dt.date = dt.date(2025, 8, 31), months: int = MONTHS) -> DataFrame:
-    """Per feature: change of its median and missing rate since last month's extracts.
-
-    Last month's tables have names that begin with ``prev_``; tables without such a copy serve both.
-    """
+    """Per feature: change of its median and missing rate since last month's extracts."""
     now = read_tables(spark, data_dir)
-    previous = read_tables(spark, data_dir, [f"prev_{name}" for name in now])
-    before = now | {name.removeprefix("prev_"): df for name, df in previous.items()}
+    before = _previous_tables(spark, data_dir, now)
     return drift.feature_drift(feat.unfilled_features(before, previous_as_of, months),
                                feat.unfilled_features(now, as_of, months), months)
 
