@@ -64,11 +64,11 @@ def clean_roster(provider_info: DataFrame, order_by: str = "line_no", key: str |
     expressions built) to those roster columns, in roster order; ``ccn`` is always kept.
     With ``ignore_case``, null words in text count in any case.
     """
-    k = keyed(provider_info, "provider_info", key)
-    raw = provider_info.withColumn("ccn", k).where(F.col("ccn").isNotNull())
-    raw = first_per_key(raw, ["ccn"], [order_by])
     present = set(provider_info.columns)
     wanted = set(ROSTER_COLUMNS if columns is None else ["ccn", *columns])
+    used = [c for c in provider_info.columns if c != "ccn" and (c == order_by or c in wanted & set(ROSTER_COLUMNS))]
+    raw = provider_info.select(keyed(provider_info, "provider_info", key).alias("ccn"), *used)
+    raw = first_per_key(raw.where(F.col("ccn").isNotNull()), ["ccn"], [order_by])
     exprs = []
     for c in ROSTER_COLUMNS:
         if c not in wanted:

@@ -146,16 +146,14 @@ def unfilled_features(tables: dict[str, DataFrame], as_of: dt.date, months: int
 
 def feature_table(tables: dict[str, DataFrame], as_of: dt.date, months: int = LOOKBACK_MONTHS,
                   min_count: int = RARE_LEVEL_MIN_COUNT, roster: DataFrame | None = None,
-                  materialize: bool = True, zero_events: bool = False, ignore_case: bool = False) -> DataFrame:
+                  zero_events: bool = False, ignore_case: bool = False) -> DataFrame:
     """The whole build: one cleaned, imputed, encoded feature row per roster facility.
 
     The joined profile is materialized once (in the cluster's checkpoint folder) because
     the imputation and encoding steps each aggregate it and join back. ``zero_events`` reads
     no penalties or citations as zero, and ``ignore_case`` null words in any case as missing.
     """
-    profile = unfilled_features(tables, as_of, months, roster, zero_events, ignore_case)
-    if materialize:
-        profile = cut_lineage(profile)
+    profile = cut_lineage(unfilled_features(tables, as_of, months, roster, zero_events, ignore_case))
     # Numerics are imputed while a missing state is still null, so stateless rows fall
     # through to the overall median instead of forming an "Unknown" state group.
     out = impute_numerics(profile, imputed_features(months))
@@ -164,10 +162,15 @@ def feature_table(tables: dict[str, DataFrame], as_of: dt.date, months: int = LO
     return out.select(*wanted)
 
 
-def feature_manifest(features: DataFrame) -> DataFrame:
-    """One row per feature-table column, in order: ``position``, ``feature``."""
-    rows = [(i + 1, c) for i, c in enumerate(features.columns)]
-    return features.sparkSession.createDataFrame(rows, "position int, feature string")
+def feature_manifest(unfilled: DataFrame, months: int = LOOKBACK_MONTHS) -> DataFrame:
+    """One row per feature-table column, in order: ``position``, ``feature``.
+
+    Takes the features before filling (or the finished table): names need no data.
+    """
+    names = [c for c in feature_columns(months)
+             if c.removesuffix("_was_missing").removesuffix("_freq") in unfilled.columns]
+    rows = [(i + 1, c) for i, c in enumerate(names)]
+    return unfilled.sparkSession.createDataFrame(rows, "position int, feature string")
 
 
 def model_matrix(features: DataFrame, iqr_columns=("number_of_certified_beds", "average_number_of_residents_per_day"),

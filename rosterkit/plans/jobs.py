@@ -222,10 +222,7 @@ def feature_categoricals(spark: SparkSession, data_dir: str, min_count: int = fe
 
 def feature_manifest(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, months: int = MONTHS) -> DataFrame:
     """The feature table's columns in order."""
-    tables = read_tables(spark, data_dir)
-    # Only the schema is needed: plan the table without materializing anything.
-    gold = feat.feature_table(tables, as_of, months, materialize=False)
-    return feat.feature_manifest(gold)
+    return feat.feature_manifest(feat.unfilled_features(read_tables(spark, data_dir), as_of, months), months)
 
 
 def model_matrix(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, months: int = MONTHS) -> DataFrame:
@@ -239,8 +236,8 @@ def model_matrix(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, mon
 NUMERICS = list(fac.ROSTER_NUMERICS)
 
 
-def _roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fac.clean_roster(_t(spark, data_dir, "provider_info"))
+def _roster(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return fac.clean_roster(_t(spark, data_dir, "provider_info"), columns=columns)
 
 
 def _core(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +246,7 @@ def _core(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster facilities per cleaned county value."""
-    return reports.county_frequencies(_roster(spark, data_dir).select("ccn", "county"))
+    return reports.county_frequencies(_roster(spark, data_dir, "county"))
 
 
 def state_bed_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,13 +256,13 @@ def state_bed_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rare_level_buckets(spark: SparkSession, data_dir: str, min_count: int = feat.RARE_LEVEL_MIN_COUNT) -> DataFrame:
     """County and zip with levels under ``min_count`` facilities replaced by Other."""
-    r = _roster(spark, data_dir).select("ccn", "county", "zip")
+    r = _roster(spark, data_dir, "county", "zip").select("ccn", "county", "zip")
     return ops.bucket_rare(r, ["county", "zip"], min_count)
 
 
 def frequency_encoding(spark: SparkSession, data_dir: str, min_count: int = feat.RARE_LEVEL_MIN_COUNT) -> DataFrame:
     """Bucketed, Unknown-filled county and zip encoded by how many facilities share them."""
-    r = _roster(spark, data_dir).select("ccn", "county", "zip")
+    r = _roster(spark, data_dir, "county", "zip").select("ccn", "county", "zip")
     return ops.bucket_and_encode(r, ["county", "zip"], min_count).select("ccn", "county_freq", "zip_freq")
 
 
@@ -280,7 +277,7 @@ MODE_COLUMNS = ["ownership_type", "chain_owner", "in_hospital", "sprinkler_statu
 
 def roster_mode_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster categoricals with nulls filled by each column's most frequent value."""
-    return ops.impute_mode(_roster(spark, data_dir).select("ccn", *MODE_COLUMNS), MODE_COLUMNS)
+    return ops.impute_mode(_roster(spark, data_dir, *MODE_COLUMNS).select("ccn", *MODE_COLUMNS), MODE_COLUMNS)
 
 
 def low_card_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,7 +306,7 @@ def roster_iqr_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ownership_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical ownership categories and their facility counts."""
-    return reports.ownership_levels(_roster(spark, data_dir).select("ccn", "ownership_type"))
+    return reports.ownership_levels(_roster(spark, data_dir, "ownership_type"))
 
 
 def roster_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -544,5 +541,5 @@ def roster_quality_checks(spark: SparkSession, data_dir: str, as_of: dt.date = A
 def run_report(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, months: int = MONTHS) -> DataFrame:
     """One-row build summary: roster rows, keyless rows, facilities and feature rows."""
     tables = read_tables(spark, data_dir)
-    gold = feat.feature_table(tables, as_of, months)
-    return audits.run_report(tables["provider_info"], gold)
+    # Filling and encoding keep every row, so the rows are counted before them.
+    return audits.run_report(tables["provider_info"], feat.unfilled_features(tables, as_of, months))

@@ -326,13 +326,15 @@ def cross_source_measure_conflicts(long: DataFrame) -> DataFrame:
 
 def measure_coverage(long: DataFrame) -> DataFrame:
     """Per (source, measure): rows, facilities, latest period, facilities with a value, mean."""
-    rows = long.where(F.col("ccn").isNotNull())
-    return rows.groupBy("source", "measure_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("ccn").alias("facilities"),
-        F.max("period_end").alias("latest_period"),
-        F.count_distinct(F.when(F.col("value").isNotNull(), F.col("ccn"))).alias("facilities_with_value"),
-        F.avg("value").alias("mean_value"))
+    per_facility = long.where(F.col("ccn").isNotNull()).groupBy("source", "measure_id", "ccn").agg(
+        F.count(F.lit(1)).alias("n"), F.max("period_end").alias("latest"),
+        F.count("value").alias("n_values"), F.sum("value").alias("total"))
+    return per_facility.groupBy("source", "measure_id").agg(
+        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("facilities"),
+        F.max("latest").alias("latest_period"),
+        F.count_if(F.col("n_values") > 0).alias("facilities_with_value"),
+        F.try_divide(F.sum("total"), F.sum("n_values")).alias("mean_value"))
 
 
 def approx_measure_deciles(long: DataFrame, accuracy: int = 10000) -> DataFrame:

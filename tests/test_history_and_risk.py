@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from rosterkit.plans import history, risk
+from rosterkit.plans import history, jobs, risk
 
 AUGUST, SEPTEMBER = dt.date(2025, 8, 1), dt.date(2025, 9, 1)
 ROSTER = "ccn string, provider_name string, parent_organization_name string, ownership_type string, number_of_certified_beds double"
@@ -83,3 +83,10 @@ def test_risk_is_the_regularized_optimum(spark):
     assert abs(sum(e * v for e, v in zip(errors, x)) / 40 + 2 * risk.WEIGHT_PENALTY * weight) < 1e-6
     same = panel.withColumn("penalized_next_year", panel.had_any_payment_denial)
     assert {r for _, r in found(risk.risk_scores(same, panel))} == {0.0}
+
+
+def test_manifest_and_report_fit_the_feature_table(spark, odd_dir):
+    features = jobs.facility_feature_table(spark, odd_dir)
+    names = jobs.feature_manifest(spark, odd_dir).orderBy("position").collect()
+    assert [row.feature for row in names] == features.columns
+    assert jobs.run_report(spark, odd_dir).first()["feature_rows"] == features.count()

@@ -40,6 +40,8 @@ KEYS = {
     "numeric_parse_audit": ["table_name", "column_name"], "repeated_row_counts": ["table_name"],
     "late_arrival_report": ["table_name", "arrival_year"], "unrostered_activity": ["table_name"],
     "roster_duplicate_conflicts": ["ccn"], "roster_quality_checks": ["rule"], "model_matrix": ["ccn"],
+    "roster_history": ["ccn", "valid_from"], "monthly_profile_update": ["ccn"],
+    "penalty_risk_panel": ["ccn", "as_of"], "penalty_risk_scores": ["ccn"],
     "column_roles": ["table_name", "role", "column_name"], "feature_manifest": ["position"], "run_report": [],
     "measure_trend": ["ccn", "measure_id"], "chain_quality_summary": ["chain"],
 }
