@@ -1,100 +1,164 @@
 """Language-model scoring by the difference of two cross-entropies.
 
-Two bigram models, one of trusted texts and one of the whole corpus, share one vocabulary,
-one way of smoothing and one way of hashing word pairs, so their losses on a token can be
-compared. A document's score is the mean, over its tokens, of the corpus model's loss less
-the trusted model's: the higher, the more it reads like the trusted texts.
-
-The vocabulary is the most frequent words of all documents, up to a set number; all other
-words share one token. Counts are taken over every whole text. Null texts count as empty, and
-a document without words has losses and a score of zero.
+Two bigram models, one of trusted texts and one of the whole corpus, share one vocabulary and
+one way of smoothing, so their losses on a token can be compared. A document's score is the
+mean, over its tokens, of the corpus model's loss less the trusted model's: the higher, the
+more it reads like the trusted texts.
+
+Every word and every pair of words of every text is counted, and no task holds all counts.
+Documents are dealt into parts. Each part sends its different words and pairs, as 64-bit
+hashes, to the buckets that add them up, and each bucket answers with the sums. So a common
+word is sent once for each part, however many documents hold it.
+
+Null texts count as empty, and a document without words has losses and a score of zero.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import repeat
+from hashlib import blake2b
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.functions import arrow_udf
+import pyarrow.compute
+from pyspark.sql import Column, DataFrame, functions as F
 
-from rosterkit.llm.columns import as_bytes
+from rosterkit.llm.columns import as_bytes, slices
+from rosterkit.sources import cut_lineage
 
-VOCABULARY = 50_000
-PAIRS = 1 << 20
 SMOOTHING = 8.0  # tokens of the unigram model that are added to each word's followers
+ODD = np.uint64(1)  # the last bit of a hash: 0 for words, 1 for pairs
+MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+class Terms(NamedTuple):
+    """The different words and pairs of some texts; word 0 stands for the beginning of a text."""
+
+    hashes: np.ndarray  # of the words, then of the pairs
+    before: np.ndarray  # first word of each pair
+    after: np.ndarray  # second word of each pair
+    pair: np.ndarray  # of each token, with the word before it
+    text: np.ndarray  # of each token
+
+
+def pair_hashes(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    out = (before ^ before >> np.uint64(31)) * MIX + after
+    out = (out ^ out >> np.uint64(29)) * MIX
+    return out ^ out >> np.uint64(32) | ODD
+
+
+def terms_of(texts: list[bytes]) -> Terms:
+    words: defaultdict[bytes, int] = defaultdict(count().__next__)
+    numbers = [np.fromiter(map(words.__getitem__, [b"", *text.split()]), np.int64) for text in texts]
+    sizes = [len(own) - 1 for own in numbers]
+    hashes = np.frombuffer(b"".join(blake2b(word, digest_size=8).digest() for word in words), "<u8") & ~ODD
+    before = np.concatenate([np.empty(0, np.int64), *(own[:-1] for own in numbers)])
+    after = np.concatenate([np.empty(0, np.int64), *(own[1:] for own in numbers)])
+    pairs, pair = np.unique(before * len(words) + after, return_inverse=True)
+    before, after = np.divmod(pairs, max(1, len(words)))
+    return Terms(np.concatenate([hashes, pair_hashes(hashes[before], hashes[after])]), before, after, pair,
+                 np.repeat(np.arange(len(texts)), sizes))
+
+
+def counts_of(terms: Terms, tokens: np.ndarray) -> np.ndarray:
+    """How often each word and pair occurs among the chosen tokens; for word 0, the texts it begins."""
+    pairs = np.bincount(terms.pair[tokens], minlength=len(terms.before))
+    words = np.bincount(terms.after, pairs, len(terms.hashes) - len(pairs))
+    words[:1] = pairs[terms.before == 0].sum()
+    return np.concatenate([words, pairs]).astype("<u4")
 
 
-def vocabulary(docs: DataFrame, most: int = VOCABULARY) -> dict[bytes, int]:
-    """The ``most`` frequent words with numbers from 1; 0 is for all others."""
+def packed(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on, as small numbers compress well this way."""
+    return numbers.view("u1").reshape(len(numbers), -1).T.tobytes()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words: Counter[bytes] = Counter()
-            for text in as_bytes(batch.column(0)):
-                words.update(text.split())
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(words.values(), pa.int64())],
-                                             ["word", "n"])
 
-    words = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = words.orderBy(F.desc("n"), "word").limit(most).collect()
-    return {bytes(row.word): i for i, row in enumerate(frequent, 1)}
+def unpacked(data: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(data, "u1").reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
-def tokens(text: bytes, words: dict[bytes, int]) -> np.ndarray:
-    """Numbers of the words, after a 0 that stands for the beginning."""
-    return np.fromiter(map(words.get, [b"", *text.split()], repeat(0)), np.int64)
+def model_sizes(docs: DataFrame, trusted: DataFrame) -> tuple[int, int, int]:
+    """Number of different words, of all tokens, and of those in trusted texts."""
 
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
+            met, sizes, new = set(), [], []
+            for text in as_bytes(batch["text"]):
+                words = text.split()
+                sizes.append(len(words))
+                new.append(list(set(words) - met))
+                met.update(new[-1])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(new, pa.list_(pa.binary()))],
+                                             ["doc_id", "n", "new_words"])
 
-def pair_buckets(numbers: np.ndarray) -> np.ndarray:
-    return (numbers[:-1] * 1_000_003 + numbers[1:]) * 2_654_435_761 % (1 << 40) % PAIRS
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = cut_lineage(docs.select("doc_id", "text").mapInArrow(tally, f"doc_id {kind}, n long, new_words array<binary>"))
+    n_tokens = [part.agg(F.sum("n")).first()[0] or 0 for part in (texts, texts.join(trusted, "doc_id", "left_semi"))]
+    return texts.select(F.explode("new_words")).distinct().count(), *n_tokens
 
 
-def losses(docs: DataFrame, trusted_ids: list[int], most: int = VOCABULARY) -> DataFrame:
+def losses(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, corpus_loss, trusted_loss, score) for each row of ``docs`` (doc_id, text).
 
-    ``trusted_ids`` is a bounded list of documents of the wanted kind. Losses are in nats per token.
+    ``trusted`` (doc_id) names the documents of the wanted kind. Losses are in nats per token.
     """
-    context = docs.sparkSession.sparkContext
-    words = context.broadcast(vocabulary(docs, most))
-    size, trusted = len(words.value) + 1, frozenset(trusted_ids)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, size + PAIRS), np.int64)  # of the corpus and of the trusted texts
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1))):
-                numbers = tokens(text, words.value)
-                places = np.concatenate([numbers[1:], size + pair_buckets(numbers)])
-                for row in sums[:1 + (doc_id in trusted)]:
-                    np.add.at(row, places, 1)
-        met = np.flatnonzero(sums[0])
-        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(sums[0, met]), pa.array(sums[1, met])],
-                                         ["place", "corpus", "trusted"])
-
-    counts = (docs.select("doc_id", "text").mapInArrow(count, "place long, corpus long, trusted long")
-              .groupBy("place").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted")).toArrow())
-    sums = np.zeros((2, size + PAIRS))
-    for row, name in zip(sums, ("corpus", "trusted")):
-        row[np.asarray(counts["place"])] = np.asarray(counts[name])
-    single = (sums[:, :size] + 1) / (sums[:, :size].sum(1, keepdims=True) + size)
-    models = context.broadcast((sums[:, :size].astype("f4"), single.astype("f4"), sums[:, size:].astype("f4")))
-
-    @arrow_udf("struct<n_tokens:long,corpus_loss:double,trusted_loss:double>")
-    def measure(texts: pa.Array) -> pa.Array:
-        word_counts, single, pairs = models.value
-        rows = []
-        for text in as_bytes(texts):
-            numbers = tokens(text, words.value)
-            before, after = numbers[:-1], numbers[1:]
-            likely = ((pairs[:, pair_buckets(numbers)] + SMOOTHING * single[:, after])
-                      / (np.maximum(word_counts[:, before], pairs[:, pair_buckets(numbers)]) + SMOOTHING))
-            rows.append((len(after), *(-np.log(likely).mean(1) if len(after) else (0.0, 0.0))))
-        columns = list(zip(*rows)) or [(), (), ()]
-        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.float64(), pa.float64()))],
-                                          ["n_tokens", "corpus_loss", "trusted_loss"])
-
-    measured = docs.select("doc_id", measure("text").alias("m")).select("doc_id", "m.*")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts, buckets = partitions + 1, np.uint64(2 * partitions + 1)
+    kind = docs.schema["doc_id"].dataType
+    n_words, *n_tokens = model_sizes(docs, trusted)
+
+    def part(key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(parts))
+
+    texts = docs.select(F.when(F.isnull("doc_id"), part("text")).otherwise(part("doc_id")).alias("part"), "doc_id", "text")
+    names = (trusted.select(F.col("doc_id").cast(kind)).where("doc_id IS NOT NULL")
+             .select(part("doc_id").alias("part"), "doc_id"))
+
+    def ask(texts: pa.Table, names: pa.Table) -> pa.Table:
+        terms = terms_of(as_bytes(texts["text"]))
+        wanted = pa.compute.is_in(texts["doc_id"], names["doc_id"].combine_chunks()).to_numpy().astype(bool)
+        order = np.argsort(terms.hashes)
+        hashes = terms.hashes[order]
+        corpus, good = (counts_of(terms, tokens)[order] for tokens in (slice(None), wanted[terms.text]))
+        bucket = ((hashes >> np.uint64(32)) * buckets >> np.uint64(32)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        rows = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(bucket)])]
+        own = texts["part"][0].as_py() if len(texts) else 0
+        return pa.table({"bucket": pa.array(bucket[starts]), "part": pa.array([own] * len(rows), pa.int64()),
+                         "hashes": pa.array([packed(np.diff(hashes[row], prepend=np.uint64(0))) for row in rows], pa.binary()),
+                         "corpus": pa.array([packed(corpus[row]) for row in rows], pa.binary()),
+                         "trusted": pa.array([packed(good[row]) for row in rows], pa.binary())})
+
+    def answer(rows: pa.Table) -> pa.Table:
+        asked = [np.cumsum(unpacked(own.as_py(), "<u8"), dtype="u8") for own in rows["hashes"]]
+        ends = np.cumsum([len(own) for own in asked])[:-1]
+        place = np.unique(np.concatenate(asked), return_inverse=True)[1]
+        out = {"part": rows["part"], "bucket": rows["bucket"]}
+        for name in ("corpus", "trusted"):
+            sums = np.bincount(place, np.concatenate([unpacked(own.as_py(), "<u4") for own in rows[name]])).astype("<i8")
+            out[name] = pa.array([packed(sums[own]) for own in np.split(place, ends)], pa.binary())
+        return pa.table(out)
+
+    def measure(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        terms = terms_of(as_bytes(texts["text"]))
+        order, answers = np.argsort(terms.hashes), answers.sort_by("bucket")
+        sizes = np.bincount(terms.text, minlength=len(texts))
+        out = {"doc_id": texts["doc_id"], "n_tokens": pa.array(sizes)}
+        for name, total in zip(("corpus", "trusted"), n_tokens):
+            counts = np.empty(len(order))
+            counts[order] = np.concatenate([np.empty(0), *(unpacked(own.as_py(), "<i8") for own in answers[name])])
+            words, pairs = np.split(counts, [len(order) - len(terms.before)])
+            single = (words[terms.after] + 1) / max(1, total + n_words)
+            loss = -np.log((pairs + SMOOTHING * single) / (words[terms.before] + SMOOTHING))
+            out[f"{name}_loss"] = pa.array(np.bincount(terms.text, loss[terms.pair], len(texts)) / np.maximum(sizes, 1))
+        return pa.table(out)
+
+    asked = texts.groupBy("part").cogroup(names.groupBy("part")).applyInArrow(
+        ask, "bucket long, part long, hashes binary, corpus binary, trusted binary")
+    answers = asked.groupBy("bucket").applyInArrow(answer, "part long, bucket long, corpus binary, trusted binary")
+    measured = texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
+        measure, f"doc_id {kind.simpleString()}, n_tokens long, corpus_loss double, trusted_loss double")
     return measured.withColumn("score", F.col("corpus_loss") - F.col("trusted_loss"))

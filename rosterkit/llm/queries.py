@@ -44,9 +44,12 @@ def encoded_documents(docs: DataFrame, *more: str) -> DataFrame:
         F.sha2(decode("ids"), 256).alias("decoded_sha256"), *more)
 
 
+TRUSTED = "quality = 1 AND toxic = 0 AND doc_id IS NOT NULL"
+
+
 def trusted_ids(labels: DataFrame, most: int = 20_000) -> list[int]:
     """Ids of up to ``most`` documents labelled good and not toxic, picked by a hash of the id."""
-    good = labels.where("quality = 1 AND toxic = 0 AND doc_id IS NOT NULL").select("doc_id")
+    good = labels.where(TRUSTED).select("doc_id")
     return [row.doc_id for row in good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).collect()]
 
 
@@ -106,7 +109,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more every document reads like the trusted ones than like the corpus."""
-    trusted = trusted_ids(_table(spark, data_dir, "labels"))
+    trusted = _table(spark, data_dir, "labels").where(TRUSTED).select("doc_id")
     return lm_scoring.losses(_table(spark, data_dir, "documents"), trusted)
 
 

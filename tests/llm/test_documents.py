@@ -1,10 +1,13 @@
 """Operators over documents against brute force, on small texts made up for the tests."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rosterkit.llm import (chat, lm_scoring, neighbour_quality, phrase_index, quality_rules,
                            repeated_spans, simhash, url_templates, warc)
@@ -134,12 +137,38 @@ def test_quality_rules_tell_clutter_from_prose(spark, no_docs):
     assert kept == {i for i in range(80) if i % 4}
     assert quality_rules.repeated_words(b"a b c d a b c".split()) == 6
     assert not quality_rules.log_ratios(no_docs, []).any()
-    scored = {r.doc_id: r.score for r in lm_scoring.losses(docs, good).collect()}
+    scored = {r.doc_id: r.score for r in lm_scoring.losses(docs, docs.where(F.col("doc_id").isin(good))).collect()}
     assert min(scored[i] for i in range(80) if i % 4) > max(scored[i] for i in range(0, 80, 4)) and scored[90] == 0
     labels = docs.where("doc_id < 40").selectExpr("doc_id", "int(doc_id % 4 > 0) AS label")
     votes = {r.doc_id: r.score for r in neighbour_quality.scores(docs, labels).collect()}
     assert all((votes[i] >= 0.5) == (i % 4 > 0) for i in range(40, 80)) and 0 <= votes[90] <= 1
-    assert lm_scoring.losses(no_docs, []).count() == neighbour_quality.scores(no_docs, labels).count() == 0
+    assert lm_scoring.losses(no_docs, no_docs).count() == neighbour_quality.scores(no_docs, labels).count() == 0
+
+
+def test_losses_count_every_word_and_pair(spark, docs, rows):
+    # made-up words, more of them than a fixed vocabulary of 50,000 would hold
+    many = [(1000 + i, " ".join(f"w{i}x{k}" for k in range(600))) for i in range(100)]
+    every = docs.select("doc_id", "text").union(spark.createDataFrame(many, "doc_id long, text string"))
+    trusted = every.where("doc_id % 3 = 0").select("doc_id")
+    models = []
+    for chosen in (lambda i: True, lambda i: i is not None and i % 3 == 0):
+        words, pairs = Counter(), Counter()
+        for i, text in rows + many:
+            split = (text or "").encode().split()
+            if chosen(i):
+                words.update([b""][:len(split)] + split)
+                pairs.update(zip([b"", *split], split))
+        models.append((words, pairs, words.total() - words[b""]))
+    kinds = len(models[0][0]) - 1
+    want = []
+    for i, text in rows + many:
+        split = (text or "").encode().split()
+        mean = [sum(-math.log((pairs[a, b] + 8 * (words[b] + 1) / (total + kinds)) / (words[a] + 8))
+                    for a, b in zip([b"", *split], split)) / max(1, len(split)) for words, pairs, total in models]
+        want.append((-1 if i is None else i, len(split), *mean))
+    got = [(-1 if r.doc_id is None else r.doc_id, r.n_tokens, r.corpus_loss, r.trusted_loss)
+           for r in lm_scoring.losses(every, trusted).collect()]
+    assert np.allclose(sorted(got), sorted(want))
 
 
 def test_warc_round_trip(spark):
