@@ -39,7 +39,7 @@ CROWDED = 256  # unequal runs in a bucket, as one task sees it, from which on it
 BLOCK = 1 << 17  # strings of a document that are looked at together
 LAST = (1 << 63) - 1
 
-RUN = np.dtype([("gram", "u8"), ("whole", "u4"), ("doc", "i8"), ("copy", "i4"), ("start", "i4"),
+RUN = np.dtype([("gram", "u8"), ("whole", "u8"), ("doc", "i8"), ("copy", "i4"), ("start", "i4"),
                 ("n", "i4"), ("kind", "u1")])
 OPEN, REPEAT, UNEQUAL, BY_STRING, MARK = range(5)
 
@@ -87,7 +87,7 @@ def runs_of(text: bytes) -> np.ndarray:
         run = np.zeros(len(starts), RUN)
         run["gram"] = grams[at[starts]]
         run["n"] = ends - starts
-        run["whole"] = _join(strings[starts], strings[ends - 1], 16) + run["n"].astype("u8") >> np.uint64(32)
+        run["whole"] = _join(strings[starts], strings[ends - 1], 16) + run["n"].astype("u8")
         run["start"] = starts + first
         found.append(run)
     return np.concatenate(found) if found else np.empty(0, RUN)
@@ -103,7 +103,7 @@ def strings_of(runs: np.ndarray, texts: list[bytes]) -> np.ndarray:
     before = np.cumsum(runs["n"]) - runs["n"]
     within = np.arange(len(out)) - np.repeat(before, runs["n"])
     begin = np.cumsum(runs["n"] + SPAN - 1) - (runs["n"] + SPAN - 1)
-    out["whole"] = out["gram"] & np.uint64((1 << 32) - 1)
+    out["whole"] = out["gram"]
     out["gram"] = strings[np.repeat(begin, runs["n"]) + within]
     out["start"] += within.astype(np.int32)
     out["n"], out["kind"] = 1, OPEN

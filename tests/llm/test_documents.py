@@ -65,6 +65,14 @@ def test_repeated_spans(docs, rows, no_docs, crowded, monkeypatch):
     assert repeated_spans.without_repeats(no_docs).count() == 0
 
 
+def test_different_surroundings_of_a_phrase_are_no_repeats(spark):
+    # made-up texts around one phrase; the hashes of each pair agree in 32 bits
+    pairs = [(13484, 127710), (44169, 191909), (77194, 244639)]
+    rows = [(i, f"{i:034d}{1599:032d}{i:034d}") for pair in pairs for i in pair]
+    cut = repeated_spans.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r.n_removed for r in cut.collect()] == [0] * 6
+
+
 @pytest.mark.parametrize("crowded", [64, 1])
 def test_simhash_groups(docs, no_docs, crowded, monkeypatch):
     monkeypatch.setattr(simhash, "CROWDED", crowded)
