@@ -95,8 +95,8 @@ URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block",
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the url of every page by ``URL_RULES`` and the template tree."""
-    return url_templates.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+    """Judge the url of every page by ``URL_RULES`` and the template tree, which learns from the pages' text too."""
+    return url_templates.judge_urls(_table(spark, data_dir, "pages"), URL_RULES, url_templates.is_clutter(F.col("html")))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """URL filter: rules by host and path, and a tree of path templates for what no rule names.
 
 Per host, positions of the path whose segments vary become wildcards, and every template is a
-branch of the host's tree. Urls that a rule decides are the labelled examples. A branch whose
-share of blocked examples can't be told from that of its siblings borrows their examples as
-well. It is rejected if its smoothed share of blocked examples is high enough, so branches
-without examples are allowed.
+branch of the host's tree. Labelled examples are the urls that a rule decides and, of all others,
+those whose page has been judged by its text. A branch whose share of blocked examples can't be
+told from that of its siblings borrows their examples as well. It is rejected, with all that lies
+below it, if its smoothed share of blocked examples is high enough, so branches without examples
+are allowed unless they lie below a rejected one.
 
 A null url, or one without ``://``, has an empty host and path and is allowed.
 """
@@ -19,6 +20,7 @@ VARIETY = 0.2  # different segments for each url
 PRIOR_URLS = 2.0  # examples, half of them blocked, that smooth each share
 REJECT = 0.9
 SIMILAR_Z = 1.96
+LETTERS = 0.75  # least share of letters in the visible text of a page that isn't clutter
 PARTS = 16  # tasks that the urls of one host are dealt out to
 
 
@@ -31,6 +33,12 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, "(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def is_clutter(html: Column) -> Column:
+    """Whether too little of a page's visible text is letters; null for a null page."""
+    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>|<[^>]*>|\s+", "")
+    return F.length(F.regexp_replace(text, r"\P{L}+", "")) < LETTERS * F.length(text)
+
+
 def matching_rule(rules: list[tuple[str, str, str]]) -> tuple[Column, Column]:
     """The longest of the rules (verdict, host, path) that fits, and its verdict; else null.
 
@@ -58,9 +66,8 @@ def rejected_templates(urls: DataFrame) -> DataFrame:
     variable = variable_positions(paths)
     templates = (join_dealt_out(paths, variable, ["host"], "segments").withColumn("template", template())
                  .groupBy("host", "template").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")))
-    prefixes = F.transform(F.sequence(F.lit(1), F.size("template")), lambda i: F.slice("template", 1, i))
     branches = (templates.where(F.size("template") > 0)
-                .select("host", F.explode(prefixes).alias("template"), "n", "bad")
+                .select("host", F.explode(prefixes()).alias("template"), "n", "bad")
                 .groupBy("host", "template").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
                 .withColumn("stem", F.slice("template", 1, F.size("template") - 1)).where("n > 0"))
     stems = branches.groupBy("host", "stem").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
@@ -73,6 +80,11 @@ def rejected_templates(urls: DataFrame) -> DataFrame:
     return branches.join(stems, ["host", "stem"]).where(purity >= REJECT).select("host", "template")
 
 
+def prefixes() -> Column:
+    """The template, which isn't empty, and all branches that it lies below."""
+    return F.transform(F.sequence(F.lit(1), F.size("template")), lambda i: F.slice("template", 1, i))
+
+
 def variable_positions(paths: DataFrame) -> DataFrame:
     """(host, variable): the positions at which a host's paths vary."""
     places = (paths.select("host", F.posexplode("segments").alias("place", "segment"), "urls")
@@ -88,17 +100,26 @@ def template() -> Column:
         F.coalesce(F.array_contains("variable", i), F.lit(False)) | segment.rlike("^[0-9]+$"), "*").otherwise(segment))
 
 
-def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
-    """(page_id, host, path, rule, verdict) for each row of ``pages`` (page_id, url)."""
+def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], unwanted: Column | None = None) -> DataFrame:
+    """(page_id, host, path, rule, verdict) for each row of ``pages`` (page_id, url).
+
+    ``unwanted`` is a condition on ``pages`` that makes examples of the urls without a rule; null
+    where a page can't be judged.
+    """
     name, verdict = matching_rule(rules)
-    urls = (pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    unwanted = F.lit(None) if unwanted is None else unwanted
+    urls = (pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
+                         unwanted.cast("int").alias("unwanted"))
             .withColumns({"rule": name, "ruled": verdict})
             .withColumn("segments", F.filter(F.split("path", "/"), lambda segment: segment != "")))
-    blocked = F.when(F.col("ruled").isNotNull(), (F.col("ruled") == "block").cast("int"))
+    blocked = F.when(F.col("ruled").isNotNull(), (F.col("ruled") == "block").cast("int")).otherwise(F.col("unwanted"))
     examples = urls.select("host", "segments", blocked.alias("blocked"))
-    rejected = rejected_templates(examples).withColumn("rejected", F.lit(True))
+    branches = rejected_templates(examples).withColumnRenamed("template", "branch")
     variable = variable_positions(examples.groupBy("host", "segments").agg(F.count("*").alias("urls")))
     open_urls = join_dealt_out(urls.where("rule IS NULL"), variable, ["host"], "page_id").withColumn("template", template())
+    templates = open_urls.where(F.size("template") > 0).select("host", "template").distinct()
+    rejected = (templates.withColumn("branch", F.explode(prefixes())).join(branches, ["host", "branch"], "left_semi")
+                .select("host", "template").distinct().withColumn("rejected", F.lit(True)))
     judged = join_dealt_out(open_urls, rejected, ["host", "template"], "page_id").withColumn(
         "ruled", F.when(F.col("rejected"), "block").otherwise("allow"))
     columns = ["page_id", "host", "path", "rule", F.col("ruled").alias("verdict")]

@@ -213,3 +213,14 @@ def test_url_templates(spark):
     assert found[30] == ("shop.a.com", "/ads", None, "block")  # the top of a branch that rules block
     assert found[31] == found[32] == ("", "", None, "allow") and found[34] == ("b.a.com", "", None, "allow")
     assert found[33][3] == "allow" and len(found) == len(rows)
+
+
+def test_url_templates_learn_from_text(spark):
+    # made-up pages; no rule names their host
+    clutter, prose = "<p>$$$ 100 % ||| 777</p>", "<style>p{margin:0}</style><p>A quiet river</p>"
+    rows = [(i, f"http://b.org/win/{i}", clutter) for i in range(20)] + [(20 + i, f"http://b.org/news/{i}", prose) for i in range(20)]
+    rows += [(50, "http://b.org/win/3/more/below", None), (51, "http://b.org/news/3/more", None), (52, "http://b.org/", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    judged = url_templates.judge_urls(pages, [], url_templates.is_clutter(F.col("html"))).collect()
+    assert len(judged) == len(rows)
+    assert {r.page_id for r in judged if r.verdict == "block"} == {*range(20), 50}
