@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEAST_VARIETY = 5  # different segments from which on a position may be variable
-VARIETY = 0.2  # different segments for each url
+ALIKE = 0.05  # highest chance that two urls share the segment at a variable position
 PRIOR_URLS = 2.0  # examples, half of them blocked, that smooth each share
 REJECT = 0.9
 SIMILAR_Z = 1.96
@@ -86,11 +86,15 @@ def prefixes() -> Column:
 
 
 def variable_positions(paths: DataFrame) -> DataFrame:
-    """(host, variable): the positions at which a host's paths vary."""
+    """(host, variable): the positions at which a host's paths vary.
+
+    The chance that two urls share a segment doesn't depend on how many urls the host has.
+    """
     places = (paths.select("host", F.posexplode("segments").alias("place", "segment"), "urls")
               .groupBy("host", "place", "segment").agg(F.sum("urls").alias("urls"))
-              .groupBy("host", "place").agg(F.count("*").alias("kinds"), F.sum("urls").alias("urls")))
-    vary = (F.col("kinds") >= LEAST_VARIETY) & (F.col("kinds") >= VARIETY * F.col("urls"))
+              .groupBy("host", "place").agg(F.count("*").alias("kinds"), F.sum(F.col("urls").cast("double")).alias("urls"),
+                   F.sum(F.col("urls").cast("double") * (F.col("urls") - 1)).alias("alike")))
+    vary = (F.col("kinds") >= LEAST_VARIETY) & (F.col("alike") <= ALIKE * F.col("urls") * (F.col("urls") - 1))
     return places.where(vary).groupBy("host").agg(F.collect_list("place").alias("variable"))
 
 

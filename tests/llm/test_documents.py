@@ -224,3 +224,10 @@ def test_url_templates_learn_from_text(spark):
     judged = url_templates.judge_urls(pages, [], url_templates.is_clutter(F.col("html"))).collect()
     assert len(judged) == len(rows)
     assert {r.page_id for r in judged if r.verdict == "block"} == {*range(20), 50}
+
+
+@pytest.mark.parametrize("pages_each", [1, 50])
+def test_variable_positions_do_not_depend_on_size(spark, pages_each):
+    rows = [("a.org", [("en", "de")[i % 2], f"user{i}"], pages_each) for i in range(40)]
+    paths = spark.createDataFrame(rows, "host string, segments array<string>, urls long")
+    assert [r.variable for r in url_templates.variable_positions(paths).collect()] == [[1]]
