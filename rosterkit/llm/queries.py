@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from rosterkit.llm import (bpe, lm_scoring, neighbour_quality, phrase_index, quality_rules,
+from rosterkit.llm import (bpe, collocations, lm_scoring, neighbour_quality, phrase_index, quality_rules,
                            repeated_spans, simhash, url_templates, warc)
 from rosterkit.sources import cut_lineage, shared_folder
 
@@ -121,3 +121,8 @@ def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
                                       labels.select("doc_id", F.col("quality").alias("label")))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most above chance."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
