@@ -24,13 +24,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
-from xxhash import xxh64_intdigest
 
 from rosterkit.llm.columns import as_bytes, slices
 from rosterkit.sources import cut_lineage
 
 LONGEST = 5  # words in a phrase
-WINDOW = 12  # bytes that decide whether a chunk begins
 CHUNK_WORDS = 64  # between the beginnings of two chunks, on average
 FILTER_BITS = 27  # a bit map of 16 MB
 PIECE_END = b" . "  # a full stop ends a piece, so no word holds one
@@ -49,12 +47,9 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 def parse(text: bytes) -> Iterator[tuple[bytes, int]]:
     """The chunks of a text with weight 1, and what each shares with the next with weight -1."""
     text = b" ".join(_ends.sub(PIECE_END, text.lower()).split())
-    letters = np.frombuffer(text + bytes(WINDOW), np.uint8)
-    starts = np.concatenate([[0], np.flatnonzero(letters[:len(text)] == 32) + 1])
-    window = np.zeros(len(starts), np.uint64)
-    for i in range(WINDOW):
-        window = window * np.uint64(257) + letters[starts + i]
-    first_words = np.flatnonzero(_mixed(window) % np.uint64(CHUNK_WORDS) == 0)
+    starts = np.concatenate([[0], np.flatnonzero(np.frombuffer(text, np.uint8) == 32) + 1])
+    windows = np.ndarray(len(text) + 1, "<u8", text + bytes(8), strides=(1,))  # the eight bytes from each place on
+    first_words = np.flatnonzero(_mixed(windows[starts]) % np.uint64(CHUNK_WORDS) == 0)
     begin = 0
     for word in first_words[first_words > 0].tolist():
         after = word + LONGEST - 1
@@ -94,17 +89,31 @@ class Words:
         self.row = np.asarray(pc.list_parent_indices(lists))
         langs = pc.dictionary_encode(langs)
         kinds = max(1, len(words.dictionary))
-        numbers = np.asarray(langs.indices, np.int64)[self.row] * kinds + np.asarray(words.indices)
-        kept, self.number = np.unique(numbers, return_inverse=True)
+        kept, self.number = distinct(np.asarray(langs.indices, np.int64)[self.row] * kinds + np.asarray(words.indices))
         self.text = words.dictionary.take(pa.array(kept % kinds))
         self.lang = langs.dictionary.take(pa.array(kept // kinds))
         self.hash = word_hashes(self.lang, self.text)
         self.real = ~np.asarray(pc.is_in(self.text, pa.array([".", ""])), bool)[self.number]
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values, and for each value which of them it is."""
+    found = pc.dictionary_encode(pa.array(values))
+    return np.asarray(found.dictionary), np.asarray(found.indices, np.int64)
+
+
+def text_hashes(texts: pa.Array) -> np.ndarray:
+    """A polynomial hash of each text's bytes, modulo 2^64."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    letters = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    place = np.arange(len(letters)) - np.repeat(offsets[:-1] - offsets[0], np.diff(offsets))
+    powers = np.cumprod(np.full(place.max(initial=0) + 1, 0x100000001B3, np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((letters + np.uint64(1)) * powers[place])])
+    return _mixed(np.diff(sums[offsets - offsets[0]]))
+
+
 def word_hashes(langs: pa.Array, words: pa.Array) -> np.ndarray:
-    both = zip(as_bytes(langs), as_bytes(words))
-    return np.array([xxh64_intdigest(lang + b" " + word) for lang, word in both], np.uint64)
+    return pair_hashes(text_hashes(langs), text_hashes(words))
 
 
 def pair_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -144,8 +153,8 @@ def phrase_counts(chunks: DataFrame, sizes: range, words=None, pairs=None) -> Da
                         start, phrase = start[longer], phrase[longer]
                         last = found.number[start + size - 1]
                         kinds = max(1, len(found.text))
-                        distinct, phrase = np.unique(phrase * kinds + last, return_inverse=True)
-                        members = [m[distinct // kinds] for m in members] + [distinct % kinds]
+                        new, phrase = distinct(phrase * kinds + last)
+                        members = [m[new // kinds] for m in members] + [new % kinds]
                     if size in sizes:
                         n = np.bincount(phrase, weight[start], len(members[0])).astype(np.int64)
                         some = np.flatnonzero(n)
