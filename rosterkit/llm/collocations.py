@@ -23,25 +23,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window, functions as F
 
 from rosterkit.llm.columns import as_bytes, slices
+from rosterkit.llm.hashes import bit_map, may_hold, mixed, pair_hashes, text_hashes
 from rosterkit.sources import cut_lineage
 
 LONGEST = 5  # words in a phrase
 CHUNK_WORDS = 64  # between the beginnings of two chunks, on average
-FILTER_BITS = 27  # a bit map of 16 MB
 PIECE_END = b" . "  # a full stop ends a piece, so no word holds one
 # In decimals of 38 digits, as the products pass 64 bits.
 SCORE = ("(CAST(1000 AS DECIMAL(4)) * CAST(a AS DECIMAL(17)) * CAST(total AS DECIMAL(17)))"
          " div (CAST(l AS DECIMAL(19)) * CAST(r AS DECIMAL(19)))")
 _ends = re.compile(rb"[.,;:!?\x0A-\x0D]+")
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ values >> np.uint64(32)) * _MIX
-    return values ^ values >> np.uint64(29)
 
 
 def parse(text: bytes) -> Iterator[tuple[bytes, int]]:
@@ -49,7 +44,7 @@ def parse(text: bytes) -> Iterator[tuple[bytes, int]]:
     text = b" ".join(_ends.sub(PIECE_END, text.lower()).split())
     starts = np.concatenate([[0], np.flatnonzero(np.frombuffer(text, np.uint8) == 32) + 1])
     windows = np.ndarray(len(text) + 1, "<u8", text + bytes(8), strides=(1,))  # the eight bytes from each place on
-    first_words = np.flatnonzero(_mixed(windows[starts]) % np.uint64(CHUNK_WORDS) == 0)
+    first_words = np.flatnonzero(mixed(windows[starts]) % np.uint64(CHUNK_WORDS) == 0)
     begin = 0
     for word in first_words[first_words > 0].tolist():
         after = word + LONGEST - 1
@@ -102,29 +97,10 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.asarray(found.dictionary), np.asarray(found.indices, np.int64)
 
 
-def text_hashes(texts: pa.Array) -> np.ndarray:
-    """A polynomial hash of each text's bytes, modulo 2^64."""
-    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
-    letters = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-    place = np.arange(len(letters)) - np.repeat(offsets[:-1] - offsets[0], np.diff(offsets))
-    powers = np.cumprod(np.full(place.max(initial=0) + 1, 0x100000001B3, np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((letters + np.uint64(1)) * powers[place])])
-    return _mixed(np.diff(sums[offsets - offsets[0]]))
-
-
 def word_hashes(langs: pa.Array, words: pa.Array) -> np.ndarray:
     return pair_hashes(text_hashes(langs), text_hashes(words))
 
 
-def pair_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return _mixed(left * np.uint64(3) + right)
-
-
-def _listed(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slots = hashes >> np.uint64(64 - FILTER_BITS)
-    return bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1 == 1
-
-
 def phrase_counts(chunks: DataFrame, sizes: range, words=None, pairs=None) -> DataFrame:
     """(lang, phrase, n) for the phrases of ``sizes`` words, as long as their parts may be frequent.
 
@@ -138,12 +114,12 @@ def phrase_counts(chunks: DataFrame, sizes: range, words=None, pairs=None) -> Da
                 weight = np.asarray(part.column("weight"))[found.row]
                 good = found.real
                 if words is not None:
-                    good = good & _listed(np.frombuffer(words.value, np.uint8), found.hash)[found.number]
+                    good = good & may_hold(words, found.hash)[found.number]
                 phrase, members = found.number, [np.arange(len(found.text))]  # of each distinct phrase
                 joined = good[:-1] & good[1:] & (found.row[:-1] == found.row[1:])
                 if pairs is not None:
                     both = pair_hashes(found.hash[found.number[:-1]], found.hash[found.number[1:]])
-                    joined &= _listed(np.frombuffer(pairs.value, np.uint8), both)
+                    joined &= may_hold(pairs, both)
                 start = np.flatnonzero(good)
                 phrase = phrase[start]
                 for size in range(1, sizes.stop):
@@ -167,24 +143,18 @@ def phrase_counts(chunks: DataFrame, sizes: range, words=None, pairs=None) -> Da
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where("n > 0")
 
 
-def bit_map(phrases: DataFrame):
-    """Broadcast a bit map of the words or pairs in ``phrases`` (lang, phrase)."""
+def phrase_map(phrases: DataFrame) -> Broadcast:
+    """A bit map of the words or pairs in ``phrases`` (lang, phrase)."""
 
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [text.split(" ") for text in batch.column("phrase").to_pylist()]
-            hashes = [word_hashes(batch.column("lang"), pa.array([p[i] for p in parts], pa.string()))
-                      for i in range(len(parts[0]) if parts else 0)]
-            if hashes:
-                found = pair_hashes(*hashes) if len(hashes) == 2 else hashes[0]
-                yield pa.RecordBatch.from_arrays([pa.array((found >> np.uint64(64 - FILTER_BITS)).astype(np.int64))], ["slot"])
+            if batch.num_rows:
+                words = zip(*(text.split(" ") for text in batch.column("phrase").to_pylist()))
+                hashes = [word_hashes(batch.column("lang"), pa.array(column, pa.string())) for column in words]
+                both = pair_hashes(*hashes) if len(hashes) == 2 else hashes[0]
+                yield pa.RecordBatch.from_arrays([pa.array(both.view(np.int64))], ["hash"])
 
-    rows = phrases.select("lang", "phrase").mapInArrow(slots, "slot long")
-    bytes_set = rows.groupBy(F.expr("slot >> 15").alias("block")).agg(F.expr("bitmap_construct_agg(slot & 32767)").alias("bits"))
-    bits = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    for block in bytes_set.toLocalIterator():  # at most 4,096 blocks of 4 KB
-        bits[block.block << 12:block.block + 1 << 12] = np.frombuffer(block.bits, np.uint8)
-    return phrases.sparkSession.sparkContext.broadcast(bits.tobytes())
+    return bit_map(phrases.select("lang", "phrase").mapInArrow(hashed, "hash long"))
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFrame]:
@@ -198,9 +168,9 @@ def frequent_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, Data
     totals = every.groupBy("lang").agg(F.sum("n").alias("total"))
     enough = F.col("n") >= least
     words = every.where(enough)
-    word_map = bit_map(words)
+    word_map = phrase_map(words)
     pairs = cut_lineage(phrase_counts(chunks, range(2, 3), word_map).where(enough))
-    longer = phrase_counts(chunks, range(3, LONGEST + 1), word_map, bit_map(pairs)).where(enough)
+    longer = phrase_counts(chunks, range(3, LONGEST + 1), word_map, phrase_map(pairs)).where(enough)
     found = cut_lineage(words.unionByName(pairs).unionByName(longer))
     return found.withColumn("size", F.size(F.split("phrase", " "))), totals
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rosterkit.llm import (bpe, collocations, lm_scoring, neighbour_quality, phrase_index, quality_rules,
-                           repeated_spans, simhash, url_templates, warc)
+                           repeated_spans, setsketch, simhash, url_templates, warc)
 from rosterkit.sources import cut_lineage, shared_folder
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -126,3 +126,9 @@ def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words stand together most above chance."""
     return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share 85% of their three-word shingles; the first of each group stays."""
+    groups = setsketch.near_duplicate_groups(_table(spark, data_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
