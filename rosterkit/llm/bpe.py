@@ -6,9 +6,10 @@ token from any byte of a piece, and the encoder walks through the piece by longe
 tokens may stand side by side only if BPE would split their joined bytes just there; a
 sequence in which all neighbours may do so is the one that merging gives. Dead ends are left
 by going back one token and are never entered again, so the time is linear. Which tokens may
-be neighbours, and the tokens of frequent pieces, are remembered per Python worker.
+be neighbours, and the tokens of short pieces seen lately, are remembered until a task ends.
 
-A null text encodes to an empty list and a null list decodes to empty bytes.
+A null text encodes to an empty list and a null list decodes to empty bytes. Each row is encoded by
+itself, so repeated rows get the same ids.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import sys
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -31,6 +33,7 @@ from pyspark.sql.functions import arrow_udf
 # marks, white space.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
+SHORT = 32  # letters of the longest piece whose tokens are remembered
 
 
 class Vocabulary:
@@ -69,38 +72,63 @@ class BytePairEncoder(Vocabulary):
             heads = (token[:n] for n in range(len(token) - 1, 0, -1))
             if head := next((head for head in heads if head in self.ranks), None):
                 self.shorter[rank] = self.ranks[head]
-        self.may_follow = lru_cache(1 << 18)(self._may_follow)
-        self.encode_piece = lru_cache(1 << 17)(self._encode_piece)
-
-    def merge(self, piece: bytes) -> list[int]:
-        """BPE by its definition; used on short byte strings only."""
-        parts = [piece[i:i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
+        self.halves: dict[int, list[int]] = {}
+        self.reach = max(map(len, self.ranks), default=0)
+        self.may_follow = lru_cache(1 << 16)(self._may_follow)
+        self.encode_short = lru_cache(1 << 16)(self.encode_piece)
+
+    def merge(self, piece: bytes, parts: int = 1) -> list[int]:
+        """BPE by its definition, until no more than ``parts`` are left; used on short byte strings only."""
+        found = [piece[i:i + 1] for i in range(len(piece))]
+        while len(found) > parts:
             rank, at = min((self.ranks.get(a + b, len(self.ranks) + 1 << 32), i)
-                           for i, (a, b) in enumerate(zip(parts, parts[1:])))
+                           for i, (a, b) in enumerate(zip(found, found[1:])))
             if rank not in self.tokens:
                 break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[part] for part in parts]
+            found[at:at + 2] = [found[at] + found[at + 1]]
+        return [self.ranks[part] for part in found]
+
+    def _halves(self, token: int) -> list[int]:
+        """The two tokens whose merge makes a token of several bytes."""
+        if token not in self.halves:
+            self.halves[token] = self.merge(self.tokens[token], 2)
+        return self.halves[token]
 
     def _may_follow(self, left: int, right: int) -> bool:
-        return self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
+        """Whether BPE never merges across the border of two tokens.
+
+        Takes their merges back, the latest first. What then meets at the border must not have
+        had a merge of its own that comes before the one taken back; of equal ones the left
+        comes first.
+        """
+        before = len(self.ranks) + 1 << 32
+        while True:
+            if self.ranks.get(self.tokens[left] + self.tokens[right], before) < before:
+                return False
+            made = [token if len(self.tokens[token]) > 1 else -1 for token in (left, right)]
+            if made[0] > made[1]:
+                before, left = left, self._halves(left)[1]
+            elif made[1] >= 0:
+                before, right = right + 1, self._halves(right)[0]
+            else:
+                return True
 
     def _longest(self, letters: str, start: int) -> int:
-        return next(self.automaton.iter_long(letters, start))[1]
+        return next(self.automaton.iter_long(letters[start:start + self.reach]))[1]
 
-    def _encode_piece(self, text: str) -> bytes:
+    def encode_piece(self, text: str) -> bytes:
         """The ids of a piece as 32-bit integers, the most compact form to remember."""
         piece = text.encode()
         if piece in self.ranks:
             return self.ranks[piece].to_bytes(4, sys.byteorder)
         letters = piece.decode("latin-1")
+        longest = [token for _, token in self.automaton.iter_long(letters)]  # end to end
+        if all(map(self.may_follow, longest, longest[1:])):
+            return array("i", longest).tobytes()
         found: list[int] = []
         dead: set[int] = set()
-        greedy, at = {}, 0  # longest tokens end to end, by where they start
-        for end, token in self.automaton.iter_long(letters):
-            greedy[at] = token
-            at = end + 1
+        starts = accumulate((len(self.tokens[token]) for token in longest), initial=0)
+        greedy = dict(zip(starts, longest))
         at, token = 0, greedy[0]
         while True:
             end = at + len(self.tokens[token])
@@ -119,17 +147,8 @@ class BytePairEncoder(Vocabulary):
         return array("i", found).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.encode_piece, self.pieces(text))), np.int32)
-
-
-@lru_cache(1)
-def _encoder(rank_lines: bytes, pattern: str) -> BytePairEncoder:
-    return BytePairEncoder(rank_lines, pattern)
-
-
-@lru_cache(1)
-def _vocabulary(rank_lines: bytes) -> Vocabulary:
-    return Vocabulary(rank_lines)
+        parts = [self.encode_short(piece) if len(piece) <= SHORT else self.encode_piece(piece) for piece in self.pieces(text)]
+        return np.frombuffer(b"".join(parts), np.int32)
 
 
 def share_ranks(spark: SparkSession, rank_file: str) -> Broadcast:
@@ -149,7 +168,7 @@ def token_encoder(ranks: Broadcast, pattern: str = SPLIT_PATTERN):
 
     @arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(ranks.value, pattern)
+        encoder = BytePairEncoder(ranks.value, pattern)  # goes with its caches when the task ends
         for texts in parts(batches):
             ids = [encoder.encode(text.as_py() or "") for text in texts]
             offsets = np.cumsum([0, *map(len, ids)])
@@ -164,7 +183,7 @@ def token_decoder(ranks: Broadcast):
 
     @arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = _vocabulary(ranks.value)
+        vocabulary = Vocabulary(ranks.value)
         for ids in parts(batches):
             yield vocabulary.decode(ids)
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import pytest
 import tiktoken
@@ -41,6 +42,24 @@ def test_every_token_encodes_to_itself(encoder):
         assert encoder.merge(token) == [rank]
 
 
+def test_neighbours_are_those_that_merging_leaves_apart(encoder):
+    pick = random.Random(2)
+    common = [rank for token, rank in encoder.ranks.items() if len(token) < 4]
+    for _ in range(20000):
+        left, right = pick.choice(common), pick.choice(common)
+        assert encoder._may_follow(left, right) == (encoder.merge(encoder.tokens[left] + encoder.tokens[right]) == [left, right])
+
+
+def test_time_grows_with_length(encoder):
+    letters = "".join(random.Random(1).choices("abcdefghijklmnopqrst", k=400_000))  # made up: one word without a break
+    seconds = []
+    for length in (50_000, 400_000):
+        start = time.process_time()
+        encoder.encode(letters[:length])
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 24 * seconds[0]  # 8 if linear, 64 if quadratic
+
+
 def test_columns_round_trip(spark, rank_file, library):
     rows = [(i, text, "x") for i, text in enumerate(ODD_TEXTS + ODD_TEXTS[:3])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
