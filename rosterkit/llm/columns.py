@@ -1,11 +1,14 @@
-"""Small helpers for Arrow columns inside Python tasks."""
+"""Small helpers for Arrow columns inside Python tasks, and for tables with any columns."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute
+from pyspark.sql import DataFrame, functions as F
+
+from rosterkit.sources import cut_lineage
 
 
 def as_bytes(column: pa.Array) -> list[bytes]:
@@ -26,3 +29,23 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20) -> Ite
         held += size or 0
     if start < batch.num_rows:
         yield batch.slice(start)
+
+
+def free_name(columns: list[str], name: str) -> str:
+    """``name``, made longer until no column is called so in any case."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def without_rows(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows whose ids ``find`` returns (doc_id).
+
+    ``find`` gets the texts with an id made for each row in the order of the table, so rows are
+    told apart even if they share a doc_id or have none.
+    """
+    row = free_name(docs.columns, "row")
+    numbered = cut_lineage(docs.withColumn(row, F.monotonically_increasing_id()))
+    found = find(numbered.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row))
+    return numbered.join(found, row, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

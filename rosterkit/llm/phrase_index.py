@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice, repeat
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
@@ -25,7 +26,6 @@ from rosterkit.llm.columns import as_bytes, slices
 from rosterkit.sources import cut_lineage
 
 WINDOW = 10
-MOST_TERMS = 2_000_000  # a larger vocabulary isn't sent to the tasks; they index every term
 ITEMS_AT_ONCE = 5_000
 LETTERS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()  # maps a byte to its letter or a space
 INDEX = ("part string, doc_ids array<long>, doc_ends array<int>, terms array<binary>, "
@@ -36,34 +36,23 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(LETTERS).split()
 
 
-def build_index(docs: DataFrame, terms: set[bytes] | None = None) -> DataFrame:
-    """Store the postings of ``docs`` (doc_id, text), all or only those of ``terms``."""
-    known = docs.sparkSession.sparkContext.broadcast(terms)
+def build_index(docs: DataFrame) -> DataFrame:
+    """Store the postings of all words of ``docs`` (doc_id, text); any phrases can be looked up in them later."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, parts = TaskContext.get().partitionId(), 0
         for batch in (part for whole in batches for part in slices(whole, "text")):
             numbers: dict[bytes, int] = defaultdict()
-            if known.value is None:
-                numbers.default_factory = numbers.__len__
-                find = numbers.__getitem__
-            else:
-                numbers.update(zip(sorted(known.value), range(len(known.value))))
-                find = numbers.get
-            found, ends, end = [np.empty(0, np.int64)], [], 0
+            numbers.default_factory = numbers.__len__
+            found, ends, end = [np.empty(0, np.int32)], [], 0
             for text in as_bytes(batch.column("text")):
                 words = words_of(text)
-                extra = () if known.value is None else (repeat(-1),)
-                found.append(np.fromiter(map(find, words, *extra), np.int64, len(words)))
+                found.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
                 ends.append(end := end + len(words))
             found = np.concatenate(found)
-            places = np.flatnonzero(found >= 0)
-            places = places[np.argsort(found[places], kind="stable")]
-            present, counts = np.unique(found[places], return_counts=True)
-            names = list(numbers)
             row = {"part": f"{task}-{parts}", "doc_ids": batch.column("doc_id").to_pylist(),
-                   "doc_ends": ends, "terms": [names[i] for i in present],
-                   "term_ends": np.cumsum(counts), "places": places.astype(np.int32)}
+                   "doc_ends": ends, "terms": list(numbers), "term_ends": np.cumsum(np.bincount(found, minlength=len(numbers))),
+                   "places": np.argsort(found, kind="stable").astype(np.int32)}
             parts += 1
             yield pa.RecordBatch.from_pylist([row], pa.schema([
                 ("part", pa.string()), ("doc_ids", pa.list_(pa.int64())),
@@ -83,22 +72,29 @@ def term_counts(index: DataFrame) -> DataFrame:
 
 
 def phrase_starts(phrase: list[tuple[int, bytes]], postings: dict[bytes, np.ndarray],
-                  slop: int = 0) -> np.ndarray:
-    """Where a phrase begins; it is given as (place in the phrase, term), rarest term first."""
-    starts = None
+                  slop: int = 0, doc_ends: np.ndarray | None = None) -> np.ndarray:
+    """Where a phrase begins; it is given as (place in the phrase, term), rarest term first.
+
+    With ``doc_ends``, all its terms stand in one document.
+    """
+    starts, low, high = None, 0, np.iinfo(np.int64).max
     for place, term in phrase:
         if (at := postings.get(term)) is None:
             return np.empty(0, np.int64)
         if starts is None:
             starts = at - place
+            if doc_ends is not None:
+                owner = np.searchsorted(doc_ends, at, "right")
+                low, high = np.concatenate([[0], doc_ends])[owner], doc_ends[owner] - 1
+            low, high = (np.broadcast_to(edge, starts.shape) for edge in (low, high))
             continue
-        near = np.searchsorted(at, starts + (place - slop))
+        near = np.searchsorted(at, np.maximum(starts + (place - slop), low))
         fits = near < len(at)
-        fits[fits] = at[near[fits]] <= starts[fits] + (place + slop)
-        starts = starts[fits]
+        fits[fits] = at[near[fits]] <= np.minimum(starts[fits] + (place + slop), high[fits])
+        starts, low, high = starts[fits], low[fits], high[fits]
         if not len(starts):
             break
-    return np.empty(0, np.int64) if starts is None else starts
+    return np.empty(0, np.int64) if starts is None else np.maximum(starts, low)
 
 
 def find_phrases(index: DataFrame, items: list[tuple[int, list[bytes]]], window: int = WINDOW,
@@ -118,23 +114,26 @@ def find_phrases(index: DataFrame, items: list[tuple[int, list[bytes]]], window:
     counts = {bytes(term): n for term, n in term_counts(index).join(F.broadcast(terms), "term").collect()}
     plans = [(sorted(enumerate(p), key=lambda at: counts[at[1]]), ids)
              for p, ids in phrases.items() if all(term in counts for term in p)]
-    shared = session.sparkContext.broadcast(plans)
+    shared = session.sparkContext.broadcast((plans, pa.array({t for plan, _ in plans for _, t in plan}, pa.binary())))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plans, wanted = shared.value
         for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
             part, ids, doc_ends, terms, term_ends, places = (c[0] for c in row.columns)
             places, doc_ends = (np.asarray(c.values, np.int64) for c in (places, doc_ends))
-            postings = dict(zip(terms.as_py(), np.split(places, np.asarray(term_ends.values)[:-1])))
+            asked = np.flatnonzero(pa.compute.is_in(terms.values, wanted))
+            ends = np.concatenate([[0], np.asarray(term_ends.values)])
+            postings = {term: places[ends[i]:ends[i + 1]] for term, i in zip(terms.values.take(pa.array(asked)).to_pylist(), asked)}
             doc_starts = np.concatenate([[0], doc_ends[:-1]])
             found, hits = defaultdict(set), defaultdict(set)
-            for phrase, items_of in shared.value:
-                starts = phrase_starts(phrase, postings, slop)
+            for phrase, items_of in plans:
+                starts = phrase_starts(phrase, postings, slop, doc_ends)
                 owners = np.searchsorted(doc_ends, starts, "right")
                 for start, owner in zip(starts.tolist(), owners.tolist()):
-                    at = start - int(doc_starts[owner]) if owner < len(doc_ends) else -1
-                    if at >= 0 and start + len(phrase) <= doc_ends[owner]:
+                    end = min(start + len(phrase), int(doc_ends[owner]))
+                    if slop or end == start + len(phrase):
                         found[owner] |= items_of
-                        hits[owner].update(range(at, at + len(phrase)))
+                        hits[owner].update(range(start - int(doc_starts[owner]), end - int(doc_starts[owner])))
             n = range(len(doc_ends))
             yield pa.RecordBatch.from_arrays([
                 pa.array([part.as_py()] * len(n)), pa.array(n, pa.int32()), ids.values,
@@ -154,13 +153,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     The benchmark is read in blocks of ``ITEMS_AT_ONCE`` items, each looked up in one index.
     """
     texts = benchmark.select("item_id", "text").where("text IS NOT NULL")
-    known: set[bytes] | None = set()
-    for row in texts.toLocalIterator():
-        known.update(words_of(row.text.encode()))
-        if len(known) > MOST_TERMS:
-            known = None
-            break
-    index = build_index(docs, known)
+    index = build_index(docs)
     rows = ((row.item_id, words_of(row.text.encode())) for row in texts.toLocalIterator())
     found = find_phrases(index, list(islice(rows, ITEMS_AT_ONCE)), window, slop)
     while block := list(islice(rows, ITEMS_AT_ONCE)):

@@ -28,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from rosterkit.llm.columns import as_bytes, slices
 from rosterkit.sources import cut_lineage
@@ -273,6 +273,5 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     judged = cut_lineage(by_bucket(texts.mapInArrow(file_runs, PACKED)).applyInArrow(compare_runs, PACKED))
     strings = (by_bucket(rows.drop("row")).cogroup(by_bucket(judged)).applyInArrow(cut_strings, PACKED))
     spans = judged.unionByName(by_bucket(strings).applyInArrow(compare_strings, PACKED))
-    kind = rows.schema["row"].dataType.simpleString()
-    return by_bucket(rows).cogroup(by_bucket(spans)).applyInArrow(
-        remove, f"row {kind}, kept binary, n_removed long, n_spans long")
+    result = StructType([rows.schema["row"]]).add("kept", "binary").add("n_removed", "long").add("n_spans", "long")
+    return by_bucket(rows).cogroup(by_bucket(spans)).applyInArrow(remove, result)

@@ -133,6 +133,14 @@ def test_phrases_with_slop():
     assert phrase_index.phrase_starts(phrase, postings, slop=1).tolist() == [0]
 
 
+def test_near_phrases_stay_within_a_document(spark):
+    rows = [(1, "aa xx"), (2, "bb aa cc bb"), (3, None), (4, "yy bb"), (5, "aa"), (6, "bb")]  # made up
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(1, "aa bb")], "item_id long, text string")
+    found = {r.doc_id: sorted(r.hits) for r in phrase_index.contamination(docs, benchmark, slop=1).collect()}
+    assert found == {1: [], 2: [1, 2], 3: [], 4: [], 5: [], 6: []}
+
+
 def test_quality_rules_tell_clutter_from_prose(spark, no_docs):
     pick = random.Random(5)
     words = [a + b for a in ("river", "stone", "light", "gard", "wind", "pap") for b in ("", "en", "ing", "ow", "er", "ly")]
