@@ -5,8 +5,9 @@
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` and
 ``benchmark`` as Parquet. Each stage's result is written to the shared checkpoint folder and
-read again by the next, so a lost executor costs at most the tasks of one stage. Rows without
-a doc_id can't be named by a later stage's decision and are kept.
+read again by the next, so a lost executor costs at most the tasks of one stage. Every row is
+judged by itself, also where several share a doc_id or have none; null texts count as empty, and
+further columns pass through all stages but the last.
 """
 
 from __future__ import annotations
@@ -14,27 +15,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rosterkit.llm import phrase_index, quality_rules, queries, repeated_spans, simhash
+from rosterkit.llm.columns import free_name, without_rows
 from rosterkit.sources import cut_lineage
 
 
 def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject; repeated rows fare alike."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     ratios = quality_rules.log_ratios(docs, queries.trusted_ids(labels))
-    name = "_text_statistics"
+    name = free_name(docs.columns, "statistics")
     return quality_rules.with_statistics(docs, ratios, name).where(quality_rules.passes(name)).drop(name)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    groups = simhash.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the first row of each group of near-duplicates, in the order of the table."""
+    return without_rows(docs, lambda rows: simhash.near_duplicate_groups(rows).where("doc_id != component_id"))
 
 
 def first_occurrences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings of 100 bytes that occur earlier out of the texts.
 
-    A character that a cut has split is dropped; ``n_chars`` follows the text.
+    A character that a cut has split is dropped; ``n_chars`` follows the text. Of rows with one
+    doc_id, any one may count as the earlier; rows without a doc_id come last.
     """
     cut = repeated_spans.without_repeats(docs).select("row", repeated_spans.whole_characters("kept").alias("text"))
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
@@ -43,8 +45,8 @@ def first_occurrences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def unseen_by_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a ten-word phrase of a benchmark item."""
-    found = phrase_index.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where(F.size("hits") > 0).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return without_rows(docs, lambda rows: phrase_index.contamination(rows, benchmark).where(F.size("hits") > 0))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
