@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, functions as F
 
 from rosterkit.functions.numbers import clip
+from rosterkit.operators.quantiles import column_quantiles, group_medians
 from rosterkit.operators.stats import level_counts
+from rosterkit.sources.sinks import cut_lineage
 
 
 def missing_flags(df: DataFrame, cols: Sequence[str], suffix: str = "_was_missing") -> DataFrame:
@@ -15,10 +17,6 @@ def missing_flags(df: DataFrame, cols: Sequence[str], suffix: str = "_was_missin
     return df.withColumns({f"{c}{suffix}": F.col(c).isNull().cast("int") for c in cols})
 
 
-def _median(c: str, exact: bool, accuracy: int):
-    return F.median(c) if exact else F.percentile_approx(c, 0.5, accuracy)
-
-
 def _fill_with(df: DataFrame, values: dict, cast: bool = False) -> DataFrame:
     """Replace nulls of each column by a fitted constant; a None constant leaves the column."""
     types = dict((f.name, f.dataType) for f in df.schema.fields)
@@ -37,14 +35,17 @@ def impute_global_median(df: DataFrame, cols: Sequence[str], exact: bool = True,
                          accuracy: int = 10000) -> DataFrame:
     """Fill nulls with the column median; observed values stay and an all-null column stays null.
 
-    All medians come from one aggregate; its single row (one number per column) is
-    fetched and applied as constants, as a fitted imputer does. A filled column is double.
+    Only one number per column is fetched and applied as a constant, as a fitted imputer does.
+    A filled column is double. No task holds a whole column, see ``exact_quantiles``.
     """
     cols = list(cols)
     if not cols:
         return df
-    row = df.agg(*[_median(c, exact, accuracy).alias(f"__med_{c}") for c in cols]).first()
-    filled = _fill_with(df, {c: row[f"__med_{c}"] for c in cols})
+    if exact:
+        medians = {c: found[0] for c, found in column_quantiles(df, cols).items()}
+    else:
+        medians = dict(zip(cols, df.agg(*[F.percentile_approx(c, 0.5, accuracy) for c in cols]).first()))
+    filled = _fill_with(df, medians)
     return filled.withColumns({c: F.col(c).cast("double") for c in cols})
 
 
@@ -61,8 +62,12 @@ def impute_group_median(df: DataFrame, cols: Sequence[str], by: str, exact: bool
     cols = list(cols)
     if not cols:
         return df
-    med = (df.where(F.col(by).isNotNull()).groupBy(by)
-           .agg(*[_median(c, exact, accuracy).alias(f"__gmed_{c}") for c in cols]))
+    names = [f"__gmed_{c}" for c in cols]
+    if exact:
+        med = cut_lineage(group_medians(df, cols, by, names))  # both the filling and the overall median use it
+    else:
+        med = df.where(F.col(by).isNotNull()).groupBy(by).agg(
+            *[F.percentile_approx(c, 0.5, accuracy).alias(name) for c, name in zip(cols, names)])
     if bounded_groups:
         med = F.broadcast(med)
     joined = df.join(med, by, "left")
@@ -136,6 +141,7 @@ def bucket_rare(df: DataFrame, cols: Sequence[str], min_count: int = 50, other:
 def one_hot(df: DataFrame, cols: Sequence[str], drop_first: bool = True) -> DataFrame:
     """Replace each column by 0/1 indicators ``<c>_<level>``, one per sorted level.
 
+    For columns with few levels: all of them are fetched, and each becomes a column.
     With ``drop_first`` the first level in binary order gets no column; a null gives all
     zeros. Spark doesn't tell names apart by case, so of levels that differ only in case
     all but the first get a number at the end (``c_b``, ``c_B_2``).
@@ -188,8 +194,8 @@ def standard_scale(df: DataFrame, cols: Sequence[str], like: DataFrame | None =
 
 def iqr_bounds(df: DataFrame, c: str, k: float = 1.5) -> tuple[float | None, float | None]:
     """Inclusive interquartile bounds ``[p25 - k*IQR, p75 + k*IQR]`` of one column."""
-    q = df.agg(F.percentile(c, [0.25, 0.75]).alias("q")).first()["q"]
-    if q is None:
+    q = column_quantiles(df, [c], [0.25, 0.75])[c]
+    if q[0] is None:
         return None, None
     iqr = q[1] - q[0]
     return q[0] - k * iqr, q[1] + k * iqr
@@ -215,8 +221,7 @@ def iqr_filter(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
 def center_by_group(df: DataFrame, cols: Sequence[str], by: str, bounded_groups: bool = False) -> DataFrame:
     """Each value minus its group's median; null when the value or the group is null."""
     cols = list(cols)
-    med = (df.where(F.col(by).isNotNull()).groupBy(by)
-           .agg(*[F.median(c).alias(f"__gmed_{c}") for c in cols]))
+    med = group_medians(df, cols, by, [f"__gmed_{c}" for c in cols])
     if bounded_groups:
         med = F.broadcast(med)
     joined = df.join(med, by, "left")

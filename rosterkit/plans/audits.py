@@ -265,7 +265,7 @@ def roster_quality_checks(tables: dict[str, DataFrame], as_of: dt.date) -> DataF
     src = table_roles("provider_info", pi.columns)["key"]
     parts = [rule_counts(pi, check_keys(src, derive_key(src)))]
     roster = roster_core(pi, keep_raw_state=True)
-    state = clean_text(reader_nulls("raw_state"))
+    state = clean_text("raw_state")
     value_rules = [*check_ranges(ROSTER_RANGES, ROSTER_RANGE_NAMES),
                    check_column_order("average_number_of_residents_per_day", "number_of_certified_beds",
                                       "residents_within_beds"),

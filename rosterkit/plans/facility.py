@@ -16,6 +16,7 @@ from rosterkit.functions import (
     severity_letter, severity_weight, valid_state, zscore,
 )
 from rosterkit.operators.events import event_rollup, in_lookback, sum_by_key
+from rosterkit.operators.joins import join_lookup
 from rosterkit.operators.records import first_per_key, last_per_key, latest_per_key, union_sources
 from rosterkit.operators.roles import table_roles
 from rosterkit.operators.stats import group_stats, mean_of_present
@@ -128,8 +129,8 @@ def penalty_rollup(penalties: DataFrame, as_of: dt.date, months: int = LOOKBACK_
 
 # ---------------------------------------------------------------- citations
 
-def citation_events(citations: DataFrame, roles: dict | None = None) -> DataFrame:
-    """Typed citation rows: ccn (null kept), survey date, severity letter and weight, arrival time."""
+def citation_events(citations: DataFrame, roles: dict | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed citation rows: ccn (null kept), survey date, severity letter and weight, arrival time, columns to ``keep``."""
     r = table_roles("health_citations", citations.columns, roles)
     sev = r["severity"]
     cols = [keyed(citations, "health_citations", r["key"]).alias("ccn"),
@@ -138,7 +139,7 @@ def citation_events(citations: DataFrame, roles: dict | None = None) -> DataFram
             (severity_weight(sev) if sev else F.lit(0)).alias("weight")]
     if "received_at" in citations.columns:
         cols.append(F.col("received_at"))
-    return citations.select(*cols)
+    return citations.select(*cols, *keep)
 
 
 def citation_severity_totals(citations: DataFrame, as_of: dt.date, months: int = LOOKBACK_MONTHS) -> DataFrame:
@@ -316,7 +317,8 @@ def peer_zscores(latest: DataFrame, states: DataFrame, signs: DataFrame) -> Data
     per_state, national = _group_statistics(rows)
     st = per_state.select("state", "measure_id", F.col("mean").alias("s_mean"), F.col("std").alias("s_std"))
     us = national.select("measure_id", F.col("mean").alias("u_mean"), F.col("std").alias("u_std"))
-    z = (rows.join(st, ["state", "measure_id"], "left").join(us, "measure_id", "left")
+    # a few measures hold all rows, so the rows aren't shuffled by measure
+    z = (join_lookup(join_lookup(rows, st, ["state", "measure_id"]), us, ["measure_id"])
          .select("ccn",
                  (F.col("sign") * zscore("value", "s_mean", "s_std")).alias("qm_domain_z_state"),
                  (F.col("sign") * zscore("value", "u_mean", "u_std")).alias("qm_domain_z_us")))

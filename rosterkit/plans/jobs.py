@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterkit.operators import features as ops
 from rosterkit.operators.stats import pair_correlations, target_correlations
-from rosterkit.plans import audits, drift, history, reports, risk
+from rosterkit.plans import audits, drift, history, reports, reviews, risk
 from rosterkit.plans import facility as fac
 from rosterkit.plans import features as feat
 from rosterkit.sources.lookups import benchmark_table, direction_signs, measure_signs_table
@@ -433,6 +433,43 @@ def state_quality_summary(spark: SparkSession, data_dir: str, as_of: dt.date = A
         fac.citation_severity_totals(_t(spark, data_dir, "health_citations"), as_of, months), z, months)
 
 
+# ---------------------------------------------------------------- case review
+
+def measure_warning_power(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per measure: how well its value known before an inspection warns of serious findings there."""
+    sources = {"claims": "qm_claims", "mds": "qm_mds"}
+    rows = [fac.measure_rows(_t(spark, data_dir, table), source, table, ("received_at",)) for source, table in sources.items()]
+    long = rows[0].unionByName(rows[1])
+    readings = cut_lineage(reviews.inspection_readings(_t(spark, data_dir, "health_citations"), long, as_of))
+    return reviews.warning_power(readings, long.select("measure_id"), _signs(spark, data_dir))
+
+
+def penalty_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per facility and penalty day: fines, and the citations of the 90 days before."""
+    return reviews.penalty_causes(_t(spark, data_dir, "penalties"), _t(spark, data_dir, "health_citations"))
+
+
+def repeat_deficiency_spells(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Spells in which a facility is cited for the same deficiency again within 15 months."""
+    return reviews.repeat_spells(_t(spark, data_dir, "health_citations"), as_of)
+
+
+def regional_totals(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, months: int = MONTHS) -> DataFrame:
+    """Facilities, chains, beds and penalties of the nation, each state, county and facility."""
+    return reviews.regional_totals(_t(spark, data_dir, "provider_info"), _t(spark, data_dir, "penalties"), as_of, months)
+
+
+def deficiency_spread(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2016, 12, 1),
+                      last: dt.date = dt.date(2025, 9, 1)) -> DataFrame:
+    """Per deficiency and month: facilities cited in the twelve months up to it, from stored monthly summaries."""
+    return reviews.spread_over_months(cut_lineage(reviews.monthly_sketches(_t(spark, data_dir, "health_citations"))), first, last)
+
+
+def facility_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All penalties and citations with every column of their source, also those no job knows."""
+    return cut_lineage(reviews.event_log({name: _t(spark, data_dir, name) for name in ("penalties", "health_citations")}))
+
+
 # ---------------------------------------------------------------- audits
 
 RAW_FACTS = ("provider_info", "penalties", "survey_dates", "survey_summary", "health_citations",
