@@ -6,11 +6,12 @@ is cut off at its ends. The sketch of a union is the larger of each two register
 alike two sets are, the more registers agree. Texts that agree in a whole band of registers are
 compared: first by the similarity that is most likely given how many registers are equal, higher
 and lower, then by their full sets. A pair of similarity 0.85 shares no band once in five million
-cases.
+cases, and less than two once in 250,000.
 
-Texts with equal sets are one node, so copies cost one row each. Within a band, every text is
-compared with the first one only; then those that are still in other groups, with each other.
-So a group of thousands of near copies costs about one comparison each.
+Texts with equal sets are one node, so copies cost one row each. Every text is first compared with
+one other only, the one that shares bands with most texts; then those that share a band but are
+still in different groups, with each other. So a group of thousands of near copies of one text
+costs about one comparison each.
 
 Null texts and texts without words have an empty set and link with nothing. A text of one or two
 words is one shingle. Rows with the same doc_id are separate texts, each with a group of its own
@@ -38,6 +39,10 @@ from rosterkit.sources import cut_lineage
 PERCENT = 85  # the least similarity of a link
 BANDS, BAND = 40, 7
 REGISTERS = BANDS * BAND
+# Estimates may lie five standard errors below the limit, so that hardly any link is lost.
+LEAST = PERCENT / 100 - 5 * (PERCENT / 100 * (1 - PERCENT / 100) / REGISTERS) ** 0.5
+CROWDED = 32  # texts in a band from which on they are compared in blocks
+BLOCK = 4096  # texts on each side of a block
 BASE, RATE = 1.001, 20.0  # of the exponential scale
 MULTIPLIERS = np.random.default_rng(85).integers(0, 1 << 31, REGISTERS, np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -116,10 +121,8 @@ def bands(nodes: DataFrame) -> DataFrame:
 
 @arrow_udf(BooleanType())
 def _likely(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> pa.Array:
-    # five standard errors below the limit, so that hardly any link is lost here
-    least = PERCENT / 100 - 5 * (PERCENT / 100 * (1 - PERCENT / 100) / REGISTERS) ** 0.5
     tables = [np.frombuffer(b"".join(c.to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in (a, b)]
-    return pa.array(likely_similarity(*tables, np.asarray(size_a), np.asarray(size_b)) >= least)
+    return pa.array(likely_similarity(*tables, np.asarray(size_a), np.asarray(size_b)) >= LEAST)
 
 
 @arrow_udf(BooleanType())
@@ -166,25 +169,60 @@ def links(docs: DataFrame, measured: DataFrame, nodes: DataFrame, pairs: DataFra
     return cut_lineage(_both_sides(likely, cut_lineage(sets)).where(_similar("shingles_a", "shingles_b")).select("a", "b"))
 
 
-def pairs_with_first(filed: DataFrame) -> DataFrame:
-    """Each node of ``filed`` (band, node) with the first node of its bands."""
-    shared = filed.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b != last")
-    return filed.join(shared, "band").where("node != b").select(F.col("node").alias("a"), "b").distinct()
+def pairs_with_hub(filed: DataFrame) -> DataFrame:
+    """Each node of ``filed`` (band, node) with the one of its bands' nodes that shares bands with most others.
 
-
-def pairs_across_groups(filed: DataFrame, groups: DataFrame) -> DataFrame:
+    What many near copies were made from is such a hub, and like most of them.
+    """
+    shared = filed.join(filed.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band")
+    weights = shared.groupBy("node").agg(F.sum("size").alias("weight"))
+    weighted = cut_lineage(shared.join(weights, "node").select("band", "node", F.struct("weight", "node").alias("place")))
+    hubs = weighted.groupBy("band").agg(F.max("place").alias("hub"))
+    return (weighted.join(hubs, "band").where("place != hub").groupBy(F.col("node").alias("a"))
+            .agg(F.max("hub").alias("hub")).select("a", F.col("hub.node").alias("b")))
+
+
+def compare_block(rows: pa.Table) -> pa.Table:
+    """Pairs of an outsider and another text of a band whose groups differ and whose registers mostly agree."""
+    outside = np.asarray(rows["outside"])
+    registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+    group = np.asarray(rows["component"].combine_chunks().dictionary_encode().indices)
+    members = np.flatnonzero(~outside)
+    a, b = [], []
+    for row in np.flatnonzero(outside):
+        alike = (registers[members] == registers[row]).sum(1) >= LEAST * REGISTERS
+        near = members[alike & (group[members] != group[row])]
+        a += [row] * len(near)
+        b += near.tolist()
+    return pa.table({"a": rows["node"].take(pa.array(a, pa.int64())), "b": rows["node"].take(pa.array(b, pa.int64()))})
+
+
+def pairs_across_groups(filed: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs of nodes in one band that ``groups`` (node, component) doesn't join yet.
 
-    Nodes outside a band's largest group meet all others, so the largest is never paired with itself.
+    Nodes outside a band's largest group meet all others, so the largest is never paired with
+    itself. In crowded bands they meet in blocks of bounded size, which return only likely pairs;
+    otherwise a pair has to share two bands.
     """
     known = filed.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = known.groupBy("band", "component").count()
-    mixed_bands = (sizes.groupBy("band").agg(F.count("*").alias("groups"), F.max_by("component", F.struct("count", "component")).alias("main"))
-                   .where("groups > 1").select("band", "main"))
+    mixed_bands = (sizes.groupBy("band").agg(F.count("*").alias("groups"), F.sum("count").alias("size"),
+                                             F.max_by("component", F.struct("count", "component")).alias("main"))
+                   .where("groups > 1").drop("groups"))
     known = cut_lineage(known.join(mixed_bands, "band"))
-    rest = known.where("component != main").select("band", F.col("node").alias("a"), F.col("component").alias("group_a"))
-    met = rest.join(known.withColumnRenamed("node", "b"), "band").where("group_a != component AND (component = main OR a < b)")
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    few = known.where(F.col("size") <= CROWDED)
+    rest = few.where("component != main").select("band", F.col("node").alias("a"), F.col("component").alias("group_a"))
+    met = rest.join(few.withColumnRenamed("node", "b"), "band").where("group_a != component AND (component = main OR a < b)")
+    met = met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).count().where("count > 1").select("a", "b")
+
+    crowded = known.where(F.col("size") > CROWDED).join(nodes.select("node", "registers"), "node")
+    parts = F.ceil(F.col("size") / BLOCK)
+    own, every = F.pmod(F.xxhash64("node"), parts), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+    columns = ["node", "component", "registers"]
+    members = crowded.select("band", own.alias("p"), every.alias("q"), F.lit(False).alias("outside"), *columns)
+    outsiders = crowded.where("component != main").select("band", every.alias("p"), own.alias("q"), F.lit(True).alias("outside"), *columns)
+    compared = members.unionByName(outsiders).groupBy("band", "p", "q").applyInArrow(compare_block, "a binary, b binary")
+    return met.unionByName(compared).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -196,8 +234,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     filled = measured.where("n_shingles > 0")
     nodes = cut_lineage(filled.select("node", "n_shingles", "registers").dropDuplicates(["node"]))
     filed = cut_lineage(bands(nodes))
-    found = links(docs, measured, nodes, pairs_with_first(filed))
-    more = links(docs, measured, nodes, pairs_across_groups(filed, connected_components(found)))
+    found = links(docs, measured, nodes, pairs_with_hub(filed))
+    more = links(docs, measured, nodes, pairs_across_groups(filed, connected_components(found), nodes))
     groups = connected_components(found.unionByName(more))
     first = filled.groupBy("node").agg(F.min("doc_id").alias("first"))
     grouped = cut_lineage(first.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from rosterkit.llm import setsketch
 
@@ -22,7 +23,10 @@ def by_hand(rows):
         yield i, len(s), min(j for (j, _), h in zip(rows, group) if h == g)
 
 
-def test_groups_by_hand(spark):
+@pytest.mark.parametrize("crowded, block", [(32, 4096), (2, 5)])
+def test_groups_by_hand(spark, crowded, block, monkeypatch):
+    monkeypatch.setattr(setsketch, "CROWDED", crowded)
+    monkeypatch.setattr(setsketch, "BLOCK", block)
     pick = random.Random(12)
     words = ["".join(pick.choices("abcdeé", k=5)) for _ in range(200)]
     texts = [None, "", " \n", "x", "X", "x y", "y x", "x y x y x y", "a" * 9000]
