@@ -21,6 +21,7 @@ from rosterkit.operators.records import first_per_key, last_per_key
 from rosterkit.operators.stats import normal_equation_sums, ols_fit, solve_normal_equations
 from rosterkit.plans import facility as fac
 from rosterkit.plans.features import OWNERSHIP_RECODE
+from rosterkit.sources.sinks import cut_lineage
 
 NO_STATE = "none"
 RATING_FEATURES = ("staffing_rating", "rn_staffing_rating", "qm_rating", "number_of_certified_beds")
@@ -172,15 +173,15 @@ def top_severity_by_state(rates: DataFrame, roster: DataFrame, k: int = 10) -> D
 def deficiency_tag_catalog(citations: DataFrame) -> DataFrame:
     """Per deficiency tag: citations, facilities, mean weight and sorted distinct descriptions.
 
-    One pre-aggregate per (tag, facility, raw description) feeds both the counts and the
+    One stored pre-aggregate per (tag, facility, raw description) feeds both the counts and the
     description list, so the citations are scanned and shuffled once, and descriptions are
     cleaned once per distinct raw value rather than once per citation.
     """
     tag = F.concat(strip("deficiency_prefix"), strip("deficiency_tag_number"))
     ev = citations.select(tag.alias("tag"), fac.keyed(citations, "health_citations").alias("ccn"),
                           severity_weight("scope_severity_code").alias("weight"), F.col("deficiency_description"))
-    base = ev.groupBy("tag", "ccn", "deficiency_description").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w"))
+    base = cut_lineage(ev.groupBy("tag", "ccn", "deficiency_description").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w")))
     per_facility = base.groupBy("tag", "ccn").agg(F.sum("n").alias("n"), F.sum("w").alias("w"))
     stats = per_facility.groupBy("tag").agg(
         F.sum("n").cast("long").alias("citations"), F.count("ccn").alias("facilities"),

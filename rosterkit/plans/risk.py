@@ -1,8 +1,8 @@
 """Risk of a penalty in the coming year, learned from what was known at past dates.
 
-Each fact extract is read once for all dates: a facility's totals at every date are
+Penalties and citations are read once for all dates: a facility's totals at every date are
 conditional aggregates of the same rows, so a facility with very many rows is combined
-before the shuffle.
+before the shuffle. Measures are parsed once and stored; each date reads the stored copy.
 """
 
 from __future__ import annotations
