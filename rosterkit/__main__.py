@@ -26,11 +26,12 @@ def main(argv=None) -> None:
     b.add_argument("--columns", type=json.loads, help='headers by table and column: {"penalties": {"fine_amount": "Levied"}}')
     b.add_argument("--zero-events", action="store_true", help="no penalties or citations count as zero")
     b.add_argument("--ignore-case", action="store_true", help="null words count in any case")
+    b.add_argument("--single-lines", action="store_true", help="no CSV value holds a line break: read large files in parallel")
     args = p.parse_args(argv)
     spark = SparkSession.builder.appName("rosterkit-build").getOrCreate()
     written = run_monthly_build(spark, args.data, args.out, dt.date.fromisoformat(args.as_of), args.months,
                                 args.min_count, args.format, args.source, args.columns, args.zero_events,
-                                args.ignore_case)
+                                args.ignore_case, not args.single_lines)
     for name, path in written.items():
         print(f"{name}\t{path}")
 

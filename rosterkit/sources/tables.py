@@ -73,7 +73,10 @@ def read_csv_extract(spark: SparkSession, path: str, columns: dict[str, str] | N
 
 
 def read_csv_tables(spark: SparkSession, data_dir: str,
-                    columns: dict[str, dict[str, str]] | None = None) -> dict[str, DataFrame]:
-    """The extracts present as ``<data_dir>/<name>.csv``; ``columns`` has a mapping by table."""
-    return {name: read_csv_extract(spark, path, (columns or {}).get(name)) for name in RAW_TABLES
+                    columns: dict[str, dict[str, str]] | None = None, multiline: bool = True) -> dict[str, DataFrame]:
+    """The extracts present as ``<data_dir>/<name>.csv``; ``columns`` has a mapping by table.
+
+    Without ``multiline``, a large file is read by many tasks, but no value may hold a line break.
+    """
+    return {name: read_csv_extract(spark, path, (columns or {}).get(name), multiline) for name in RAW_TABLES
             if exists(spark, path := os.path.join(data_dir, f"{name}.csv"))}

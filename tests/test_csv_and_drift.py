@@ -30,6 +30,19 @@ def test_csv_extract_keeps_hard_values_and_file_order(spark, scratch):
         ("1", "5", 'a "b", c\nd'), ("2", None, " x "), ("3", "7", "last")]
 
 
+def test_large_csv_files_are_read_in_parallel(spark, scratch):
+    with open(f"{scratch}/penalties.csv", "w") as out:
+        out.write("Fine Amount\n" + "".join(f"{i}\n" for i in range(20_000)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        rows = read_csv_tables(spark, scratch, multiline=False)["penalties"]
+        assert rows.rdd.getNumPartitions() > 3
+        assert [r.fine_amount for r in rows.orderBy("line_no").collect()] == [str(i) for i in range(20_000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_csv_headers_that_clash_or_lack_are_errors(spark, scratch):
     path = write(scratch, "x.csv", "Fine Amount,fine-amount\n1,2\n")
     with pytest.raises(ValueError, match="normalize"):
