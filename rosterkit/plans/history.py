@@ -1,4 +1,4 @@
-"""Month-to-month upkeep of stored tables: facility versions and facility profiles."""
+"""Month-to-month upkeep: facility versions, facility profiles, and what the publisher restated."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, functions as F
 
+from rosterkit.operators.records import union_sources
+
 VERSION = ("provider_name", "parent_organization_name", "ownership_type", "number_of_certified_beds")
 AGE = "days_since_last_health_survey"  # moves by itself from month to month
 TOLERANCE = 1e-6
@@ -63,3 +65,32 @@ def apply_changes(stored: DataFrame, new: DataFrame, changes: DataFrame) -> Data
     same = stored.join(changes, "ccn", "left_anti").drop(AGE).join(new.select("ccn", AGE), "ccn")
     replaced = new.join(changes.where("change != 'removed'"), "ccn", "left_semi")
     return same.select(new.columns).unionByName(replaced)
+
+
+def restatements(extracts: dict[str, tuple[DataFrame, DataFrame]], until: dt.date,
+                 since: dict[str, dt.date], tolerance: float = 1e-4) -> DataFrame:
+    """What changed in history between two extracts of the same sources: revised, withdrawn and added rows.
+
+    ``extracts`` maps each source to its typed rows (ccn, event_date, item, amount, received_at)
+    before and now. Only rows received from ``since`` (where the source has one) to ``until``
+    count, in UTC days: later ones are new arrivals, earlier ones may have left the publisher's
+    window. Rows are counted and summed per facility, day and item in one pass over both
+    extracts; groups that agree within ``tolerance`` drop out. Repeated rows count each time.
+    """
+    def midnight(day: dt.date):
+        return F.lit(dt.datetime.combine(day, dt.time(), dt.timezone.utc))
+
+    rows = []
+    for source, versions in extracts.items():
+        for now, version in enumerate(versions):
+            kept = version.where(F.col("received_at") < midnight(until + dt.timedelta(days=1)))
+            if source in since:
+                kept = kept.where(F.col("received_at") >= midnight(since[source]))
+            rows.append(kept.select(F.lit(source).alias("source"), "ccn", "event_date", "item",
+                                    F.col("amount").cast("double").alias("amount"), F.lit(bool(now)).alias("now")))
+    sides = {"before": ~F.col("now"), "now": F.col("now")}
+    totals = union_sources(rows).groupBy("source", "ccn", "event_date", "item").agg(
+        *[F.count_if(side).alias(f"rows_{name}") for name, side in sides.items()],
+        *[F.coalesce(F.sum(F.when(side, F.col("amount"))), F.lit(0.0)).alias(f"amount_{name}") for name, side in sides.items()])
+    moved = F.abs(F.col("amount_now") - F.col("amount_before")) > tolerance
+    return totals.where((F.col("rows_before") != F.col("rows_now")) | moved)

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rosterkit.operators import features as ops
+from rosterkit.operators.neighbours import nearest_rows
 from rosterkit.operators.stats import pair_correlations, target_correlations
 from rosterkit.plans import audits, drift, history, reports, reviews, risk
 from rosterkit.plans import facility as fac
@@ -444,6 +445,33 @@ def measure_warning_power(spark: SparkSession, data_dir: str, as_of: dt.date = A
     return reviews.warning_power(readings, long.select("measure_id"), _signs(spark, data_dir))
 
 
+def extract_restatements(spark: SparkSession, data_dir: str, until: dt.date = dt.date(2025, 8, 31)) -> DataFrame:
+    """Penalties, citations and scores that the publisher revised or withdrew since the last extract."""
+    def penalties(df: DataFrame) -> DataFrame:
+        return fac.penalty_events(df).selectExpr("ccn", "penalty_date AS event_date", "penalty_type AS item", "fine_amount AS amount", "received_at")
+
+    def citations(df: DataFrame) -> DataFrame:
+        return reviews.tagged_citations(df).selectExpr("ccn", "survey_date AS event_date", "tag AS item", "weight AS amount", "received_at")
+
+    def scores(df: DataFrame) -> DataFrame:
+        return fac.measure_rows(df, "", extra=("received_at",)).selectExpr(
+            "ccn", "period_end AS event_date", "measure_id AS item", "value AS amount", "received_at")
+
+    typed = {"penalties": penalties, "health_citations": citations, "qm_claims": scores, "qm_mds": scores}
+    extracts = {name: (read(_t(spark, data_dir, f"prev_{name}")), read(_t(spark, data_dir, name))) for name, read in typed.items()}
+    window = {"health_citations": dt.date(2022, 7, 1), "qm_claims": dt.date(2023, 7, 1), "qm_mds": dt.date(2023, 7, 1)}
+    return history.restatements(extracts, until, window)
+
+
+def comparable_facilities(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, months: int = MONTHS, peers: int = 10) -> DataFrame:
+    """The facilities most like each roster facility over all filled numeric features, nearest first."""
+    cols = list(feat.imputed_features(months))
+    scaled = ops.standard_scale(cut_lineage(feature_numeric_imputation(spark, data_dir, as_of, months)), cols)
+    point = F.array(*[F.coalesce(F.col(c), F.lit(0.0)) for c in cols])
+    near = nearest_rows(scaled.select("ccn", point.alias("point")), "ccn", "point", peers)
+    return near.withColumnRenamed("peer", "peer_ccn")
+
+
 def penalty_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per facility and penalty day: fines, and the citations of the 90 days before."""
     return reviews.penalty_causes(_t(spark, data_dir, "penalties"), _t(spark, data_dir, "health_citations"))

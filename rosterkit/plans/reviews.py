@@ -75,10 +75,14 @@ def penalty_causes(penalties: DataFrame, citations: DataFrame, days: int = 90) -
     return fines.join(sums, ["ccn", "penalty_date"], "left").fillna(0, ["citations", "severity_weight"])
 
 
+def tagged_citations(citations: DataFrame) -> DataFrame:
+    """Typed citation rows with the deficiency's whole tag."""
+    return fac.citation_events(citations.withColumn("tag", F.concat(strip("deficiency_prefix"), strip("deficiency_tag_number"))), keep=("tag",))
+
+
 def cited_tags(citations: DataFrame) -> DataFrame:
     """(ccn, tag, survey_date, weight) of citations with a facility and a date."""
-    events = fac.citation_events(citations.withColumn("tag", F.concat(strip("deficiency_prefix"), strip("deficiency_tag_number"))), keep=("tag",))
-    return events.where("ccn IS NOT NULL AND survey_date IS NOT NULL").select("ccn", "tag", "survey_date", "weight")
+    return tagged_citations(citations).where("ccn IS NOT NULL AND survey_date IS NOT NULL").select("ccn", "tag", "survey_date", "weight")
 
 
 def repeat_spells(citations: DataFrame, as_of: dt.date, gap: int = SPELL_GAP) -> DataFrame:
