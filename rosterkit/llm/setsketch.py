@@ -6,12 +6,13 @@ is cut off at its ends. The sketch of a union is the larger of each two register
 alike two sets are, the more registers agree. Texts that agree in a whole band of registers are
 compared: first by the similarity that is most likely given how many registers are equal, higher
 and lower, then by their full sets. A pair of similarity 0.85 shares no band once in five million
-cases, and less than two once in 250,000.
+cases.
 
 Texts with equal sets are one node, so copies cost one row each. Every text is first compared with
 one other only, the one that shares bands with most texts; then those that share a band but are
 still in different groups, with each other. So a group of thousands of near copies of one text
-costs about one comparison each.
+costs about one comparison each. Where many texts share a band, they meet in blocks of bounded
+size, which compare full sets at once and return no more links than they have texts.
 
 Null texts and texts without words have an empty set and link with nothing. A text of one or two
 words is one shingle. Rows with the same doc_id are separate texts, each with a group of its own
@@ -40,8 +41,9 @@ BANDS, BAND = 40, 7
 REGISTERS = BANDS * BAND
 # Estimates may lie five standard errors below the limit, so that hardly any link is lost.
 LEAST = PERCENT / 100 - 5 * (PERCENT / 100 * (1 - PERCENT / 100) / REGISTERS) ** 0.5
-CROWDED = 32  # texts in a band from which on they are compared in blocks
+CROWDED = 4  # texts in a band above which they are compared in blocks
 BLOCK = 4096  # texts on each side of a block
+SHORT = 512  # shingles of a text up to which its full set goes along into the blocks
 BASE, RATE = 1.001, 20.0  # of the exponential scale
 MULTIPLIERS = np.random.default_rng(85).integers(0, 1 << 31, REGISTERS, np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -104,7 +106,7 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def bands(nodes: DataFrame) -> DataFrame:
-    """(band, node): what each node of ``nodes`` (node, registers) is filed under."""
+    """(band, number, node): what each node of ``nodes`` (node, registers) is filed under, and which of its bands that is."""
 
     def file_under(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,9 +115,10 @@ def bands(nodes: DataFrame) -> DataFrame:
             for i in range(BAND):
                 keys = pair_hashes(keys, registers[:, :, i].astype(np.uint64))
             node = batch.column("node").take(pa.array(np.repeat(np.arange(len(registers)), BANDS)))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), node], ["band", "node"])
+            number = np.tile(np.arange(BANDS, dtype=np.int32), len(registers))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(number), node], ["band", "number", "node"])
 
-    return nodes.select("node", "registers").mapInArrow(file_under, "band long, node binary")
+    return nodes.select("node", "registers").mapInArrow(file_under, "band long, number int, node binary")
 
 
 @arrow_udf(BooleanType())
@@ -137,7 +140,7 @@ def _id_hash() -> F.Column:
     return F.xxhash64("doc_id")
 
 
-def full_sets(docs: DataFrame, wanted: Broadcast) -> DataFrame:
+def parsed_sets(docs: DataFrame, wanted: Broadcast) -> DataFrame:
     """(node, shingles) of the rows whose hashed id may be ``wanted``; no other text is parsed."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,6 +154,13 @@ def full_sets(docs: DataFrame, wanted: Broadcast) -> DataFrame:
     return docs.select(_id_hash().alias("hash"), "text").mapInArrow(measure, "node binary, shingles binary")
 
 
+def full_sets(docs: DataFrame, measured: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(node, shingles) of the ``wanted`` (node), each from one of its texts."""
+    one_each = measured.select("node", "doc_id").join(wanted, "node").groupBy("node").agg(F.min(_id_hash()).alias("hash"))
+    sets = parsed_sets(docs, bit_map(one_each.select("hash")))
+    return cut_lineage(sets.join(wanted, "node", "left_semi").dropDuplicates(["node"]))
+
+
 def _both_sides(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with the columns of ``values`` (node, ...) for each side, ending in _a and _b."""
     for side in "ab":
@@ -162,10 +172,8 @@ def links(docs: DataFrame, measured: DataFrame, nodes: DataFrame, pairs: DataFra
     """Those of ``pairs`` (a, b) whose full sets are similar."""
     likely = cut_lineage(_both_sides(pairs, nodes).where(_likely("registers_a", "registers_b", "n_shingles_a", "n_shingles_b"))
                          .select("a", "b"))
-    involved = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    one_each = measured.select("node", "doc_id").join(involved, "node").groupBy("node").agg(F.min(_id_hash()).alias("hash"))
-    sets = full_sets(docs, bit_map(one_each.select("hash"))).join(involved, "node", "left_semi").dropDuplicates(["node"])
-    return cut_lineage(_both_sides(likely, cut_lineage(sets)).where(_similar("shingles_a", "shingles_b")).select("a", "b"))
+    sets = full_sets(docs, measured, likely.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    return cut_lineage(_both_sides(likely, sets).where(_similar("shingles_a", "shingles_b")).select("a", "b"))
 
 
 def pairs_with_hub(filed: DataFrame) -> DataFrame:
@@ -181,47 +189,75 @@ def pairs_with_hub(filed: DataFrame) -> DataFrame:
             .agg(F.max("hub").alias("hub")).select("a", F.col("hub.node").alias("b")))
 
 
+def similar_sets(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Which of the ``others`` are similar to a set; all are sorted and none is empty."""
+    every, sizes = np.concatenate(others), np.array([len(s) for s in others])
+    found = own[np.minimum(np.searchsorted(own, every), len(own) - 1)] == every
+    both = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return 100 * both >= PERCENT * (len(own) + sizes - both)
+
+
 def compare_block(rows: pa.Table) -> pa.Table:
-    """Pairs of an outsider and another text of a band whose groups differ and whose registers mostly agree."""
-    outside = np.asarray(rows["outside"])
+    """Links and possible links (a, b, sure) between texts of a band whose groups differ.
+
+    Each pair is compared only in the first band that it shares. A link joins two groups, so
+    those that would join them again are left out. Pairs with a long text are returned unsure.
+    """
+    outside, main = np.asarray(rows["outside"]), np.asarray(rows["main"])
     registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
-    group = np.asarray(rows["component"].combine_chunks().dictionary_encode().indices)
-    members = np.flatnonzero(~outside)
-    a, b = [], []
+    sets = [np.frombuffer(s or b"", np.uint64) for s in rows["shingles"].to_pylist()]
+    short = np.array([len(s) > 0 for s in sets])
+    group = np.array(rows["component"].combine_chunks().dictionary_encode().indices)
+    order = np.unique(np.array(rows["node"].to_pylist(), object), return_inverse=True)[1]
+    members, number = np.flatnonzero(~outside), rows["number"][0].as_py()
+    found = []
     for row in np.flatnonzero(outside):
-        alike = (registers[members] == registers[row]).sum(1) >= LEAST * REGISTERS
-        near = members[alike & (group[members] != group[row])]
-        a += [row] * len(near)
-        b += near.tolist()
-    return pa.table({"a": rows["node"].take(pa.array(a, pa.int64())), "b": rows["node"].take(pa.array(b, pa.int64()))})
-
-
-def pairs_across_groups(filed: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes in one band that ``groups`` (node, component) doesn't join yet.
+        apart = members[(group[members] != group[row]) & (main[members] | (order[members] < order[row]))]
+        equal = registers[apart] == registers[row]
+        first = equal.reshape(-1, BANDS, BAND).all(2).argmax(1) == number
+        near = apart[first & (equal.sum(1) >= LEAST * REGISTERS)]
+        known = near[short[near] & short[row]]
+        unsure = near[~(short[near] & short[row])].tolist()
+        linked = known[similar_sets(sets[row], [sets[i] for i in known])].tolist() if len(known) else []
+        for other in linked:
+            if group[other] != group[row]:
+                group[group == group[other]] = group[row]
+                found.append((row, other, True))
+        found += [(row, other, False) for other in unsure]
+    a, b, sure = zip(*found) if found else ((), (), ())
+    return pa.table({"a": rows["node"].take(pa.array(a, pa.int64())), "b": rows["node"].take(pa.array(b, pa.int64())),
+                     "sure": pa.array(sure, pa.bool_())})
+
+
+def links_across_groups(docs: DataFrame, measured: DataFrame, filed: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links (a, b) between nodes in one band that ``groups`` (node, component) doesn't join yet.
 
     Nodes outside a band's largest group meet all others, so the largest is never paired with
-    itself. In crowded bands they meet in blocks of bounded size, which return only likely pairs;
-    otherwise a pair has to share two bands.
+    itself. Links that join the same two groups again may be missing.
     """
     known = filed.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = known.groupBy("band", "component").count()
     mixed_bands = (sizes.groupBy("band").agg(F.count("*").alias("groups"), F.sum("count").alias("size"),
-                                             F.max_by("component", F.struct("count", "component")).alias("main"))
+                                             F.max_by("component", F.struct("count", "component")).alias("largest"))
                    .where("groups > 1").drop("groups"))
-    known = cut_lineage(known.join(mixed_bands, "band"))
+    known = cut_lineage(known.join(mixed_bands, "band").withColumn("main", F.expr("component = largest")).drop("largest"))
     few = known.where(F.col("size") <= CROWDED)
-    rest = few.where("component != main").select("band", F.col("node").alias("a"), F.col("component").alias("group_a"))
-    met = rest.join(few.withColumnRenamed("node", "b"), "band").where("group_a != component AND (component = main OR a < b)")
-    met = met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).count().where("count > 1").select("a", "b")
+    rest = few.where("NOT main").select("band", F.col("node").alias("a"), F.col("component").alias("group_a"))
+    met = rest.join(few.withColumnRenamed("node", "b"), "band").where("group_a != component AND (main OR a < b)").select("a", "b")
 
-    crowded = known.where(F.col("size") > CROWDED).join(nodes.select("node", "registers"), "node")
+    crowded = known.where(F.col("size") > CROWDED)
+    short = nodes.where(F.col("n_shingles") <= SHORT).join(crowded.select("node").distinct(), "node").select("node")
+    carried = nodes.select("node", "registers").join(full_sets(docs, measured, short), "node", "left")
+    crowded = crowded.join(carried, "node")
     parts = F.ceil(F.col("size") / BLOCK)
     own, every = F.pmod(F.xxhash64("node"), parts), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
-    columns = ["node", "component", "registers"]
+    columns = ["number", "node", "component", "main", "registers", "shingles"]
     members = crowded.select("band", own.alias("p"), every.alias("q"), F.lit(False).alias("outside"), *columns)
-    outsiders = crowded.where("component != main").select("band", every.alias("p"), own.alias("q"), F.lit(True).alias("outside"), *columns)
-    compared = members.unionByName(outsiders).groupBy("band", "p", "q").applyInArrow(compare_block, "a binary, b binary")
-    return met.unionByName(compared).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    outsiders = crowded.where("NOT main").select("band", every.alias("p"), own.alias("q"), F.lit(True).alias("outside"), *columns)
+    compared = cut_lineage(members.unionByName(outsiders).groupBy("band", "p", "q").applyInArrow(compare_block, "a binary, b binary, sure boolean"))
+    unsure = met.unionByName(compared.where("NOT sure").select("a", "b"))
+    unsure = unsure.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return links(docs, measured, nodes, unsure).unionByName(compared.where("sure").select("a", "b"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -234,7 +270,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     nodes = cut_lineage(filled.select("node", "n_shingles", "registers").dropDuplicates(["node"]))
     filed = cut_lineage(bands(nodes))
     found = links(docs, measured, nodes, pairs_with_hub(filed))
-    more = links(docs, measured, nodes, pairs_across_groups(filed, connected_components(found), nodes))
+    more = links_across_groups(docs, measured, filed, connected_components(found), nodes)
     groups = connected_components(found.unionByName(more))
     first = filled.groupBy("node").agg(F.min("doc_id").alias("first"))
     grouped = cut_lineage(first.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))

@@ -23,8 +23,9 @@ def by_hand(rows):
         yield i, len(s), min(j for (j, _), h in zip(rows, group) if h == g)
 
 
-@pytest.mark.parametrize("crowded, block", [(32, 4096), (2, 5)])
-def test_groups_by_hand(spark, crowded, block, monkeypatch):
+@pytest.mark.parametrize("crowded, block, short", [(4, 4096, 512), (1, 5, 512), (1, 5, 40), (99, 1, 1)])
+def test_groups_by_hand(spark, crowded, block, short, monkeypatch):
+    monkeypatch.setattr(setsketch, "SHORT", short)
     monkeypatch.setattr(setsketch, "CROWDED", crowded)
     monkeypatch.setattr(setsketch, "BLOCK", block)
     pick = random.Random(12)
