@@ -36,6 +36,7 @@ from rosterkit.sources import cut_lineage
 SPAN = 100
 GRAM = 32
 CROWDED = 256  # unequal runs in a bucket, as one task sees it, from which on it is dealt by string
+GROUP_BYTES = 64 << 20  # texts that one group holds on average, at most
 BLOCK = 1 << 17  # strings of a document that are looked at together
 LAST = (1 << 63) - 1
 
@@ -185,7 +186,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ``row`` holds the columns of ``docs`` without the text, and ``kept`` the bytes of the text
     that no repeated string covers, joined.
     """
-    buckets = 16 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # A group is held in memory, so their number follows the texts and not only the partitions.
+    buckets = max(16 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // GROUP_BYTES) + 1
     doc = F.coalesce("doc_id", F.lit(LAST))
     rows = docs.select(doc.alias("doc"), F.hash("text").alias("copy"), "text", F.pmod(doc, F.lit(buckets)).alias("bucket"),
                        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))

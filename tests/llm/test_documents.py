@@ -51,6 +51,7 @@ def by_text(result, *columns):
 @pytest.mark.parametrize("crowded", [256, 1])
 def test_repeated_spans(docs, rows, no_docs, crowded, monkeypatch):
     monkeypatch.setattr(repeated_spans, "CROWDED", crowded)
+    monkeypatch.setattr(repeated_spans, "GROUP_BYTES", 100 * crowded)
     first, want = {}, []
     at = [((1 << 63) - 1 if i is None else i, i, (text or "").encode()) for i, text in rows]
     for key, _, text in at:
