@@ -100,7 +100,7 @@ def overdue_inspections(spark: SparkSession, source_dir: str, clock_dir: str, ou
     # A facility's repeated days are dropped before its rows meet.
     alerts = timed.dropDuplicates(["ccn", "day"]).groupBy("ccn").applyInPandasWithState(
         _watch(allowed), ALERT_SCHEMA, "days array<int>, alerted int", "append", GroupStateTimeout.EventTimeTimeout)
-    return _finish([_run(alerts, out_dir, "overdue", "append", available_now)], available_now)
+    return _finish([_run(alerts, out_dir, "overdue", "append", available_now, ["ccn"])], available_now)
 
 
 def read_overdue(spark: SparkSession, out_dir: str) -> DataFrame:
