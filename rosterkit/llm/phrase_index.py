@@ -4,7 +4,9 @@ The index is split by document: each row holds the postings of some megabytes of
 is, for each term the places where it stands in the joined words of that part. A phrase is
 looked up in a part by taking the postings of its rarest term, moved back by the term's place
 in the phrase, and keeping those starts that the other terms confirm, rarest first. With a
-slop, a term may stand up to so many words from its place. No posting is ever shuffled.
+slop, a term may stand up to so many words from its place. No posting is ever shuffled. The places
+are stored as the bytes of 32-bit integers, as arrays of millions of numbers would take a reader
+several times that memory, and in small row groups, since a reader loads a whole one at once.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. Null texts
 have no words. Phrases without words match nothing, and repeated rows are judged one by one.
@@ -29,7 +31,10 @@ WINDOW = 10
 ITEMS_AT_ONCE = 5_000
 LETTERS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()  # maps a byte to its letter or a space
 INDEX = ("part string, doc_ids array<long>, doc_ends array<int>, terms array<binary>, "
-         "term_ends array<int>, places array<int>")
+         "term_ends array<int>, places binary")
+# A row takes megabytes, so the writer has to look at the size after every row, not after a hundred.
+SMALL_GROUPS = {"parquet.block.size": 16 << 20, "parquet.block.size.row.check.min": 1, "parquet.block.size.row.check.max": 1,
+                "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -52,14 +57,14 @@ def build_index(docs: DataFrame) -> DataFrame:
             found = np.concatenate(found)
             row = {"part": f"{task}-{parts}", "doc_ids": batch.column("doc_id").to_pylist(),
                    "doc_ends": ends, "terms": list(numbers), "term_ends": np.cumsum(np.bincount(found, minlength=len(numbers))),
-                   "places": np.argsort(found, kind="stable").astype(np.int32)}
+                   "places": np.argsort(found, kind="stable").astype("<i4").tobytes()}
             parts += 1
             yield pa.RecordBatch.from_pylist([row], pa.schema([
                 ("part", pa.string()), ("doc_ids", pa.list_(pa.int64())),
                 ("doc_ends", pa.list_(pa.int32())), ("terms", pa.list_(pa.binary())),
-                ("term_ends", pa.list_(pa.int32())), ("places", pa.list_(pa.int32()))]))
+                ("term_ends", pa.list_(pa.int32())), ("places", pa.binary())]))
 
-    return cut_lineage(docs.select("doc_id", "text").mapInArrow(index, INDEX))
+    return cut_lineage(docs.select("doc_id", "text").mapInArrow(index, INDEX), **SMALL_GROUPS)
 
 
 def term_counts(index: DataFrame) -> DataFrame:
@@ -120,7 +125,8 @@ def find_phrases(index: DataFrame, items: list[tuple[int, list[bytes]]], window:
         plans, wanted = shared.value
         for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
             part, ids, doc_ends, terms, term_ends, places = (c[0] for c in row.columns)
-            places, doc_ends = (np.asarray(c.values, np.int64) for c in (places, doc_ends))
+            places = np.frombuffer(places.as_buffer(), "<i4").astype(np.int64)
+            doc_ends = np.asarray(doc_ends.values, np.int64)
             asked = np.flatnonzero(pa.compute.is_in(terms.values, wanted))
             ends = np.concatenate([[0], np.asarray(term_ends.values)])
             postings = {term: places[ends[i]:ends[i + 1]] for term, i in zip(terms.values.take(pa.array(asked)).to_pylist(), asked)}
