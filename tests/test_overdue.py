@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pandas as pd
+
 from rosterkit.streaming import overdue
 
 SCHEMA = "cms_certification_number_ccn string, health_survey_date string, prior_health_survey_date string"
@@ -47,3 +49,28 @@ def test_alerts_follow_the_clock(spark, scratch):
     assert run([("015009", "2025-02-01", None)]) == {"015010": ("2024-06-01", "2025-08-25")}
     assert raised() == 2
     assert run([], "2030-01-01") == {"015009": ("2025-02-01", "2026-04-27"), "015012": ("2025-04-01", "2026-06-25")}
+
+
+class State:
+    """Stands in for the state of one group of facilities."""
+
+    exists = hasTimedOut = False
+
+    def getCurrentWatermarkMs(self):
+        return 1_000 * overdue.DAY_MS
+
+    def update(self, held):
+        self.get, self.exists = held, True
+
+    def setTimeoutTimestamp(self, at):
+        self.wakes = at // overdue.DAY_MS
+
+
+def test_one_call_watches_many_facilities():
+    state, watch = State(), overdue._watch(450)
+    rows = pd.DataFrame({"ccn": ["a", "b", "b", "c", "d"], "day": [100, 100, 900, 540, 700]})
+    raised = [ccn for alerts in watch((3,), iter([rows]), state) for ccn in alerts["ccn"]]
+    assert raised == ["a", "c"] and state.wakes == 700 + 450
+    newer = pd.DataFrame({"ccn": ["a"], "day": [990]})
+    (withdrawn,) = watch((3,), iter([newer]), state)
+    assert withdrawn[["ccn", "overdue"]].values.tolist() == [["a", False]]
