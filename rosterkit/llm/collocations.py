@@ -6,10 +6,10 @@ chunk reaches some words into the next one, so no phrase is cut; those words als
 dictionary of chunks by themselves with the weight -1, so that they count once. Phrases are
 counted inside the distinct chunks only, times the chunk's weight.
 
-A phrase can't be more frequent than its parts. So pairs are counted only where both words are
-frequent, and longer phrases only where all their pairs are. Which words and pairs may be
-frequent is told by a bit map of fixed size: it never denies a frequent one, and those it lets
-through by mistake are dropped once they are counted. All counts are exact.
+A phrase can't be more frequent than its parts. So phrases are counted only where all their words
+and pairs may be frequent, which bit maps of fixed size tell. The one of pairs comes from counts by
+hash, which take far less room than the pairs themselves. A map never denies a frequent word or pair,
+and those it lets through by mistake are dropped once they are counted. All counts are exact.
 
 Null texts hold no words and a null ``lang`` counts as ``und``. Repeated rows count each time,
 also those with one id. No other column is read.
@@ -26,8 +26,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window, functions as F
 
-from rosterkit.llm.columns import as_bytes, slices
-from rosterkit.llm.hashes import bit_map, may_hold, mixed, pair_hashes, text_hashes
+from rosterkit.llm.columns import as_bytes, joined, slices
+from rosterkit.llm.hashes import bit_map, frequency_map, may_hold, mixed, pair_hashes, slot_counts, text_hashes
 from rosterkit.sources import cut_lineage
 
 LONGEST = 5  # words in a phrase
@@ -108,53 +108,62 @@ def phrase_counts(chunks: DataFrame, sizes: range, words=None, pairs=None) -> Da
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "chunk"):
-                found = Words(part.column("lang"), part.column("chunk"))
-                weight = np.asarray(part.column("weight"))[found.row]
-                good = found.real
-                if words is not None:
-                    good = good & may_hold(words, found.hash)[found.number]
-                phrase, members = found.number, [np.arange(len(found.text))]  # of each distinct phrase
-                joined = good[:-1] & good[1:] & (found.row[:-1] == found.row[1:])
-                if pairs is not None:
-                    both = pair_hashes(found.hash[found.number[:-1]], found.hash[found.number[1:]])
-                    joined &= may_hold(pairs, both)
-                start = np.flatnonzero(good)
-                phrase = phrase[start]
-                for size in range(1, sizes.stop):
-                    if size > 1:
-                        longer = start + size - 2 < len(joined)
-                        longer[longer] = joined[start[longer] + size - 2]
-                        start, phrase = start[longer], phrase[longer]
-                        last = found.number[start + size - 1]
-                        kinds = max(1, len(found.text))
-                        new, phrase = distinct(phrase * kinds + last)
-                        members = [m[new // kinds] for m in members] + [new % kinds]
-                    if size in sizes:
-                        n = np.bincount(phrase, weight[start], len(members[0])).astype(np.int64)
-                        some = np.flatnonzero(n)
-                        texts = [found.text.take(pa.array(m[some])) for m in members]
-                        joint = pc.binary_join_element_wise(*texts, " ") if size > 1 else texts[0]
-                        yield pa.RecordBatch.from_arrays(
-                            [found.lang.take(pa.array(members[0][some])), joint, pa.array(n[some])], ["lang", "phrase", "n"])
+        for part in joined(batches, "chunk"):
+            found = Words(part.column("lang"), part.column("chunk"))
+            weight = np.asarray(part.column("weight"))[found.row]
+            good = found.real
+            if words is not None:
+                good = good & may_hold(words, found.hash)[found.number]
+            phrase, members = found.number, [np.arange(len(found.text))]  # of each distinct phrase
+            together = good[:-1] & good[1:] & (found.row[:-1] == found.row[1:])
+            if pairs is not None:
+                both = pair_hashes(found.hash[found.number[:-1]], found.hash[found.number[1:]])
+                together &= may_hold(pairs, both)
+            start = np.flatnonzero(good)
+            phrase = phrase[start]
+            for size in range(1, sizes.stop):
+                if size > 1:
+                    longer = start + size - 2 < len(together)
+                    longer[longer] = together[start[longer] + size - 2]
+                    start, phrase = start[longer], phrase[longer]
+                    last = found.number[start + size - 1]
+                    kinds = max(1, len(found.text))
+                    new, phrase = distinct(phrase * kinds + last)
+                    members = [m[new // kinds] for m in members] + [new % kinds]
+                if size in sizes:
+                    n = np.bincount(phrase, weight[start], len(members[0])).astype(np.int64)
+                    some = np.flatnonzero(n)
+                    texts = [found.text.take(pa.array(m[some])) for m in members]
+                    joint = pc.binary_join_element_wise(*texts, " ") if size > 1 else texts[0]
+                    yield pa.RecordBatch.from_arrays(
+                        [found.lang.take(pa.array(members[0][some])), joint, pa.array(n[some])], ["lang", "phrase", "n"])
 
     counted = chunks.mapInArrow(count, "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where("n > 0")
 
 
-def phrase_map(phrases: DataFrame) -> Broadcast:
-    """A bit map of the words or pairs in ``phrases`` (lang, phrase)."""
+def word_map(words: DataFrame) -> Broadcast:
+    """A bit map of the words in ``words`` (lang, phrase)."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                words = zip(*(text.split(" ") for text in batch.column("phrase").to_pylist()))
-                hashes = [word_hashes(batch.column("lang"), pa.array(column, pa.string())) for column in words]
-                both = pair_hashes(*hashes) if len(hashes) == 2 else hashes[0]
-                yield pa.RecordBatch.from_arrays([pa.array(both.view(np.int64))], ["hash"])
+        for batch in filter(len, batches):
+            yield pa.RecordBatch.from_arrays([pa.array(word_hashes(*batch.columns).view(np.int64))], ["hash"])
+
+    return bit_map(words.select("lang", "phrase").mapInArrow(hashed, "hash long"))
+
+
+def pair_map(chunks: DataFrame, words: Broadcast, least: int) -> Broadcast:
+    """A bit map of the pairs of ``words`` that may occur ``least`` times."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in joined(batches, "chunk"):
+            found = Words(part.column("lang"), part.column("chunk"))
+            good = found.real & may_hold(words, found.hash)[found.number]
+            first = np.flatnonzero(good[:-1] & good[1:] & (found.row[:-1] == found.row[1:]))
+            both = pair_hashes(found.hash[found.number[first]], found.hash[found.number[first + 1]])
+            yield slot_counts(both, np.asarray(part.column("weight"))[found.row[first]])
 
-    return bit_map(phrases.select("lang", "phrase").mapInArrow(hashed, "hash long"))
+    return frequency_map(chunks.mapInArrow(count, "block int, slots binary, counts binary"), least)
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFrame]:
@@ -168,10 +177,9 @@ def frequent_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, Data
     totals = every.groupBy("lang").agg(F.sum("n").alias("total"))
     enough = F.col("n") >= least
     words = every.where(enough)
-    word_map = phrase_map(words)
-    pairs = cut_lineage(phrase_counts(chunks, range(2, 3), word_map).where(enough))
-    longer = phrase_counts(chunks, range(3, LONGEST + 1), word_map, phrase_map(pairs)).where(enough)
-    found = cut_lineage(words.unionByName(pairs).unionByName(longer))
+    frequent = word_map(words)
+    phrases = phrase_counts(chunks, range(2, LONGEST + 1), frequent, pair_map(chunks, frequent, least)).where(enough)
+    found = cut_lineage(words.unionByName(phrases))
     return found.withColumn("size", F.size(F.split("phrase", " "))), totals
 
 

@@ -31,6 +31,23 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20) -> Ite
         yield batch.slice(start)
 
 
+def joined(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts hold up to about ``most_bytes``, so small ones are put together.
+
+    What a task adds up for each batch then comes in fewer rows.
+    """
+    held, size = [], 0
+    for part in (part for batch in batches for part in slices(batch, column, most_bytes)):
+        own = part.column(column).nbytes
+        if held and size + own > most_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        held.append(part)
+        size += own
+    if held:
+        yield pa.concat_batches(held)
+
+
 def free_name(columns: list[str], name: str) -> str:
     """``name``, made longer until no column is called so in any case."""
     taken = {c.lower() for c in columns}

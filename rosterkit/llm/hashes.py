@@ -1,4 +1,4 @@
-"""Hashes of whole Arrow columns, and bit maps of fixed size that tell which hashes may be listed."""
+"""Hashes of whole Arrow columns, and bit maps of fixed size that tell which hashes may be listed or frequent."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
 SLOT_BITS = 27  # a bit map of 16 MB
+BLOCK_BITS = 16  # slots of a block, whose counts are added up together
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -46,6 +47,37 @@ def bit_map(hashes: DataFrame) -> Broadcast:
     return hashes.sparkSession.sparkContext.broadcast(bytes(bits))
 
 
+def slot_counts(hashes: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+    """(block, slots, counts): the summed weights of all hashes in each slot, packed by block."""
+    slots, place = np.unique(hashes >> np.uint64(64 - SLOT_BITS), return_inverse=True)
+    counts = np.bincount(place, weights, len(slots)).astype("<i8")
+    blocks = (slots >> np.uint64(BLOCK_BITS)).astype(np.int32)
+    starts = np.flatnonzero(np.diff(blocks, prepend=-1))
+    rows = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(blocks)])]
+    low = slots.astype("<u2")  # the bits within a block
+    return pa.RecordBatch.from_arrays(
+        [pa.array(blocks[starts]), pa.array([low[row].tobytes() for row in rows], pa.binary()),
+         pa.array([counts[row].tobytes() for row in rows], pa.binary())], ["block", "slots", "counts"])
+
+
+def frequency_map(counts: DataFrame, least: int) -> Broadcast:
+    """Broadcast which slots hold ``least`` or more, by the rows of ``slot_counts``.
+
+    As a slot's count is at least that of each hash in it, no frequent hash is missed. Its size
+    doesn't depend on the number of hashes.
+    """
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        slots, own = (np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in (("slots", "<u2"), ("counts", "<i8")))
+        enough = np.bincount(slots, own, 1 << BLOCK_BITS) >= least
+        return pa.table({"block": rows["block"][:1], "bits": pa.array([np.packbits(enough, bitorder="little").tobytes()], pa.binary())})
+
+    bits, size = bytearray(1 << SLOT_BITS - 3), 1 << BLOCK_BITS - 3
+    for row in counts.groupBy("block").applyInArrow(add_up, "block int, bits binary").toLocalIterator():  # at most 2,048 blocks of 8 KB
+        bits[row.block * size:(row.block + 1) * size] = row.bits
+    return counts.sparkSession.sparkContext.broadcast(bytes(bits))
+
+
 def may_hold(bits: Broadcast, hashes: np.ndarray) -> np.ndarray:
     """Whether each unsigned hash may be among those of a bit map; False is certain."""
     slots = hashes >> np.uint64(64 - SLOT_BITS)

@@ -4,7 +4,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from rosterkit.llm import collocations
+from rosterkit.llm.columns import joined
+from rosterkit.llm.hashes import may_hold, pair_hashes
 
 
 def by_hand(rows, least, most):
@@ -70,3 +74,25 @@ def test_products_beyond_64_bits(spark):
     a, l, r, total = 10**12 + 7, 10**13 + 9, 3 * 10**12 + 1, 10**16 - 3
     row = spark.createDataFrame([(a, l, r, total)], "a long, l long, r long, total long").selectExpr(collocations.SCORE).first()
     assert row[0] == 1000 * a * total // (l * r)
+
+
+def test_pairs_are_told_by_counts_of_their_hashes(spark):
+    chunks = spark.createDataFrame([("en", "red fox runs", 3), ("en", "red fox", 2), ("en", "fox runs", -1), ("de", "red fox", 4)],
+                                   "lang string, chunk string, weight long").repartition(3)
+    words = collocations.word_map(chunks.selectExpr("lang", "explode(split(chunk, ' ')) AS phrase"))
+    pairs = collocations.pair_map(chunks, words, 5)
+
+    def passes(lang, left, right):
+        hashes = [collocations.word_hashes(pa.array([lang]), pa.array([word])) for word in (left, right)]
+        return may_hold(pairs, pair_hashes(*hashes)).tolist() == [True]
+
+    assert passes("en", "red", "fox")  # 3 + 2
+    assert not passes("en", "fox", "runs")  # 3 - 1
+    assert not passes("de", "red", "fox")
+
+
+def test_small_batches_are_put_together():
+    batches = [pa.RecordBatch.from_pydict({"text": ["x" * 30, None, "y" * 30]})] * 5
+    found = list(joined(iter(batches), "text", 150))
+    assert [row for batch in found for row in batch.to_pylist()] == [row for batch in batches for row in batch.to_pylist()]
+    assert len(found) < len(batches)
