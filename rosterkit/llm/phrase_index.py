@@ -67,13 +67,17 @@ def build_index(docs: DataFrame) -> DataFrame:
     return cut_lineage(docs.select("doc_id", "text").mapInArrow(index, INDEX), **SMALL_GROUPS)
 
 
-def term_counts(index: DataFrame) -> DataFrame:
-    """(term, n): how often each indexed term stands in the corpus."""
+def term_counts(index: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term, n): how often each of a bounded list of ``terms`` (term) stands in the corpus, if at all.
+
+    All others are dropped before anything is added up, as a corpus has very many different terms.
+    """
     ends = F.col("term_ends")
     before = F.concat(F.array(F.lit(0)), F.slice(ends, 1, F.greatest(F.size(ends) - 1, F.lit(0))))
     counts = F.zip_with(ends, before, lambda end, start: end - start)
     pairs = index.select(F.explode(F.arrays_zip("terms", counts.alias("counts"))).alias("pair"))
-    return pairs.groupBy(F.col("pair.terms").alias("term")).agg(F.sum("pair.counts").alias("n"))
+    wanted = pairs.select(F.col("pair.terms").alias("term"), F.col("pair.counts").alias("n")).join(F.broadcast(terms), "term")
+    return wanted.groupBy("term").agg(F.sum("n").alias("n"))
 
 
 def phrase_starts(phrase: list[tuple[int, bytes]], postings: dict[bytes, np.ndarray],
@@ -116,7 +120,7 @@ def find_phrases(index: DataFrame, items: list[tuple[int, list[bytes]]], window:
             phrases[tuple(words[start:start + window])].add(item)
     session = index.sparkSession
     terms = session.createDataFrame([(t,) for t in {t for p in phrases for t in p}], "term binary")
-    counts = {bytes(term): n for term, n in term_counts(index).join(F.broadcast(terms), "term").collect()}
+    counts = {bytes(term): n for term, n in term_counts(index, terms).collect()}
     plans = [(sorted(enumerate(p), key=lambda at: counts[at[1]]), ids)
              for p, ids in phrases.items() if all(term in counts for term in p)]
     shared = session.sparkContext.broadcast((plans, pa.array({t for plan, _ in plans for _, t in plan}, pa.binary())))
