@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import count
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,7 @@ from rosterkit.llm.columns import as_bytes, slices
 from rosterkit.sources import cut_lineage
 
 SMOOTHING = 8.0  # tokens of the unigram model that are added to each word's followers
+PART_BYTES = 16 << 20  # text that a part holds on average, at most
 ODD = np.uint64(1)  # the last bit of a hash: 0 for words, 1 for pairs
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -50,17 +51,32 @@ def pair_hashes(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     return out ^ out >> np.uint64(32) | ODD
 
 
-def terms_of(texts: list[bytes]) -> Terms:
+def terms_of(column: pa.ChunkedArray) -> Terms:
     words: defaultdict[bytes, int] = defaultdict(count().__next__)
-    numbers = [np.fromiter(map(words.__getitem__, [b"", *text.split()]), np.int64) for text in texts]
-    sizes = [len(own) - 1 for own in numbers]
+    sizes: list[int] = []
+
+    def split(text: bytes) -> list[bytes]:
+        own = [b"", *text.split()]
+        sizes.append(len(own) - 1)
+        return own
+
+    texts = (text for start in range(0, len(column), 256) for text in as_bytes(column.slice(start, 256)))
+    numbers = np.fromiter(map(words.__getitem__, chain.from_iterable(map(split, texts))), np.int32)
     hashes = np.frombuffer(b"".join(blake2b(word, digest_size=8).digest() for word in words), "<u8") & ~ODD
-    before = np.concatenate([np.empty(0, np.int64), *(own[:-1] for own in numbers)])
-    after = np.concatenate([np.empty(0, np.int64), *(own[1:] for own in numbers)])
-    pairs, pair = np.unique(before * len(words) + after, return_inverse=True)
-    before, after = np.divmod(pairs, max(1, len(words)))
+    n_words = max(1, len(words))
+    del words
+    later = np.flatnonzero(numbers)  # all but the beginnings
+    pairs = numbers[later - 1] * np.int64(n_words) + numbers[later]
+    del numbers, later
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    first = np.diff(pairs, prepend=-1) != 0
+    pair = np.empty(len(pairs), np.int32)
+    pair[order] = np.cumsum(first, dtype=np.int32) - 1
+    del order
+    before, after = (part.astype(np.int32) for part in np.divmod(pairs[first], n_words))
     return Terms(np.concatenate([hashes, pair_hashes(hashes[before], hashes[after])]), before, after, pair,
-                 np.repeat(np.arange(len(texts)), sizes))
+                 np.repeat(np.arange(len(sizes), dtype=np.int32), sizes))
 
 
 def counts_of(terms: Terms, tokens: np.ndarray) -> np.ndarray:
@@ -80,24 +96,26 @@ def unpacked(data: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(data, "u1").reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
-def model_sizes(docs: DataFrame, trusted: DataFrame) -> tuple[int, int, int]:
-    """Number of different words, of all tokens, and of those in trusted texts."""
+def model_sizes(docs: DataFrame, trusted: DataFrame) -> tuple[int, int, int, int]:
+    """Number of bytes, of different words, of all tokens, and of those in trusted texts."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
-            met, sizes, new = set(), [], []
+            met, sizes, lengths, new = set(), [], [], []
             for text in as_bytes(batch["text"]):
                 words = text.split()
                 sizes.append(len(words))
+                lengths.append(len(text))
                 new.append(list(set(words) - met))
                 met.update(new[-1])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(new, pa.list_(pa.binary()))],
-                                             ["doc_id", "n", "new_words"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(lengths, pa.int64()),
+                                              pa.array(new, pa.list_(pa.binary()))], ["doc_id", "n", "bytes", "new_words"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = cut_lineage(docs.select("doc_id", "text").mapInArrow(tally, f"doc_id {kind}, n long, new_words array<binary>"))
-    n_tokens = [part.agg(F.sum("n")).first()[0] or 0 for part in (texts, texts.join(trusted, "doc_id", "left_semi"))]
-    return texts.select(F.explode("new_words")).distinct().count(), *n_tokens
+    texts = cut_lineage(docs.select("doc_id", "text").mapInArrow(tally, f"doc_id {kind}, n long, bytes long, new_words array<binary>"))
+    n_bytes, n_tokens = (n or 0 for n in texts.agg(F.sum("bytes"), F.sum("n")).first())
+    n_trusted = texts.join(trusted, "doc_id", "left_semi").agg(F.sum("n")).first()[0] or 0
+    return n_bytes, texts.select(F.explode("new_words")).distinct().count(), n_tokens, n_trusted
 
 
 def losses(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -105,10 +123,10 @@ def losses(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
     ``trusted`` (doc_id) names the documents of the wanted kind. Losses are in nats per token.
     """
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts, buckets = partitions + 1, np.uint64(2 * partitions + 1)
+    n_bytes, n_words, *n_tokens = model_sizes(docs, trusted)
+    least = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // PART_BYTES)
+    parts, buckets = least + 1, np.uint64(2 * least + 1)
     kind = docs.schema["doc_id"].dataType
-    n_words, *n_tokens = model_sizes(docs, trusted)
 
     def part(key: str) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(parts))
@@ -118,16 +136,18 @@ def losses(docs: DataFrame, trusted: DataFrame) -> DataFrame:
              .select(part("doc_id").alias("part"), "doc_id"))
 
     def ask(texts: pa.Table, names: pa.Table) -> pa.Table:
-        terms = terms_of(as_bytes(texts["text"]))
+        terms = terms_of(texts["text"])
         wanted = pa.compute.is_in(texts["doc_id"], names["doc_id"].combine_chunks()).to_numpy().astype(bool)
         order = np.argsort(terms.hashes)
         hashes = terms.hashes[order]
         corpus, good = (counts_of(terms, tokens)[order] for tokens in (slice(None), wanted[terms.text]))
+        del terms, order
         bucket = ((hashes >> np.uint64(32)) * buckets >> np.uint64(32)).astype(np.int64)
         starts = np.flatnonzero(np.diff(bucket, prepend=-1))
         rows = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(bucket)])]
+        bucket = bucket[starts]
         own = texts["part"][0].as_py() if len(texts) else 0
-        return pa.table({"bucket": pa.array(bucket[starts]), "part": pa.array([own] * len(rows), pa.int64()),
+        return pa.table({"bucket": pa.array(bucket), "part": pa.array([own] * len(rows), pa.int64()),
                          "hashes": pa.array([packed(np.diff(hashes[row], prepend=np.uint64(0))) for row in rows], pa.binary()),
                          "corpus": pa.array([packed(corpus[row]) for row in rows], pa.binary()),
                          "trusted": pa.array([packed(good[row]) for row in rows], pa.binary())})
@@ -143,7 +163,7 @@ def losses(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         return pa.table(out)
 
     def measure(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        terms = terms_of(as_bytes(texts["text"]))
+        terms = terms_of(texts["text"])
         order, answers = np.argsort(terms.hashes), answers.sort_by("bucket")
         sizes = np.bincount(terms.text, minlength=len(texts))
         out = {"doc_id": texts["doc_id"], "n_tokens": pa.array(sizes)}
