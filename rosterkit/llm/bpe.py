@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import sys
+import weakref
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -74,8 +75,9 @@ class BytePairEncoder(Vocabulary):
                 self.shorter[rank] = self.ranks[head]
         self.halves: dict[int, list[int]] = {}
         self.reach = max(map(len, self.ranks), default=0)
-        self.may_follow = lru_cache(1 << 16)(self._may_follow)
-        self.encode_short = lru_cache(1 << 16)(self.encode_piece)
+        own = weakref.ref(self)  # caches that hold the encoder would keep it in memory after its task
+        self.may_follow = lru_cache(1 << 16)(lambda left, right: own()._may_follow(left, right))
+        self.encode_short = lru_cache(1 << 16)(lambda piece: own().encode_piece(piece))
 
     def merge(self, piece: bytes, parts: int = 1) -> list[int]:
         """BPE by its definition, until no more than ``parts`` are left; used on short byte strings only."""

@@ -1,8 +1,10 @@
 """BPE against the tiktoken library and round trips; all texts are made up for the test."""
 
+import gc
 import os
 import random
 import time
+import weakref
 
 import pytest
 import tiktoken
@@ -37,6 +39,18 @@ def test_random_texts_encode_as_the_library_does(encoder, library):
         assert encoder.encode(text).tolist() == library.encode_ordinary(text)
 
 
+def test_an_encoder_leaves_memory_with_its_last_use():
+    gc.disable()
+    try:
+        encoder = bpe.BytePairEncoder(b"YQ== 0\nYg== 1\nYWI= 2")
+        assert encoder.encode("abba").tolist() == [2, 1, 0]
+        left = weakref.ref(encoder)
+        del encoder
+        assert left() is None
+    finally:
+        gc.enable()
+
+
 def test_every_token_encodes_to_itself(encoder):
     for token, rank in list(encoder.ranks.items())[::37]:
         assert encoder.merge(token) == [rank]
