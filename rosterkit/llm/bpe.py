@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding of text columns.
 
 Merging the pair of lowest rank again and again, as BPE is defined, takes quadratic time in
-the length of a piece. Here an Aho-Corasick automaton over the vocabulary finds the longest
-token from any byte of a piece, and the encoder walks through the piece by longest tokens. Two
-tokens may stand side by side only if BPE would split their joined bytes just there; a
+the length of a piece, so only short pieces such as words are encoded that way. In longer ones an
+Aho-Corasick automaton over the vocabulary finds the longest token from any byte, and the encoder
+walks through the piece by longest tokens. Two tokens may stand side by side only if BPE would split their joined bytes just there; a
 sequence in which all neighbours may do so is the one that merging gives. Dead ends are left
 by going back one token and are never entered again, so the time is linear. Which tokens may
 be neighbours, and the tokens of short pieces seen lately, are remembered until a task ends.
@@ -19,7 +19,7 @@ import sys
 import weakref
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import accumulate
 
 import ahocorasick
@@ -34,7 +34,7 @@ from pyspark.sql.functions import arrow_udf
 # marks, white space.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
-SHORT = 32  # letters of the longest piece whose tokens are remembered
+SHORT = 32  # letters of the longest piece that is merged by definition and whose tokens are remembered
 
 
 class Vocabulary:
@@ -64,31 +64,48 @@ class BytePairEncoder(Vocabulary):
     def __init__(self, rank_lines: bytes, pattern: str = SPLIT_PATTERN):
         super().__init__(rank_lines)
         self.pieces = regex.compile(pattern).findall
-        self.automaton = ahocorasick.Automaton()
-        for token, rank in self.ranks.items():  # Latin-1 maps each byte to one character
-            self.automaton.add_word(token.decode("latin-1"), rank)
-        self.automaton.make_automaton()
-        self.shorter = {}  # the next shorter token that begins alike
-        for token, rank in self.ranks.items():
-            heads = (token[:n] for n in range(len(token) - 1, 0, -1))
-            if head := next((head for head in heads if head in self.ranks), None):
-                self.shorter[rank] = self.ranks[head]
         self.halves: dict[int, list[int]] = {}
         self.reach = max(map(len, self.ranks), default=0)
         own = weakref.ref(self)  # caches that hold the encoder would keep it in memory after its task
         self.may_follow = lru_cache(1 << 16)(lambda left, right: own()._may_follow(left, right))
-        self.encode_short = lru_cache(1 << 16)(lambda piece: own().encode_piece(piece))
+        self.encode_short = lru_cache(1 << 17)(lambda piece: own()._encode_short(piece))
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds tokens in long pieces; many texts have none, so it is built when first needed."""
+        automaton = ahocorasick.Automaton()
+        for token, rank in self.ranks.items():  # Latin-1 maps each byte to one character
+            automaton.add_word(token.decode("latin-1"), rank)
+        automaton.make_automaton()
+        return automaton
+
+    @cached_property
+    def shorter(self) -> dict[int, int]:
+        """For each token the next shorter one that begins alike."""
+        found = {}
+        for token, rank in self.ranks.items():
+            heads = (token[:n] for n in range(len(token) - 1, 0, -1))
+            if head := next((head for head in heads if head in self.ranks), None):
+                found[rank] = self.ranks[head]
+        return found
 
     def merge(self, piece: bytes, parts: int = 1) -> list[int]:
         """BPE by its definition, until no more than ``parts`` are left; used on short byte strings only."""
-        found = [piece[i:i + 1] for i in range(len(piece))]
-        while len(found) > parts:
-            rank, at = min((self.ranks.get(a + b, len(self.ranks) + 1 << 32), i)
-                           for i, (a, b) in enumerate(zip(found, found[1:])))
-            if rank not in self.tokens:
-                break
-            found[at:at + 2] = [found[at] + found[at + 1]]
-        return [self.ranks[part] for part in found]
+        rank_of, never = self.ranks.get, len(self.ranks) + 1 << 32
+        ends = list(range(len(piece) + 1))
+        merges = [rank_of(piece[i:i + 2], never) for i in range(len(piece) - 1)]  # of each part with the next
+        while len(merges) >= parts and (rank := min(merges)) != never:
+            at = merges.index(rank)
+            del merges[at], ends[at + 1]
+            if at < len(merges):
+                merges[at] = rank_of(piece[ends[at]:ends[at + 2]], never)
+            if at:
+                merges[at - 1] = rank_of(piece[ends[at - 1]:ends[at + 1]], never)
+        return [self.ranks[piece[start:end]] for start, end in zip(ends, ends[1:])]
+
+    def _encode_short(self, text: str) -> bytes:
+        piece = text.encode()
+        return array("i", [self.ranks[piece]] if piece in self.ranks else self.merge(piece)).tobytes()
 
     def _halves(self, token: int) -> list[int]:
         """The two tokens whose merge makes a token of several bytes."""

@@ -51,6 +51,14 @@ def test_an_encoder_leaves_memory_with_its_last_use():
         gc.enable()
 
 
+def test_short_pieces_do_without_the_automaton():
+    encoder = bpe.BytePairEncoder(b"YQ== 0\nYg== 1\nYWI= 2")
+    assert encoder.encode("abba" * 8).tolist() == [2, 1, 0] * 8
+    assert "automaton" not in vars(encoder)
+    assert encoder.encode("abba" * 9).tolist() == [2, 1, 0] * 9
+    assert "automaton" in vars(encoder)
+
+
 def test_every_token_encodes_to_itself(encoder):
     for token, rank in list(encoder.ranks.items())[::37]:
         assert encoder.merge(token) == [rank]
