@@ -30,6 +30,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from pyspark.sql.functions import arrow_udf
 
+from rosterkit.llm.columns import frees_memory, parts
+
 # Splits a text into pieces that are encoded separately: contractions, words, numbers, other
 # marks, white space.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -176,16 +178,11 @@ def share_ranks(spark: SparkSession, rank_file: str) -> Broadcast:
         return spark.sparkContext.broadcast(lines.read())
 
 
-def parts(batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
-    """The same rows in smaller arrays, so that a task holds few texts and ids at once."""
-    for batch in batches:
-        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
-
-
 def token_encoder(ranks: Broadcast, pattern: str = SPLIT_PATTERN):
     """A function from a text column to a column of token ids, without special tokens."""
 
     @arrow_udf("array<int>")
+    @frees_memory
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = BytePairEncoder(ranks.value, pattern)  # goes with its caches when the task ends
         for texts in parts(batches):
@@ -201,6 +198,7 @@ def token_decoder(ranks: Broadcast):
     """A function from a column of token ids to a column of the bytes they stand for."""
 
     @arrow_udf("binary")
+    @frees_memory
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = Vocabulary(ranks.value)
         for ids in parts(batches):

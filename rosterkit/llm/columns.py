@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 import pyarrow.compute
@@ -16,6 +17,25 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [b"" if v is None else v for v in column.cast(pa.binary()).to_pylist()]
 
 
+def parts(batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
+    """The same rows in smaller arrays, so that a task holds few texts and results at once."""
+    for batch in batches:
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
+def frees_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Let a function over batches give the memory that Arrow keeps for reuse back when it ends.
+
+    Python workers stay alive between tasks, and idle ones would hold it beside those at work.
+    """
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that the texts of each part hold about ``most_bytes``, one row at least.
 

@@ -24,7 +24,7 @@ import pyarrow.compute
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from rosterkit.llm.columns import as_bytes, slices
+from rosterkit.llm.columns import as_bytes, frees_memory, slices
 from rosterkit.sources import cut_lineage
 
 WINDOW = 10
@@ -44,6 +44,7 @@ def words_of(text: bytes) -> list[bytes]:
 def build_index(docs: DataFrame) -> DataFrame:
     """Store the postings of all words of ``docs`` (doc_id, text); any phrases can be looked up in them later."""
 
+    @frees_memory
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, parts = TaskContext.get().partitionId(), 0
         for batch in (part for whole in batches for part in slices(whole, "text")):
@@ -125,6 +126,7 @@ def find_phrases(index: DataFrame, items: list[tuple[int, list[bytes]]], window:
              for p, ids in phrases.items() if all(term in counts for term in p)]
     shared = session.sparkContext.broadcast((plans, pa.array({t for plan, _ in plans for _, t in plan}, pa.binary())))
 
+    @frees_memory
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plans, wanted = shared.value
         for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):

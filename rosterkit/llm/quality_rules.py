@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from rosterkit.llm.columns import as_bytes
+from rosterkit.llm.columns import as_bytes, frees_memory, parts, slices
 
 BUCKETS = 1 << 16
 SYMBOLS = b"#*$%&|<>"
@@ -49,9 +49,10 @@ def log_ratios(docs: DataFrame, trusted_ids: list[int], smoothing: float = 1.0)
     """
     trusted = frozenset(trusted_ids)
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             for doc_id, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1))):
                 found = np.bincount(gram_buckets(text), minlength=BUCKETS)
                 raw += found
@@ -101,11 +102,12 @@ def with_statistics(docs: DataFrame, ratios: np.ndarray, name: str = "stats") ->
                       ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "llr")])
 
     @arrow_udf(STATISTICS)
-    def measure(texts: pa.Array) -> pa.Array:
-        rows = [text_statistics(text, shared.value) for text in as_bytes(texts)]
-        fields = [pa.array(values, f.type) for values, f in zip(zip(*rows), kind)] if rows else \
-                 [pa.array([], f.type) for f in kind]
-        return pa.StructArray.from_arrays(fields, fields=list(kind))
+    @frees_memory
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in parts(batches):
+            rows = [text_statistics(text, shared.value) for text in as_bytes(texts)]
+            fields = [pa.array(values, f.type) for values, f in zip(zip(*rows), kind)]
+            yield pa.StructArray.from_arrays(fields, fields=list(kind))
 
     return docs.withColumn(name, measure("text"))
 

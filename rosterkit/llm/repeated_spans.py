@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import StringType, StructType
 
-from rosterkit.llm.columns import as_bytes, slices
+from rosterkit.llm.columns import as_bytes, frees_memory, slices
 from rosterkit.sources import cut_lineage
 
 SPAN = 100
@@ -194,6 +194,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))
     texts = rows.select("doc", "copy", "text")
 
+    @frees_memory
     def file_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text", 32 << 20)):
             found = [np.empty(0, RUN)]

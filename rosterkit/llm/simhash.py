@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.functions import arrow_udf
 from xxhash import xxh64_intdigest
 
-from rosterkit.llm.columns import as_bytes
+from rosterkit.llm.columns import as_bytes, frees_memory, parts
 from rosterkit.llm.components import connected_components
 from rosterkit.sources import cut_lineage
 
@@ -61,8 +61,10 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """The fingerprint of each row of ``docs`` (doc_id, text)."""
 
     @arrow_udf("long")
-    def measure(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(text, shingle) for text in as_bytes(texts)], pa.int64())
+    @frees_memory
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in parts(batches):
+            yield pa.array([fingerprint(text, shingle) for text in as_bytes(texts)], pa.int64())
 
     return docs.select("doc_id", measure("text").alias("fingerprint"))
 
